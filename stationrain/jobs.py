@@ -57,11 +57,11 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return enrich.enriched_panel(_panel(spark, folder), t.humidity_cache, t.archive_payloads)
+    return enrich.enriched_panel(t.station_days, t.humidity_cache, t.archive_payloads)
 
 
 def _prepared(spark: SparkSession, folder: str, feature_set: str) -> DataFrame:
-    panel = _enriched(spark, folder) if feature_set == "17" else _panel(spark, folder)
+    panel = _enriched(spark, folder) if feature_set == "17" else _tables(spark, folder).station_days
     return training.prepared_split(panel, feature_set)
 
 
@@ -273,7 +273,7 @@ def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def missing_humidity_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted panel stations without any humidity after enrichment."""
     t = _tables(spark, folder)
-    panel = _panel(spark, folder)
+    panel = t.station_days
     sources = enrich.humidity_sources(panel, t.humidity_cache, t.archive_payloads)
     missing = merge.missing_stations(panel, sources.daily)
     return merge.with_position(missing, [F.col("station_name")]).select(
@@ -289,7 +289,7 @@ def enrich_daily_panel(spark: SparkSession, folder: str) -> DataFrame:
     if path_exists(spark, added):
         cache = cache.unionByName(spark.read.parquet(added).select(*cache.columns))
     out = f"{ws}/daily_enriched"
-    enrich.enrich_daily(spark, _panel(spark, folder), cache, t.archive_payloads,
+    enrich.enrich_daily(spark, t.station_days, cache, t.archive_payloads,
                         out, added, f"{ws}/payloads_set_aside")
     return spark.read.parquet(out)
 
@@ -326,7 +326,7 @@ def top_up_panel(spark: SparkSession, folder: str) -> DataFrame:
     ws = workspace(spark, folder, "top_up")
     published = f"{ws}/panel"
     history = spark.read.parquet(published) if path_exists(spark, published) \
-        else _panel(spark, folder)
+        else t.station_days
     top_up.top_up(spark, history, t.hourly_readings, t.station_allowlist, t.state_allowlist,
                   TOP_UP_AS_OF, published, f"{ws}/backups")
     if not path_exists(spark, published):
@@ -336,14 +336,14 @@ def top_up_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Counts the top-up reports for the panel as given."""
-    return top_up.merge_audit(_top_up_inputs(spark, folder, _panel(spark, folder)))
+    return top_up.merge_audit(_top_up_inputs(spark, folder, _tables(spark, folder).station_days))
 
 
 def publish_with_backup_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the panel as read as a new table version, keeping the previous one."""
     ws = workspace(spark, folder, "publish")
     published = f"{ws}/panel"
-    publish_with_backup(_panel(spark, folder), published, f"{ws}/backups")
+    publish_with_backup(_tables(spark, folder).station_days, published, f"{ws}/backups")
     return spark.read.parquet(published)
 
 
@@ -361,7 +361,7 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_table_legacy(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 legacy features and the label per complete panel row."""
-    return feat.feature_table(feat.prepare_rows(_panel(spark, folder), "15"), "15")
+    return feat.feature_table(feat.prepare_rows(_tables(spark, folder).station_days, "15"), "15")
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,18 +98,58 @@ def holdout_split(df: DataFrame, seed: int = SPLIT_SEED, test_size: float = TEST
 
 
 # Reference SQL (DuckDB).
-LABEL_CODES_SQL_TEMPLATE = """
-WITH rows AS ({rows})
+LABEL_CODES_SQL_TEMPLATE = """WITH rows AS ({rows})
 SELECT column_name, label, CAST(row_number() OVER (PARTITION BY column_name ORDER BY label) - 1 AS INTEGER) AS code
 FROM (SELECT DISTINCT 'season' AS column_name, season AS label FROM rows
       UNION SELECT DISTINCT 'state', state FROM rows
       UNION SELECT DISTINCT 'district', district FROM rows)
 """
 
-HOLDOUT_SPLIT_SQL_TEMPLATE = """
-WITH rows AS ({rows})
+HOLDOUT_SPLIT_SQL_TEMPLATE = """WITH rows AS ({rows})
 SELECT sheet_row, station_name, date_of_record,
        CASE WHEN ('0x' || substr(md5('42|' || station_name || '|' || strftime(date_of_record, '%Y-%m-%d')), 1, 15))::BIGINT
                  < CAST(0.2 * 1152921504606846976 AS BIGINT) THEN 'test' ELSE 'train' END AS split
 FROM rows
 """
+
+
+def _complete_sql(columns: list[str]) -> str:
+    doubles = {"avg_temp", "min_temp", "max_temp", "wind_speed", "air_pressure", "elevation",
+               "latitude", "longitude", "rainfall", "humidity", "dew_point"}
+    return " AND ".join(f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in doubles else "")
+                        for c in columns)
+
+
+def _feature_sql(source_cte: str, source: str, feature_set: str) -> str:
+    rows = f"SELECT * FROM {source} WHERE {_complete_sql(DATA_COLUMNS[feature_set])}"
+    derived = {"temp_range": "max_temp - min_temp AS temp_range",
+               "season": "sc.code AS season_code", "state": "tc.code AS state_code",
+               "district": "dc.code AS district_code",
+               "year": "CAST(year(date_of_record) AS INTEGER) AS year",
+               "month_num": "CAST(month(date_of_record) AS INTEGER) AS month_num",
+               "day_of_year": "CAST(dayofyear(date_of_record) AS INTEGER) AS day_of_year"}
+    cols = ", ".join(derived.get(f, f"r.{f}") for f in FEATURE_SETS[feature_set])
+    codes = LABEL_CODES_SQL_TEMPLATE.format(rows="SELECT * FROM rows").replace(
+        "WITH rows AS (SELECT * FROM rows)", "WITH r0 AS (SELECT 1)", 1)
+    return f"""
+WITH {source_cte + ',' if source_cte else ''} rows AS ({rows}), codes AS ({codes})
+SELECT r.sheet_row, {cols}, r.rainfall AS label
+FROM rows r
+JOIN codes sc ON sc.column_name = 'season' AND sc.label = r.season
+JOIN codes tc ON tc.column_name = 'state' AND tc.label = r.state
+JOIN codes dc ON dc.column_name = 'district' AND dc.label = r.district
+"""
+
+
+def _reference_sql():
+    from stationrain.plans.enrich import ENRICHED_PANEL_CTE
+
+    complete17 = f"SELECT * FROM enriched WHERE {_complete_sql(DATA_COLUMNS['17'])}"
+    return {
+        "feature_table": _feature_sql(ENRICHED_PANEL_CTE, "enriched", "17"),
+        "feature_table_legacy": _feature_sql("", "station_days", "15"),
+        "label_codes": f"WITH {ENRICHED_PANEL_CTE} " + LABEL_CODES_SQL_TEMPLATE.format(
+            rows=complete17).replace("WITH rows AS", ", rows AS", 1).lstrip(),
+        "holdout_split": f"WITH {ENRICHED_PANEL_CTE} " + HOLDOUT_SPLIT_SQL_TEMPLATE.format(
+            rows=complete17).replace("WITH rows AS", ", rows AS", 1).lstrip(),
+    }

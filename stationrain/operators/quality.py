@@ -217,3 +217,24 @@ SELECT c.state, {_SEASON_SQL.format(d='f.date_of_record')} AS season,
 FROM firsts f JOIN catalog c USING (station_name)
 GROUP BY 1, 2
 """
+
+STATION_ATTRIBUTE_CONFLICTS_SQL = """
+WITH long AS (
+  SELECT station_name, sheet_row, 'state' AS attribute, state AS value FROM station_days WHERE state IS NOT NULL
+  UNION ALL SELECT station_name, sheet_row, 'district', district FROM station_days WHERE district IS NOT NULL
+  UNION ALL SELECT station_name, sheet_row, 'latitude', CAST(latitude AS VARCHAR) FROM station_days
+            WHERE latitude IS NOT NULL AND NOT isnan(latitude)
+  UNION ALL SELECT station_name, sheet_row, 'longitude', CAST(longitude AS VARCHAR) FROM station_days
+            WHERE longitude IS NOT NULL AND NOT isnan(longitude)
+  UNION ALL SELECT station_name, sheet_row, 'elevation', CAST(elevation AS VARCHAR) FROM station_days
+            WHERE elevation IS NOT NULL AND NOT isnan(elevation)
+), per AS (
+  SELECT station_name, attribute, count(DISTINCT value) AS values,
+         arg_min(value, sheet_row) AS chosen, count(*) AS n
+  FROM long GROUP BY 1, 2
+)
+SELECT p.station_name, p.attribute, p.values, p.chosen,
+       (SELECT count(*) FROM long l WHERE l.station_name = p.station_name
+          AND l.attribute = p.attribute AND l.value <> p.chosen) AS rows_differing
+FROM per p WHERE p.values > 1
+"""

@@ -159,3 +159,40 @@ SELECT station_name, date_of_record,
        {_sql_mean('dew_point_2m')} AS dew_point
 FROM r GROUP BY station_name, date_of_record
 """
+
+
+def daily_weather_sql(readings: str) -> str:
+    """DuckDB daily weather over a relation of de-duplicated readings."""
+    return f"""
+SELECT station_name, date_of_record,
+       {_sql_mean('temperature_2m')} AS avg_temp,
+       {_sql_round(f"min({_nn('temperature_2m')})")} AS min_temp,
+       {_sql_round(f"max({_nn('temperature_2m')})")} AS max_temp,
+       {_sql_mean('wind_speed_10m')} AS wind_speed,
+       {_sql_mean('pressure_msl')} AS air_pressure,
+       {_sql_sum('precipitation')} AS rainfall,
+       count(*) AS readings
+FROM {readings} GROUP BY station_name, date_of_record"""
+
+
+HOURLY_DAY_COVERAGE_SQL = """
+WITH r AS (
+  SELECT *, CAST(time AS DATE) AS date_of_record,
+         row_number() OVER (PARTITION BY station_name, time ORDER BY fetched_at DESC, reading_id DESC) AS rn
+  FROM hourly_readings WHERE station_name IS NOT NULL AND time IS NOT NULL
+), h AS (
+  SELECT station_name, date_of_record, time, count(*) AS n,
+         count(DISTINCT (coalesce(CAST(temperature_2m AS VARCHAR), '~'), coalesce(CAST(pressure_msl AS VARCHAR), '~'),
+                         coalesce(CAST(wind_speed_10m AS VARCHAR), '~'), coalesce(CAST(precipitation AS VARCHAR), '~'),
+                         coalesce(CAST(relative_humidity_2m AS VARCHAR), '~'), coalesce(CAST(dew_point_2m AS VARCHAR), '~'))) AS versions,
+         max(CASE WHEN rn = 1 THEN temperature_2m IS NOT NULL AND NOT isnan(temperature_2m) END) AS t,
+         max(CASE WHEN rn = 1 THEN precipitation IS NOT NULL AND NOT isnan(precipitation) END) AS p,
+         max(CASE WHEN rn = 1 THEN relative_humidity_2m IS NOT NULL AND NOT isnan(relative_humidity_2m) END) AS rh
+  FROM r GROUP BY 1, 2, 3)
+SELECT station_name, date_of_record, sum(n)::BIGINT AS deliveries, count(*) AS hours,
+       (sum(n) - count(*))::BIGINT AS redelivered, count(*) FILTER (WHERE versions > 1) AS revised,
+       count(*) FILTER (WHERE t) AS temp_hours,
+       count(*) FILTER (WHERE p) AS precip_hours,
+       count(*) FILTER (WHERE rh) AS humidity_hours
+FROM h GROUP BY 1, 2
+"""

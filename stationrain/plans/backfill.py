@@ -123,3 +123,36 @@ def backfill_in_rounds(spark: SparkSession, hourly: DataFrame, panel: DataFrame,
         append_table(backfill_rows(hourly, stations, start, end), output_path, format)
         rounds, last_pending = rounds + 1, n_pending
     return rounds
+
+
+def _panel_rows_sql(daily: str, elevation_type: str) -> str:
+    season = """CASE WHEN month(d.date_of_record) IN (12, 1, 2) THEN 'Winter'
+                WHEN month(d.date_of_record) IN (3, 4, 5) THEN 'Summer'
+                WHEN month(d.date_of_record) IN (6, 7, 8, 9) THEN 'Monsoon' ELSE 'Post-Monsoon' END"""
+    return f"""
+SELECT d.date_of_record, strftime(d.date_of_record, '%B') AS month, {season} AS season,
+       d.station_name, v.state, v.district, d.avg_temp, d.min_temp, d.max_temp, d.wind_speed,
+       d.air_pressure, CAST(round_even(v.elevation, 0) AS {elevation_type}) AS elevation,
+       v.latitude, v.longitude, d.rainfall
+FROM ({daily}) d JOIN valid v ON d.station_name = v.station_name"""
+
+
+def _reference_sql() -> str:
+    from stationrain.operators.catalog import VALIDATE_STATIONS_SQL
+    from stationrain.operators.rollup import daily_weather_sql
+
+    latest = """(SELECT station_name, CAST(time AS DATE) AS date_of_record, time, temperature_2m,
+                        pressure_msl, wind_speed_10m, precipitation
+                 FROM (SELECT *, row_number() OVER (PARTITION BY station_name, time
+                                                    ORDER BY fetched_at DESC, reading_id DESC) AS rn
+                       FROM hourly_readings
+                       WHERE time >= TIMESTAMP '2015-01-01 00:00:00' AND time < TIMESTAMP '2025-01-01 00:00:00'
+                         AND station_name IN (SELECT station_name FROM valid))
+                 WHERE rn = 1)"""
+    return f"""
+WITH valid AS ({VALIDATE_STATIONS_SQL})
+{_panel_rows_sql(daily_weather_sql(latest), 'INTEGER')}
+"""
+
+
+BUILD_DAILY_PANEL_SQL = _reference_sql()

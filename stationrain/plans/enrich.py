@@ -74,3 +74,56 @@ def enrich_daily(spark: SparkSession, panel: DataFrame, cache: DataFrame | None,
     write_table(enriched, output_path)
     report = enrichment_coverage(spark.read.parquet(output_path)).first().asDict()
     return report
+
+
+# Reference SQL (DuckDB) for the enriched panel and its reports.
+def _humidity_daily_sql() -> str:
+    from stationrain.operators.merge import DEDUPE_HUMIDITY_CACHE_SQL
+    from stationrain.operators.rollup import _sql_mean
+    from stationrain.sources.payloads import archive_rows_sql
+
+    return f"""
+    cache_first AS ({DEDUPE_HUMIDITY_CACHE_SQL}),
+    uncached AS (SELECT DISTINCT station_name FROM station_days
+                 WHERE station_name NOT IN (SELECT station_name FROM humidity_cache
+                                            WHERE station_name IS NOT NULL)),
+    hrows AS (SELECT r.* FROM ({archive_rows_sql('humidity')}) r
+              WHERE r.station_name IN (SELECT station_name FROM uncached)),
+    hlatest AS (SELECT station_name, CAST(time AS DATE) AS date_of_record,
+                       relative_humidity_2m, dew_point_2m
+                FROM (SELECT *, row_number() OVER (PARTITION BY station_name, time
+                                                   ORDER BY landed_at, payload_id) AS rn FROM hrows)
+                WHERE rn = 1),
+    hday AS (SELECT station_name, date_of_record,
+                    {_sql_mean('relative_humidity_2m')} AS humidity,
+                    {_sql_mean('dew_point_2m')} AS dew_point
+             FROM hlatest GROUP BY station_name, date_of_record),
+    daily AS (SELECT station_name, date_of_record, humidity, dew_point FROM cache_first
+              UNION ALL SELECT station_name, date_of_record, humidity, dew_point FROM hday),
+    enriched AS (SELECT p.*, d.humidity, d.dew_point FROM station_days p LEFT JOIN daily d
+                 ON p.station_name = d.station_name AND p.date_of_record = d.date_of_record)"""
+
+
+ENRICHED_PANEL_CTE = _humidity_daily_sql()
+
+ENRICH_DAILY_PANEL_SQL = f"""
+WITH {ENRICHED_PANEL_CTE}
+SELECT * FROM enriched
+"""
+
+ENRICHMENT_COVERAGE_SQL = f"""
+WITH {ENRICHED_PANEL_CTE}
+SELECT count(humidity) AS with_humidity, count(*) AS total,
+       CASE WHEN count(*) > 0 THEN count(humidity) / count(*) END AS share,
+       (SELECT count(*) FROM (SELECT station_name FROM enriched GROUP BY station_name
+                              HAVING count(humidity) = 0)) AS stations_without
+FROM enriched
+"""
+
+MISSING_HUMIDITY_STATIONS_SQL = f"""
+WITH {ENRICHED_PANEL_CTE},
+missing AS (SELECT DISTINCT station_name FROM station_days
+            WHERE station_name NOT IN (SELECT station_name FROM humidity_cache WHERE station_name IS NOT NULL)
+              AND station_name NOT IN (SELECT station_name FROM hday))
+SELECT row_number() OVER (ORDER BY station_name) AS position, station_name FROM missing
+"""

@@ -164,3 +164,117 @@ def decode_live_nested(live: DataFrame) -> DataFrame:
 def archive_day(payload_rows: DataFrame) -> DataFrame:
     """Add the local calendar day of each decoded reading."""
     return payload_rows.withColumn("date_of_record", local_date(F.col("time")))
+
+
+# Reference SQL (DuckDB).  JSON functions run only on text that is valid JSON.
+def _json(body: str, expr: str) -> str:
+    return f"CASE WHEN {body} IS NOT NULL AND json_valid({body}) THEN {expr} END"
+
+
+def _archive_shape_sql(kind: str) -> tuple[str, str]:
+    """(parses, same-length) conditions for archive bodies of ``kind``."""
+    parses = (f"coalesce({_json('body', "json_type(body, '$.hourly')")} = 'OBJECT' AND "
+              f"{_json('body', "json_type(body, '$.hourly.time')")} = 'ARRAY', false)")
+    same = " AND ".join(
+        f"coalesce({_json('body', f"json_array_length(body, '$.hourly.{v}')")} = "
+        f"{_json('body', "json_array_length(body, '$.hourly.time')")}, false)"
+        for v in ARCHIVE_VARIABLES[kind])
+    return parses, same
+
+
+def archive_rows_sql(kind: str) -> str:
+    """Decoded readings of the good payloads of ``kind`` with landed_at."""
+    parses, same = _archive_shape_sql(kind)
+    unnests = ", ".join(
+        f"unnest(CAST(json_extract(body, '$.hourly.{v}') AS DOUBLE[])) AS {v}"
+        for v in ARCHIVE_VARIABLES[kind])
+    return f"""
+    SELECT payload_id, station_name, landed_at, strptime(t, '%Y-%m-%dT%H:%M') AS time,
+           {', '.join(ARCHIVE_VARIABLES[kind])}
+    FROM (SELECT payload_id, station_name, landed_at,
+                 unnest(CAST(json_extract(body, '$.hourly.time') AS VARCHAR[])) AS t, {unnests}
+          FROM (SELECT * FROM archive_payloads
+                WHERE kind = '{kind}' AND body IS NOT NULL AND json_valid(body)) p
+          WHERE {parses} AND {same})
+    """
+
+
+DECODE_ARCHIVE_WEATHER_SQL = f"""
+SELECT payload_id, station_name, time, temperature_2m, pressure_msl, wind_speed_10m, precipitation
+FROM ({archive_rows_sql('weather')})
+"""
+
+DECODE_ARCHIVE_HUMIDITY_SQL = f"""
+SELECT payload_id, station_name, time, relative_humidity_2m, dew_point_2m
+FROM ({archive_rows_sql('humidity')})
+"""
+
+
+def _status_sql() -> str:
+    w_parses, w_same = _archive_shape_sql("weather")
+    h_parses, h_same = _archive_shape_sql("humidity")
+    n = _json("body", "json_array_length(body, '$.hourly.time')")
+    return f"""CASE WHEN body IS NULL THEN 'null'
+         WHEN NOT json_valid(body) THEN 'unparseable'
+         WHEN kind = 'weather' AND NOT {w_parses} THEN 'unparseable'
+         WHEN kind = 'humidity' AND NOT {h_parses} THEN 'unparseable'
+         WHEN kind = 'weather' AND NOT ({w_same}) THEN 'ragged'
+         WHEN kind = 'humidity' AND NOT ({h_same}) THEN 'ragged'
+         WHEN {n} = 0 THEN 'empty' ELSE 'ok' END"""
+
+
+PAYLOAD_AUDIT_SQL = f"""
+WITH s AS (
+  SELECT payload_id, station_name, kind, {_status_sql()} AS status,
+         {_json('body', "json_array_length(body, '$.hourly.time')")} AS n,
+         body IS NOT NULL AND row_number() OVER (
+           PARTITION BY station_name, kind, window_start, window_end, body
+           ORDER BY landed_at, payload_id) > 1 AS repeat
+  FROM archive_payloads)
+SELECT payload_id, station_name, kind, status,
+       CASE WHEN status IN ('ok', 'ragged', 'empty') THEN CAST(n AS INTEGER) END AS hours, repeat
+FROM s
+"""
+
+
+def _dbl(body: str, path: str) -> str:
+    return f"CAST(json_extract({body}, '{path}') AS DOUBLE)"
+
+
+DECODE_LIVE_FLAT_SQL = f"""
+WITH l AS (SELECT *, coalesce(body IS NOT NULL AND json_valid(body)
+                              AND {_json('body', 'json_type(body)')} = 'OBJECT', false) AS ok
+           FROM live_flat)
+SELECT obs_id, location_id, requested_at,
+       CASE WHEN ok THEN strptime(json_extract_string(body, '$.current.time'), '%Y-%m-%dT%H:%M') END
+         AS observed_at,
+       CASE WHEN ok THEN {_dbl('body', '$.current.temperature_2m')} END AS temperature,
+       CASE WHEN ok THEN {_dbl('body', '$.current.relative_humidity_2m')} END AS humidity,
+       CASE WHEN ok THEN {_dbl('body', '$.current.dew_point_2m')} END AS dew_point,
+       CASE WHEN ok THEN {_dbl('body', '$.current.pressure_msl')} END AS pressure,
+       CASE WHEN ok THEN {_dbl('body', '$.current.wind_speed_10m')} END AS wind,
+       CASE WHEN ok THEN {_dbl('body', '$.daily.temperature_2m_max[0]')} END AS max_temp,
+       CASE WHEN ok THEN {_dbl('body', '$.daily.temperature_2m_min[0]')} END AS min_temp,
+       ok
+FROM l
+"""
+
+DECODE_LIVE_NESTED_SQL = f"""
+WITH l AS (
+  SELECT *,
+         coalesce(current_body IS NOT NULL AND json_valid(current_body)
+                  AND {_json('current_body', 'json_type(current_body)')} = 'OBJECT', false) AS c_ok,
+         coalesce(forecast_body IS NOT NULL AND json_valid(forecast_body)
+                  AND {_json('forecast_body', 'json_type(forecast_body)')} = 'OBJECT', false) AS f_ok
+  FROM live_nested)
+SELECT obs_id, location_id, requested_at,
+       CASE WHEN c_ok THEN {_dbl('current_body', '$.temperature.degrees')} END AS temperature,
+       CASE WHEN c_ok THEN {_dbl('current_body', '$.relativeHumidity')} END AS humidity,
+       CASE WHEN c_ok THEN {_dbl('current_body', '$.dewPoint.degrees')} END AS dew_point,
+       CASE WHEN c_ok THEN {_dbl('current_body', '$.airPressure.meanSeaLevelMillibars')} END AS pressure,
+       CASE WHEN c_ok THEN {_dbl('current_body', '$.wind.speed.value')} END AS wind,
+       CASE WHEN f_ok THEN {_dbl('forecast_body', '$.forecastDays[0].maxTemperature.degrees')} END AS max_temp,
+       CASE WHEN f_ok THEN {_dbl('forecast_body', '$.forecastDays[0].minTemperature.degrees')} END AS min_temp,
+       c_ok AND f_ok AND {_json('current_body', "json_extract(current_body, '$.error')")} IS NULL AS ok
+FROM l
+"""

@@ -110,3 +110,17 @@ def completed_stations(spark: SparkSession, path: str, format: str = "parquet",
 def stations_of(df: DataFrame) -> DataFrame:
     """Distinct non-null ``station_name`` values of a table."""
     return df.select("station_name").where(F.col("station_name").isNotNull()).distinct()
+
+
+# Reference SQL (DuckDB).
+READ_DAILY_PANEL_SQL = """
+SELECT sheet_row, date_of_record, month, season, station_name, state, district,
+""" + ",\n".join(
+    f"       CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+    for c in ["avg_temp", "min_temp", "max_temp", "wind_speed", "air_pressure", "elevation",
+              "latitude", "longitude", "rainfall"]) + "\nFROM station_days\n"
+
+STATION_LABELS_SQL = "SELECT DISTINCT original FROM station_allowlist WHERE original IS NOT NULL"
+STATE_LABELS_SQL = "SELECT DISTINCT original FROM state_allowlist WHERE original IS NOT NULL"
+COMPLETED_STATIONS_SQL = ("SELECT DISTINCT station_name FROM humidity_cache "
+                          "WHERE station_name IS NOT NULL")
