@@ -69,12 +69,26 @@ def _bundle_path(spark: SparkSession, folder: str, feature_set: str) -> str:
     return workspace(spark, folder, "models", f"rain{feature_set}")
 
 
+# Loaded models, one per Spark application and bundle folder.
+_LOADED: dict[tuple[str, str], RainModel] = {}
+
+
+def _remember(spark: SparkSession, path: str, model: RainModel) -> RainModel:
+    _LOADED[(spark.sparkContext.applicationId, path)] = model
+    return model
+
+
 def _model(spark: SparkSession, folder: str, feature_set: str = "17") -> RainModel:
     """The saved model for these tables, trained and saved first if missing."""
     path = _bundle_path(spark, folder, feature_set)
+    key = (spark.sparkContext.applicationId, path)
+    if key in _LOADED and path_exists(spark, f"{path}/meta"):
+        return _LOADED[key]
     if not path_exists(spark, f"{path}/meta"):
-        training.train(_prepared(spark, folder, feature_set), feature_set, path, ForestSettings())
-    return load_model(path, spark)
+        model, _ = training.train(_prepared(spark, folder, feature_set), feature_set, path,
+                                  ForestSettings())
+        return _remember(spark, path, model)
+    return _remember(spark, path, load_model(path, spark))
 
 
 # ---------------------------------------------------------------- scans and labels
@@ -370,18 +384,21 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
         "sheet_row", "station_name", "date_of_record", "split")
 
 
+def _train(spark: SparkSession, folder: str, feature_set: str) -> DataFrame:
+    path = _bundle_path(spark, folder, feature_set)
+    model, report = training.train(_prepared(spark, folder, feature_set), feature_set, path)
+    _remember(spark, path, model)
+    return report
+
+
 def train_rain_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the 17-feature forest; fit quality per split."""
-    _, report = training.train(_prepared(spark, folder, "17"), "17",
-                               _bundle_path(spark, folder, "17"))
-    return report
+    return _train(spark, folder, "17")
 
 
 def train_rain_model_legacy(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the 15-feature forest under its own name; fit quality per split."""
-    _, report = training.train(_prepared(spark, folder, "15"), "15",
-                               _bundle_path(spark, folder, "15"))
-    return report
+    return _train(spark, folder, "15")
 
 
 def evaluate_rain_amount(spark: SparkSession, folder: str) -> DataFrame:

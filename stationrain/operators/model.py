@@ -34,6 +34,11 @@ class ForestSettings:
     seed: int = 42
     max_bins: int = 32
     partitions: int | None = None
+    # Caching node ids per row avoids shipping deep trees to executors on
+    # every pass; the histogram budget sets how many nodes share one pass.
+    cache_node_ids: bool = True
+    checkpoint_interval: int = 10
+    max_memory_mb: int = 512
 
 
 @dataclass
@@ -111,7 +116,9 @@ def fit_rain_model(prepared: DataFrame, feature_set: str = "17",
         featuresCol="features", labelCol="label", predictionCol="prediction",
         numTrees=settings.num_trees, maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_rows_per_leaf, featureSubsetStrategy=str(k),
-        maxBins=settings.max_bins, seed=settings.seed).fit(train)
+        maxBins=settings.max_bins, seed=settings.seed, cacheNodeIds=settings.cache_node_ids,
+        checkpointInterval=settings.checkpoint_interval,
+        maxMemoryInMB=settings.max_memory_mb).fit(train)
     return RainModel(PipelineModel(stages + [forest]), feature_set,
                      extra={"num_trees": settings.num_trees, "max_depth": settings.max_depth,
                             "min_rows_per_leaf": settings.min_rows_per_leaf,

@@ -14,12 +14,27 @@ from stationrain.schemas import STATION_DAYS, TABLE_SCHEMAS
 MISSING_MARKERS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "-NaN", "-nan"]
 
 
+# Tables whose rows carry JSON bodies; decoding them is CPU-bound per byte.
+JSON_TABLES = {"archive_payloads", "live_flat", "live_nested"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrived in fewer partitions than the cluster has
+    cores (a few large files) before CPU-heavy work.  Inputs that already
+    come in many splits are left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """The station tables stored as ``<folder>/<name>.parquet``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, spread_json: bool = True):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.spread_json = spread_json
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -28,7 +43,10 @@ class Tables:
         reader = self.spark.read
         if name in TABLE_SCHEMAS:
             reader = reader.schema(TABLE_SCHEMAS[name])
-        return reader.parquet(self.path(name))
+        df = reader.parquet(self.path(name))
+        if self.spread_json and name in JSON_TABLES:
+            df = spread(df)
+        return df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
