@@ -291,7 +291,7 @@ def missing_humidity_stations(spark: SparkSession, folder: str) -> DataFrame:
     sources = enrich.humidity_sources(panel, t.humidity_cache, t.archive_payloads)
     missing = merge.missing_stations(panel, sources.daily)
     return merge.with_position(missing, [F.col("station_name")]).select(
-        "position", "station_name").orderBy("position")
+        "position", "station_name")
 
 
 def enrich_daily_panel(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,23 +59,29 @@ def missing_stations(stations: DataFrame, with_data: DataFrame) -> DataFrame:
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in a global order without a single-task window.
 
-    The rows are range-partitioned and sorted once; each row's position is
-    the number of rows in earlier partitions (a table with one row per
-    partition) plus its place within its own partition.  ``order`` must be
-    a total order so that the sort is reproducible.
+    The rows are range-partitioned and sorted once and checkpointed together
+    with their partition and in-partition index, so the counting pass and
+    the final pass see the same partitions.  A row's position is the number
+    of rows in earlier partitions (a table with one row per partition) plus
+    its place in its own partition.  The result is in global order: its
+    partitions are the sorted ranges, each sorted by position.
     """
-    ordered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    from pyspark.sql import Window
+
+    ordered = (df.orderBy(*order)
+               .withColumn("_id", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
     ordered = ordered.withColumn("_part", F.shiftright("_id", 33)) \
         .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
     offsets = sizes.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(
             Window.unboundedPreceding, -1))).alias("_offset"))
     return (ordered.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1)
                         .cast("long"))
-            .drop("_id", "_part", "_local", "_offset"))
+            .drop("_id", "_part", "_local", "_offset")
+            .sortWithinPartitions(name))
 
 
 def sort_history(panel: DataFrame) -> DataFrame:
@@ -84,7 +90,7 @@ def sort_history(panel: DataFrame) -> DataFrame:
     order = [F.col("station_name").asc_nulls_last(), F.col("date_of_record").asc_nulls_last(),
              F.col("sheet_row").asc_nulls_last()]
     return with_position(panel, order).select(
-        "position", "sheet_row", "station_name", "date_of_record", "rainfall").orderBy("position")
+        "position", "sheet_row", "station_name", "date_of_record", "rainfall")
 
 
 def enrichment_coverage(enriched: DataFrame) -> DataFrame:

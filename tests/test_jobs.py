@@ -134,3 +134,14 @@ def test_enrichment_keeps_rows_and_extends_the_cache(spark, tables, tmp_path):
 def test_completed_stations_of_missing_output_is_empty(spark, tmp_path):
     df = completed_stations(spark, str(tmp_path / "does-not-exist"))
     assert df.columns == ["station_name"] and df.count() == 0
+
+
+def test_positions_follow_the_global_order(spark):
+    from stationrain.operators.merge import with_position
+
+    # Many partitions of uneven size, with ties broken by the second column.
+    rows = [(i % 37, (i * 7919) % 1000, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a int, b int, c int").repartition(11)
+    out = with_position(df, [F.col("a"), F.col("b"), F.col("c")]).collect()
+    assert [r["position"] for r in out] == list(range(1, 3001))
+    assert [(r["a"], r["b"], r["c"]) for r in out] == sorted(rows)
