@@ -76,10 +76,21 @@ class RainModel:
     def importance(self, spark: SparkSession) -> DataFrame:
         """Impurity-based importance per named feature, ranked, all features."""
         values = self.forest.featureImportances.toArray().tolist()
-        rows = sorted(zip(self.features, values), key=lambda fv: (-fv[1], fv[0]))
-        return spark.createDataFrame(
-            [(i + 1, f, float(v)) for i, (f, v) in enumerate(rows)],
-            "rank int, feature string, importance double")
+        raw = spark.createDataFrame([(f, float(v)) for f, v in zip(self.features, values)],
+                                    "feature string, importance double")
+        return rank_importance(raw)
+
+
+def rank_importance(importance: DataFrame) -> DataFrame:
+    """Rank features by importance, descending, ties by name; all features kept.
+
+    The table has one row per model feature, so a single ordered window is fine.
+    """
+    from pyspark.sql import Window
+
+    w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
+    return importance.select(F.row_number().over(w).cast("int").alias("rank"),
+                             "feature", "importance").orderBy("rank")
 
 
 def encoder_stages(prepared: DataFrame, feature_set: str):

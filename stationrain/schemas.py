@@ -137,3 +137,17 @@ LIVE_NESTED_FORECAST_BODY = T.StructType([
     ]))),
     T.StructField("_corrupt_record", _S),
 ])
+
+
+def conform(df, schema: T.StructType):
+    """Project ``df`` to the columns of ``schema``, in order, cast to their
+    types; a missing column becomes null."""
+    from pyspark.sql import functions as F
+
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(cols)
