@@ -87,54 +87,26 @@ def top_up(spark: SparkSession, history: DataFrame, hourly: DataFrame,
            publish_path: str, backup_root: str, lag_days: int = ARCHIVE_LAG_DAYS) -> dict:
     """Publish the topped-up panel at ``publish_path``, keeping the previous
     version under ``backup_root``.  Nothing is written and no backup is taken
-    when there are no new rows.  Returns the merge counts."""
-    result = top_up_rows(history, hourly, station_labels, state_labels, as_of, lag_days)
-    report = merge_audit(result).first().asDict()
-    if report["added_rows"] == 0:
-        report["published"] = False
-        return report
-    publish_with_backup(result.panel, publish_path, backup_root)
-    report["published"] = True
-    return report
-
-
-def _reference_sql() -> dict[str, str]:
-    from stationrain.operators.catalog import VALIDATE_STATIONS_SQL
-    from stationrain.operators.rollup import daily_weather_sql
-    from stationrain.plans.backfill import _panel_rows_sql
-
-    cols = ", ".join(PANEL_COLUMNS)
-    latest = """(SELECT h.station_name, CAST(h.time AS DATE) AS date_of_record, h.time, h.temperature_2m,
-                        h.pressure_msl, h.wind_speed_10m, h.precipitation
-                 FROM (SELECT *, row_number() OVER (PARTITION BY station_name, time
-                                                    ORDER BY fetched_at DESC, reading_id DESC) AS rn
-                       FROM hourly_readings) h
-                 JOIN plan p ON h.station_name = p.station_name
-                  AND CAST(h.time AS DATE) BETWEEN p.start_date AND p.end_date
-                 WHERE h.rn = 1)"""
-    ctes = f"""
-WITH valid AS ({VALIDATE_STATIONS_SQL}),
-plan AS (SELECT station_name, CAST(last_date + INTERVAL 1 DAY AS DATE) AS start_date,
-                DATE '2024-12-31' AS end_date
-         FROM valid WHERE last_date + INTERVAL 1 DAY <= DATE '2024-12-31'),
-new AS ({_panel_rows_sql(daily_weather_sql(latest), 'DOUBLE')}),
-merged AS (SELECT {cols} FROM (
-             SELECT *, row_number() OVER (PARTITION BY station_name, date_of_record
-                                          ORDER BY src, sheet_row) AS rn
-             FROM (SELECT 0 AS src, sheet_row, {cols} FROM station_days
-                   UNION ALL SELECT 1, NULL, {cols} FROM new))
-           WHERE rn = 1)"""
-    return {
-        "top_up_panel": f"{ctes}\nSELECT * FROM merged",
-        "merge_audit": f"""{ctes}
-SELECT (SELECT count(*) FROM station_days) AS old_rows, (SELECT count(*) FROM new) AS added_rows,
-       (SELECT count(*) FROM station_days) + (SELECT count(*) FROM new) - (SELECT count(*) FROM merged)
-         AS removed,
-       (SELECT count(*) FROM merged) AS new_total,
-       (SELECT count(DISTINCT station_name) FROM new) AS stations_updated""",
-    }
-
-
-_SQL = _reference_sql()
-TOP_UP_PANEL_SQL = _SQL["top_up_panel"]
-MERGE_AUDIT_SQL = _SQL["merge_audit"]
+    when there are no new rows.  Returns the merge counts.
+
+    The new rows (a few days per station) are computed and pinned first, so
+    the merged panel is built once, by the publishing write; the totals are
+    then counted on the written table.
+    """
+    history = _with_sheet_row(history)
+    added = new_rows(history, hourly, station_labels, state_labels, as_of, lag_days).checkpoint()
+    n_added = added.count()
+    old_rows = history.count()
+    if n_added == 0:
+        return {"old_rows": old_rows, "added_rows": 0, "published": False}
+    old = history.select("sheet_row", *PANEL_COLUMNS).withColumn("_src", F.lit(0))
+    new = added.select(F.lit(None).cast("long").alias("sheet_row"), *PANEL_COLUMNS) \
+        .withColumn("_src", F.lit(1))
+    merged = keep_first(old.unionByName(new), KEY, ["_src", "sheet_row"]).drop("_src") \
+        .orderBy("station_name", "date_of_record", F.col("sheet_row").asc_nulls_last())
+    publish_with_backup(merged, publish_path, backup_root)
+    new_total = spark.read.parquet(publish_path).count()
+    return {"old_rows": old_rows, "added_rows": n_added,
+            "removed": old_rows + n_added - new_total, "new_total": new_total,
+            "stations_updated": added.select("station_name").distinct().count(),
+            "published": True}
