@@ -260,6 +260,18 @@ def state_season_rainfall(spark: SparkSession, folder: str) -> DataFrame:
     return quality.state_season_rainfall(_panel(spark, folder))
 
 
+def station_rain_climatology(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's monthly rain normal over its whole history."""
+    return quality.station_rain_climatology(_tables(spark, folder).station_days)
+
+
+def live_request_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location: stale, undecodable and repeated first-provider requests."""
+    from stationrain.operators.serving import request_staleness
+
+    return request_staleness(pay.decode_live_flat(_tables(spark, folder).live_flat))
+
+
 def sort_history(spark: SparkSession, folder: str) -> DataFrame:
     """The panel in published order with positions."""
     return merge.sort_history(_tables(spark, folder).station_days)

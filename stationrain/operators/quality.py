@@ -138,6 +138,21 @@ def state_season_rainfall(panel: DataFrame, threshold: float = 1.0) -> DataFrame
         F.count_distinct("station_name").alias("stations"))
 
 
+def station_rain_climatology(panel: DataFrame, threshold: float = 1.0) -> DataFrame:
+    """Each station's rain normal per calendar month over its whole history:
+    days with a rainfall value, rain days above ``threshold`` mm, their share
+    and the mean daily rainfall.  One row per key is used (the lowest
+    sheet_row), so re-entered days do not count twice."""
+    rows = keep_first(panel.select(*KEY, "sheet_row", "rainfall"), KEY, ["sheet_row"])
+    rain = nan_to_null(F.col("rainfall"))
+    return rows.groupBy("station_name", F.month("date_of_record").alias("month_num")).agg(
+        F.count(rain).alias("days"),
+        F.count_if(rain > F.lit(threshold)).alias("rain_days"),
+        F.try_divide(F.count_if(rain > F.lit(threshold)).cast("double"),
+                     F.count(rain).cast("double")).alias("rain_day_share"),
+        F.avg(rain.cast("decimal(30,10)")).cast("double").alias("mean_rainfall"))
+
+
 # Reference SQL (DuckDB).
 _SEASON_SQL = """CASE WHEN month({d}) IN (12, 1, 2) THEN 'Winter'
      WHEN month({d}) IN (3, 4, 5) THEN 'Summer'
@@ -238,3 +253,18 @@ SELECT p.station_name, p.attribute, p.values, p.chosen,
           AND l.attribute = p.attribute AND l.value <> p.chosen) AS rows_differing
 FROM per p WHERE p.values > 1
 """
+
+STATION_RAIN_CLIMATOLOGY_SQL = """
+WITH firsts AS (
+  SELECT station_name, date_of_record,
+         CASE WHEN isnan(rainfall) THEN NULL ELSE rainfall END AS rainfall
+  FROM (SELECT *, row_number() OVER (PARTITION BY station_name, date_of_record ORDER BY sheet_row) AS rn
+        FROM station_days) WHERE rn = 1
+)
+SELECT station_name, CAST(month(date_of_record) AS INTEGER) AS month_num,
+       count(rainfall) AS days, count(*) FILTER (WHERE rainfall > 1.0) AS rain_days,
+       CASE WHEN count(rainfall) > 0
+            THEN (count(*) FILTER (WHERE rainfall > 1.0)) / count(rainfall) END AS rain_day_share,
+       avg(rainfall) AS mean_rainfall
+FROM firsts GROUP BY 1, 2
+"""
