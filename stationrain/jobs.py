@@ -18,7 +18,7 @@ from stationrain.operators import catalog as cat
 from stationrain.operators import features as feat
 from stationrain.operators import merge, quality, rollup
 from stationrain.operators.model import ForestSettings, RainModel, load_model
-from stationrain.operators.serving import feature_rows, serving_rows
+from stationrain.operators.serving import SCORED_SCHEMA, feature_rows, serving_rows
 from stationrain.plans import backfill, enrich, scoring, top_up, training
 from stationrain.schemas import DAILY_PANEL, PANEL_COLUMNS, STATION_DAYS
 from stationrain.session import workspace
@@ -483,7 +483,7 @@ def _scored_stream(spark: SparkSession, folder: str, provider: str) -> DataFrame
     _run(score_stream(spark, t.folder, f"{table}.parquet", provider, _model(spark, folder),
                       t.locations, f"{ws}/scored", f"{ws}/quarantine", f"{ws}/_checkpoint"))
     if not path_exists(spark, f"{ws}/scored"):
-        return score_live_flat(spark, folder).limit(0)
+        return spark.createDataFrame([], SCORED_SCHEMA)
     return spark.read.parquet(f"{ws}/scored").select(*SCORED_STREAM_COLUMNS)
 
 

@@ -98,7 +98,7 @@ def encoder_stages(prepared: DataFrame, feature_set: str):
     order) and build the stages that turn labels into a feature vector."""
     indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
                             stringOrderType="alphabetAsc", handleInvalid="error").fit(prepared)
-    # Integer codes are ordinal inputs, as in the original model, not nominal ones.
+    # Codes enter the forest as ordinal numbers, not as categories.
     casts = ", ".join(f"CAST({c}_idx AS INT) AS {code_column(c)}" for c in CATEGORICAL)
     to_int = SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__")
     assembler = VectorAssembler(inputCols=vector_columns(feature_set), outputCol="features",

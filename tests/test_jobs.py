@@ -79,7 +79,7 @@ def test_top_up_is_insert_only_and_idempotent(spark, tables, tmp_path):
     result = spark.read.parquet(published)
     assert result.count() == first["new_total"]
     assert result.select(*KEY).distinct().count() == result.count()
-    # History wins: every original key keeps the row with its lowest sheet_row.
+    # History wins: every history key keeps the row with its lowest sheet_row.
     lowest = t.station_days.groupBy(*KEY).agg(F.min("sheet_row").alias("sheet_row"))
     kept = result.where(F.col("sheet_row").isNotNull()).select(*KEY, "sheet_row")
     assert sorted(kept.collect()) == sorted(lowest.collect())
