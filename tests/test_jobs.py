@@ -145,3 +145,19 @@ def test_positions_follow_the_global_order(spark):
     out = with_position(df, [F.col("a"), F.col("b"), F.col("c")]).collect()
     assert [r["position"] for r in out] == list(range(1, 3001))
     assert [(r["a"], r["b"], r["c"]) for r in out] == sorted(rows)
+
+
+def test_csv_panel_scan_turns_markers_into_nulls(spark, tmp_path):
+    # A made-up panel export with pandas-style missing markers.
+    header = ("sheet_row,date_of_record,month,season,station_name,state,district,avg_temp,"
+              "min_temp,max_temp,wind_speed,air_pressure,elevation,latitude,longitude,rainfall")
+    lines = [header,
+             "1,2024-02-14,February,Winter,Kasunpur ,VK,D,15.1,9.8,20.8,NA,1007.1,130,21.6,89.0,0.0",
+             "2,2024-02-15,February,Winter,Kasunpur,VK,D,None,,20.8,nan,1013.4,130.5,21.6,89.0,x"]
+    path = tmp_path / "panel.csv"
+    path.write_text("\n".join(lines) + "\n")
+    rows = read_daily(spark, str(path), format="csv").orderBy("sheet_row").collect()
+    assert rows[0]["station_name"] == "Kasunpur " and rows[0]["wind_speed"] is None
+    assert rows[0]["date_of_record"] == dt.date(2024, 2, 14) and rows[0]["elevation"] == 130.0
+    assert rows[1]["avg_temp"] is None and rows[1]["min_temp"] is None
+    assert rows[1]["wind_speed"] is None and rows[1]["rainfall"] is None
