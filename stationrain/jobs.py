@@ -20,10 +20,10 @@ from stationrain.operators import merge, quality, rollup
 from stationrain.operators.model import ForestSettings, RainModel, load_model
 from stationrain.operators.serving import SCORED_SCHEMA, feature_rows, serving_rows
 from stationrain.plans import backfill, enrich, scoring, top_up, training
-from stationrain.schemas import DAILY_PANEL, PANEL_COLUMNS, STATION_DAYS
+from stationrain.schemas import ARCHIVE_VARIABLES, DAILY_PANEL, PANEL_COLUMNS, STATION_DAYS
 from stationrain.session import workspace
 from stationrain.sources import payloads as pay
-from stationrain.sources.sinks import path_exists, publish_with_backup
+from stationrain.sources.sinks import path_exists, publish_with_backup, write_table
 from stationrain.sources.tables import Tables, completed_stations as completed, read_daily, \
     read_labels
 from stationrain.streaming.common import read_sink
@@ -115,14 +115,28 @@ def completed_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- payloads
 
+def _set_aside(spark: SparkSession, folder: str, name: str, rows: DataFrame) -> None:
+    """Store rows that a job set aside, with their reason, for inspection."""
+    write_table(rows.withColumn("set_aside_at", F.localtimestamp()),
+                workspace(spark, folder, name, "set_aside"))
+
+
+def _decode_archive(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    rows, rejects = pay.decode_archive(_tables(spark, folder).archive_payloads, kind)
+    _set_aside(spark, folder, f"decode_{kind}", rejects)
+    return rows.select("payload_id", "station_name", "time", *ARCHIVE_VARIABLES[kind])
+
+
 def decode_archive_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per delivered hourly weather reading of the good payloads."""
-    return pay.decode_hourly(_tables(spark, folder).archive_payloads, "weather")
+    """One row per delivered hourly weather reading of the good payloads;
+    bad payloads are stored aside with their reason."""
+    return _decode_archive(spark, folder, "weather")
 
 
 def decode_archive_humidity(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per delivered hourly humidity reading of the good payloads."""
-    return pay.decode_hourly(_tables(spark, folder).archive_payloads, "humidity")
+    """One row per delivered hourly humidity reading of the good payloads;
+    bad payloads are stored aside with their reason."""
+    return _decode_archive(spark, folder, "humidity")
 
 
 def payload_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -456,18 +470,24 @@ def live_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     return feature_rows(_model(spark, folder), rows)
 
 
-def score_live_flat(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted rainfall and verdict per decodable first-provider request."""
+def _score_live(spark: SparkSession, folder: str, provider: str) -> DataFrame:
     t = _tables(spark, folder)
-    scored, _ = scoring.score_live(_model(spark, folder), t.live_flat, t.locations, "flat")
+    live = t.live_flat if provider == "flat" else t.live_nested
+    scored, quarantine = scoring.score_live(_model(spark, folder), live, t.locations, provider)
+    _set_aside(spark, folder, f"score_{provider}", quarantine)
     return scored
 
 
+def score_live_flat(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted rainfall and verdict per decodable first-provider request;
+    the others are stored in a quarantine table with their reason."""
+    return _score_live(spark, folder, "flat")
+
+
 def score_live_nested(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted rainfall and verdict per decodable second-provider request."""
-    t = _tables(spark, folder)
-    scored, _ = scoring.score_live(_model(spark, folder), t.live_nested, t.locations, "nested")
-    return scored
+    """Predicted rainfall and verdict per decodable second-provider request;
+    the others are stored in a quarantine table with their reason."""
+    return _score_live(spark, folder, "nested")
 
 
 def _run(query) -> None:
