@@ -89,14 +89,49 @@ def split_hash(seed: int = SPLIT_SEED) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
 
 
-def holdout_split(df: DataFrame, seed: int = SPLIT_SEED, test_size: float = TEST_SIZE) -> DataFrame:
-    """Add ``split`` ('train' or 'test').  Membership depends only on the seed
-    and (station_name, date_of_record): it is stable across runs, does not
-    move when rows are added, and rows sharing a key share a split."""
+def holdout_split(df: DataFrame, seed: int = SPLIT_SEED, test_size: float = TEST_SIZE,
+                  exact: bool = False, order: list[str] | None = None) -> DataFrame:
+    """Add ``split`` ('train' or 'test').
+
+    By default membership depends only on the seed and (station_name,
+    date_of_record): it is stable across runs, does not move when rows are
+    added, and rows sharing a key share a split; about ``test_size`` of the
+    keys are test rows.  With ``exact=True`` exactly ceil(test_size * rows)
+    rows are test rows: those with the smallest hash, ties broken by
+    ``order`` (columns that identify a row, default ``sheet_row``).
+    """
+    if exact:
+        return _exact_split(df, seed, test_size, order or ["sheet_row"])
     bound = int(test_size * (1 << 60))
     return df.withColumn("split", F.when(split_hash(seed) < F.lit(bound), "test").otherwise("train"))
 
 
+_BUCKET_BITS = 16
+
+
+def _exact_split(df: DataFrame, seed: int, test_size: float, order: list[str]) -> DataFrame:
+    """Exact-count split.  Rows are grouped into 2^16 hash buckets; bucket
+    sizes (a bounded table) locate the bucket where the test share ends, and
+    only within buckets are rows ranked, so no task sees more than one bucket."""
+    import math
+
+    hashed = df.withColumn("_h", split_hash(seed)).withColumn(
+        "_b", F.shiftright("_h", 60 - _BUCKET_BITS))
+    sizes = sorted((r["_b"], r["n"]) for r in hashed.groupBy("_b").agg(
+        F.count(F.lit(1)).alias("n")).collect())
+    wanted = math.ceil(test_size * sum(n for _, n in sizes))
+    boundary, take, seen = -1, 0, 0
+    for b, n in sizes:
+        if seen + n >= wanted:
+            boundary, take = b, wanted - seen
+            break
+        seen += n
+    rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", *order))
+    is_test = (F.col("_b") < boundary) | ((F.col("_b") == boundary) & (rank <= take))
+    return hashed.withColumn("split", F.when(is_test, "test").otherwise("train")) \
+        .drop("_h", "_b")
+
+
 # Reference SQL (DuckDB).
 LABEL_CODES_SQL_TEMPLATE = """WITH rows AS ({rows})
 SELECT column_name, label, CAST(row_number() OVER (PARTITION BY column_name ORDER BY label) - 1 AS INTEGER) AS code

@@ -26,7 +26,7 @@ def dataset_summary(panel: DataFrame) -> DataFrame:
         F.max("date_of_record").alias("last_date"))
 
 
-def dataset_summary_approx(hourly: DataFrame, live: DataFrame, rsd: float = 0.02) -> DataFrame:
+def dataset_summary_approx(hourly: DataFrame, live: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact row counts and HyperLogLog++ distinct estimates (relative
     standard deviation ``rsd``) of stations and live locations."""
     readings = hourly.agg(F.count(F.lit(1)).alias("readings"),

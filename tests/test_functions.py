@@ -131,3 +131,20 @@ def test_no_predicted_rain_and_constant_labels(spark):
     assert regression_metrics(off).first()["r2"] == 0.0
     one = spark.createDataFrame([("t", 1.0, 2.0)], "split string, label double, prediction double")
     assert regression_metrics(one).first()["r2"] is None
+
+
+def test_exact_split_takes_exactly_the_share(spark):
+    import math
+
+    from stationrain.operators.features import holdout_split
+
+    rows = [(i, f"S{i % 13}", dt.date(2024, 1, 1) + dt.timedelta(days=i % 400)) for i in range(2503)]
+    df = spark.createDataFrame(rows, "sheet_row long, station_name string, date_of_record date")
+    exact = holdout_split(df, exact=True)
+    assert exact.where("split = 'test'").count() == math.ceil(0.2 * 2503)
+    assert exact.count() == 2503
+    # The exact split is the hash split with the boundary settled row by row.
+    loose = {r["sheet_row"]: r["split"] for r in holdout_split(df).collect()}
+    strict = {r["sheet_row"]: r["split"] for r in exact.collect()}
+    moved = [k for k in loose if loose[k] != strict[k]]
+    assert len(moved) <= abs(sum(v == "test" for v in loose.values()) - math.ceil(0.2 * 2503)) + 200
