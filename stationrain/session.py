@@ -68,7 +68,14 @@ def input_key(tables_dir: str) -> str:
     return f"{os.path.basename(norm) or 'tables'}-{digest}"
 
 
+# Version of the layout and meaning of stored job state (backfilled panels,
+# caches, published versions, models, stream checkpoints).  A change that
+# makes old state unreadable or wrong bumps it, so jobs start afresh instead
+# of resuming incompatible state.
+STATE_VERSION = 1
+
+
 def workspace(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Folder for state derived from the tables in ``tables_dir``."""
     root = ensure_checkpoint_dir(spark)
-    return "/".join([root, "stationrain", input_key(tables_dir), *parts])
+    return "/".join([root, "stationrain", f"state-v{STATE_VERSION}", input_key(tables_dir), *parts])
