@@ -18,7 +18,8 @@ from stationrain.operators import catalog as cat
 from stationrain.operators import features as feat
 from stationrain.operators import merge, quality, rollup
 from stationrain.operators.model import ForestSettings, RainModel, load_model
-from stationrain.operators.serving import SCORED_SCHEMA, feature_rows, serving_rows
+from stationrain.operators.serving import (SCORED_COLUMNS, SCORED_SCHEMA, feature_rows,
+                                           serving_rows)
 from stationrain.plans import backfill, enrich, scoring, top_up, training
 from stationrain.schemas import ARCHIVE_VARIABLES, DAILY_PANEL, PANEL_COLUMNS, STATION_DAYS
 from stationrain.session import workspace
@@ -31,9 +32,7 @@ from stationrain.streaming.ingest import HUMIDITY_ROWS, ingest_stream
 from stationrain.streaming.scoring import score_stream
 
 TOP_UP_AS_OF = dt.date(2025, 1, 7)
-SCORED_STREAM_COLUMNS = ["obs_id", "location_id", "avg_temp", "min_temp", "max_temp",
-                         "temp_range", "humidity", "dew_point", "air_pressure", "wind_speed",
-                         "season", "prediction", "verdict"]
+SCORED_STREAM_COLUMNS = SCORED_COLUMNS
 
 
 # ---------------------------------------------------------------- inputs

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from stationrain.functions.calendar import month_name, season_of
 from stationrain.functions.measures import round_elevation
-from stationrain.operators.catalog import (BACKFILL_END, BACKFILL_START, pending_stations,
-                                           station_catalog, validate_stations)
+from stationrain.operators.catalog import (BACKFILL_END, BACKFILL_START, catalog_audit,
+                                           pending_stations, station_catalog, validate_stations)
 from stationrain.operators.rollup import daily_weather
 from stationrain.schemas import DAILY_PANEL, conform
 
@@ -26,7 +26,7 @@ def _panel_double():
     return T.StructType([T.StructField(f.name, T.DoubleType() if f.name == "elevation"
                                        else f.dataType, True) for f in DAILY_PANEL.fields])
 from stationrain.sources.sinks import append_table
-from stationrain.sources.tables import completed_stations, read_labels, stations_of
+from stationrain.sources.tables import completed_stations
 
 
 def in_days(hourly: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -60,23 +60,10 @@ def backfill_rows(hourly: DataFrame, stations: DataFrame, start: dt.date = BACKF
     return panel_rows(daily_weather(readings), stations)
 
 
-def backfill_audit(catalog: DataFrame, valid: DataFrame, done: DataFrame,
-                   station_labels: DataFrame, state_labels: DataFrame) -> dict[str, int]:
-    """Counts reported by a backfill run (one small aggregate)."""
-    stored = stations_of(done)
-    row = valid.select("station_name").join(
-        stored.withColumn("_done", F.lit(True)), "station_name", "left").agg(
-        F.count(F.lit(1)).alias("valid"),
-        F.count_if(F.col("_done").isNotNull()).alias("done")).first()
-    found = catalog.count()
-    return {
-        "valid_states": read_labels(state_labels).count(),
-        "valid_stations": read_labels(station_labels).count(),
-        "found": found,
-        "skipped": found - row["valid"],
-        "done": row["done"],
-        "to_fetch": row["valid"] - row["done"],
-    }
+def backfill_audit(catalog: DataFrame, done: DataFrame, station_labels: DataFrame,
+                   state_labels: DataFrame) -> dict[str, int]:
+    """Counts reported by a backfill run, computed as one small aggregate."""
+    return catalog_audit(catalog, station_labels, state_labels, done).first().asDict()
 
 
 def build_daily(spark: SparkSession, hourly: DataFrame, panel: DataFrame,
@@ -92,7 +79,7 @@ def build_daily(spark: SparkSession, hourly: DataFrame, panel: DataFrame,
     catalog = station_catalog(panel)
     valid = validate_stations(catalog, station_labels, state_labels)
     done = completed_stations(spark, output_path, format)
-    report = backfill_audit(catalog, valid, done, station_labels, state_labels)
+    report = backfill_audit(catalog, done, station_labels, state_labels)
     # Pin the pending set before appending to the table it was derived from.
     pending = valid.join(pending_stations(valid, done), "station_name", "left_semi").checkpoint()
     append_table(backfill_rows(hourly, pending, start, end), output_path, format)
