@@ -111,8 +111,9 @@ def fit_rain_model(prepared: DataFrame, feature_set: str = "17",
     """Fit encoders on all rows of ``prepared`` and the forest on its
     ``split == 'train'`` rows.
 
-    The training rows are hash-partitioned and sorted on their key so that
-    the forest does not depend on how the input happened to be partitioned.
+    The training rows are hash-partitioned and sorted on their key and sheet
+    row, so that the forest does not depend on how the input happened to be
+    partitioned, and copies of one key still spread over partitions.
     """
     settings = settings or ForestSettings()
     stages = encoder_stages(prepared, feature_set)
@@ -120,7 +121,7 @@ def fit_rain_model(prepared: DataFrame, feature_set: str = "17",
     n_parts = settings.partitions or prepared.sparkSession.sparkContext.defaultParallelism
     train = (encode.transform(prepared.where(F.col("split") == "train"))
              .select("station_name", "date_of_record", "sheet_row", "features", "label")
-             .repartition(n_parts, "station_name", "date_of_record")
+             .repartition(n_parts, "station_name", "date_of_record", "sheet_row")
              .sortWithinPartitions("station_name", "date_of_record", "sheet_row"))
     k = settings.features_per_split or int(math.floor(math.sqrt(len(FEATURE_SETS[feature_set]))))
     forest = RandomForestRegressor(

@@ -2,9 +2,11 @@
 
 A reading delivered more than once for a station and hour counts once: the
 delivery with the latest ``fetched_at`` wins, then the larger ``reading_id``.
-Readings are hash-partitioned once on (station, day); the de-duplication and
-the daily aggregation then both run inside that one shuffle.  A station that
-holds a large share of all readings still spreads over its days.
+The keep-latest step is an aggregation per (station, hour) that combines
+map-side, so even an hour delivered a huge number of times reaches the
+shuffle as one row per map task; the daily aggregation then shuffles about
+one row per station-day and map task.  A station that holds a large share
+of all readings still spreads over its days and hours.
 """
 
 from __future__ import annotations
@@ -30,8 +32,7 @@ def latest_readings(hourly: DataFrame, variables: list[str],
     r = (hourly.where(F.col("station_name").isNotNull() & F.col("time").isNotNull())
          .select("station_name", "time", *order,
                  *[nan_to_null(F.col(v)).alias(v) for v in variables])
-         .withColumn("date_of_record", F.to_date("time"))
-         .repartition("station_name", "date_of_record"))
+         .withColumn("date_of_record", F.to_date("time")))
     chosen = r.groupBy("station_name", "date_of_record", "time").agg(
         pick(F.struct(*order, *variables)).alias("_r"))
     return chosen.select("station_name", "date_of_record", "time",
@@ -83,8 +84,7 @@ def hourly_day_coverage(hourly: DataFrame) -> DataFrame:
     """
     measures = WEATHER_VARIABLES + HUMIDITY_VARIABLES
     r = (hourly.where(F.col("station_name").isNotNull() & F.col("time").isNotNull())
-         .withColumn("date_of_record", F.to_date("time"))
-         .repartition("station_name", "date_of_record"))
+         .withColumn("date_of_record", F.to_date("time")))
     values = F.struct(*[F.col(m) for m in measures])
     per_hour = r.groupBy("station_name", "date_of_record", "time").agg(
         F.count(F.lit(1)).alias("n"),

@@ -87,20 +87,24 @@ def payload_audit(payloads: DataFrame) -> DataFrame:
 
     A payload repeats when one landed earlier (by ``landed_at``, then
     ``payload_id``) for the same station, kind, window and identical body.
+    The first landing per group is an aggregation (combined map-side, so a
+    file landed very many times costs one row per map task) joined back to
+    the payloads; bodies are compared by SHA-256 digest.
     """
-    from pyspark.sql import Window
-
     parts = [classify_archive(payloads, kind).select("payload_id", "status", "hours")
              for kind in ARCHIVE_VARIABLES]
     status = parts[0].unionByName(parts[1])
     # Other kinds are listed too, as unparseable: there is no schema for them.
     known = payloads.where(F.col("kind").isin(list(ARCHIVE_VARIABLES)))
-    same = Window.partitionBy("station_name", "kind", "window_start", "window_end",
-                              F.sha2("body", 256)).orderBy("landed_at", "payload_id")
-    repeats = payloads.select(
+    group = ["station_name", "kind", "window_start", "window_end", "_digest"]
+    keyed = payloads.select("payload_id", "station_name", "kind", "window_start", "window_end",
+                            "landed_at", F.sha2("body", 256).alias("_digest"))
+    firsts = keyed.where(F.col("_digest").isNotNull()).groupBy(*group).agg(
+        F.min(F.struct("landed_at", "payload_id")).alias("_first"))
+    repeats = keyed.join(firsts, group, "left").select(
         "payload_id", "station_name", "kind",
-        F.when(F.col("body").isNull(), False)
-        .otherwise(F.row_number().over(same) > 1).alias("repeat"))
+        F.coalesce(F.struct("landed_at", "payload_id") != F.col("_first"),
+                   F.lit(False)).alias("repeat"))
     others = payloads.join(known.select("payload_id"), "payload_id", "left_anti").select(
         "payload_id",
         F.when(F.col("body").isNull(), NULL_BODY).otherwise(UNPARSEABLE).alias("status"),

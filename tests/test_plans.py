@@ -34,10 +34,12 @@ def test_no_python_udfs_or_cross_products(spark, sf001, name):
         assert node not in plan, f"{name} uses {node}"
 
 
-def test_rollup_shuffles_once_and_prunes_columns(spark, sf001):
+def test_rollup_combines_before_shuffling_and_prunes_columns(spark, sf001):
     df = jobs.daily_weather(spark, sf001)
     plan = _plan(df)
-    assert plan.count("Exchange") == 1
+    # Keep-latest per hour, partial then final; daily aggregate, partial then final.
+    assert plan.count("Exchange") == 2
+    assert plan.count("SortAggregate") + plan.count("HashAggregate") >= 4
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "relative_humidity_2m" not in scan.split("ReadSchema")[-1]
 
