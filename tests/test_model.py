@@ -109,3 +109,12 @@ def test_providers_score_equal_readings_equally(trained, spark):
     b, _ = scoring.score_live(model, spark.createDataFrame(
         [(1, location, when, current, forecast)], LIVE_NESTED), t.locations, "nested")
     assert a.collect() == b.collect() and a.count() == 1
+
+
+def test_model_encoders_equal_the_label_code_table(trained, spark):
+    from stationrain.operators.features import label_codes
+
+    _, prepared, model, _, _ = trained
+    table = sorted(tuple(r) for r in label_codes(prepared).collect())
+    stored = sorted(tuple(r) for r in model.label_codes(spark).collect())
+    assert table == stored
