@@ -5,3 +5,7 @@ from stationrain.functions.calendar import (
 from stationrain.functions.measures import (
     nan_to_null, rain_flag, rain_verdict, round_elevation, round_tenth,
     temp_range, tenths_mean, tenths_sum)
+
+__all__ = ["date_features", "local_date", "month_name", "season_of", "nan_to_null", "rain_flag",
+           "rain_verdict", "round_elevation", "round_tenth", "temp_range", "tenths_mean",
+           "tenths_sum"]
