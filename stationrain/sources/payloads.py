@@ -57,12 +57,19 @@ def classify_archive(payloads: DataFrame, kind: str) -> DataFrame:
     ).drop("_null_body", "_parses")
 
 
-def decode_archive(payloads: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+class BadPayloadError(ValueError):
+    """Raised by a strict decode when a payload is null, broken or ragged."""
+
+
+def decode_archive(payloads: DataFrame, kind: str,
+                   strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """One row per delivered hourly reading of the good payloads of ``kind``,
     and the payloads set aside with their reason.
 
     Rows: ``payload_id, station_name, landed_at, time`` and the kind's
     variables.  A payload landed twice gives its rows under each payload_id.
+    With ``strict=True`` a bad payload fails the decode instead (this runs a
+    small job that looks for one).
     """
     variables = ARCHIVE_VARIABLES[kind]
     classified = classify_archive(payloads, kind)
@@ -73,6 +80,10 @@ def decode_archive(payloads: DataFrame, kind: str) -> tuple[DataFrame, DataFrame
             .where(F.col("time").isNotNull()))
     rejects = (classified.where(F.col("status").isin(NULL_BODY, UNPARSEABLE, RAGGED))
                .select("payload_id", "station_name", "kind", F.col("status").alias("reason")))
+    if strict:
+        bad = rejects.limit(1).collect()
+        if bad:
+            raise BadPayloadError(f"payload {bad[0]['payload_id']} is {bad[0]['reason']}")
     return rows, rejects
 
 

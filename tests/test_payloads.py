@@ -75,3 +75,16 @@ def test_live_decoders_agree_on_equal_readings(spark):
     assert f[3]["ok"] and f[3]["max_temp"] is None
     assert n[1]["ok"] and not n[2]["ok"] and n[3]["ok"] and n[3]["max_temp"] is None
     assert not n[4]["ok"]
+
+
+def test_strict_decode_fails_on_a_bad_payload(spark):
+    import pytest
+
+    from stationrain.sources.payloads import BadPayloadError
+
+    # An invented truncated response.
+    landed, day = dt.datetime(2025, 1, 1), dt.date(2025, 1, 1)
+    payloads = spark.createDataFrame([(1, "S", "weather", day, day, landed, '{"hourly":{"time":[')],
+                                     ARCHIVE_PAYLOADS)
+    with pytest.raises(BadPayloadError):
+        decode_archive(payloads, "weather", strict=True)
