@@ -52,10 +52,20 @@ def prepare_rows(panel: DataFrame, feature_set: str = "17") -> DataFrame:
     return with_derived(complete).withColumn("label", F.col(LABEL))
 
 
-def label_codes(prepared: DataFrame, columns: list[str] = CATEGORICAL) -> DataFrame:
+def pinned(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the checkpoint folder.  Used where a plan
+    reads the same derived rows several times (label codes per column plus
+    the rows themselves), which would otherwise re-derive them each time."""
+    return df.checkpoint(eager=True)
+
+
+def label_codes(prepared: DataFrame, columns: list[str] = CATEGORICAL,
+                pin: bool = True) -> DataFrame:
     """Code 0..k-1 per distinct label of each categorical column, in ascending
     string order.  The window is partitioned by column and holds distinct
     labels only."""
+    if pin:
+        prepared = pinned(prepared)
     parts = [prepared.select(F.lit(c).alias("column_name"), F.col(c).alias("label")).distinct()
              for c in columns]
     labels = parts[0]
@@ -82,8 +92,11 @@ def apply_codes(df: DataFrame, codes: DataFrame, columns: list[str] = CATEGORICA
 
 
 def feature_table(prepared: DataFrame, feature_set: str = "17") -> DataFrame:
-    """sheet_row, the ordered features (codes for labels) and the label."""
-    coded = apply_codes(prepared, label_codes(prepared))
+    """sheet_row, the ordered features (codes for labels) and the label.
+    The prepared rows are read four times (three code tables and the rows),
+    so they are materialised once first."""
+    prepared = pinned(prepared)
+    coded = apply_codes(prepared, label_codes(prepared, pin=False))
     return coded.select("sheet_row", *vector_columns(feature_set), "label")
 
 
