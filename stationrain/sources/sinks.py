@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 def _write(df: DataFrame, path: str, format: str, mode: str) -> None:
     writer = df.write.mode(mode)
     if format == "csv":
-        writer = writer.option("header", True)
+        # Labels compare exactly, so surrounding spaces must survive.
+        writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
     writer.format(format).save(path)
 
 

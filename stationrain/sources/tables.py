@@ -73,7 +73,9 @@ def read_daily(spark: SparkSession, path: str, format: str = "parquet",
         return clean_doubles(spark.read.schema(schema).parquet(path))
     if format != "csv":
         raise ValueError(f"unsupported format {format!r}")
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
     cols = []
     for f in schema.fields:
         if f.name in raw.columns:

@@ -161,3 +161,21 @@ def test_csv_panel_scan_turns_markers_into_nulls(spark, tmp_path):
     assert rows[0]["date_of_record"] == dt.date(2024, 2, 14) and rows[0]["elevation"] == 130.0
     assert rows[1]["avg_temp"] is None and rows[1]["min_temp"] is None
     assert rows[1]["wind_speed"] is None and rows[1]["rainfall"] is None
+    # Written back and read again, the padded label keeps its space.
+    from stationrain.sources.sinks import write_table
+
+    again = str(tmp_path / "again")
+    write_table(read_daily(spark, str(path), format="csv"), again, format="csv")
+    names = sorted(r["station_name"] for r in read_daily(spark, again, format="csv").collect())
+    assert names == ["Kasunpur", "Kasunpur "]
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_panel_round_trips_through_csv(spark, request, tmp_path, scale):
+    from stationrain.sources.sinks import write_table
+
+    panel = read_daily(spark, Tables(spark, request.getfixturevalue(scale)).path("station_days"))
+    path = str(tmp_path / "panel_csv")
+    write_table(panel, path, format="csv")
+    back = read_daily(spark, path, format="csv")
+    assert _rows(back, panel.columns) == _rows(panel, panel.columns)
