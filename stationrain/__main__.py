@@ -4,7 +4,7 @@
     python -m stationrain --list
 
 Without ``--out`` the first rows are printed; with it the result is written
-(replacing what is there).
+to a new folder (``--replace`` allows replacing an existing one).
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--replace", action="store_true")
     parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -41,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     df = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.out:
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite" if args.replace else "errorifexists")
         if args.format == "csv":
             writer = writer.option("header", True)
         writer.format(args.format).save(args.out)

@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from stationrain.operators import catalog as cat
 from stationrain.operators import features as feat
 from stationrain.operators import merge, quality, rollup
-from stationrain.operators.model import ForestSettings, RainModel, load_model
+from stationrain.operators.model import ForestSettings, RainModel, latest_version, load_model
 from stationrain.operators.serving import (SCORED_COLUMNS, SCORED_SCHEMA, feature_rows,
                                            serving_rows)
 from stationrain.plans import backfill, enrich, scoring, top_up, training
 from stationrain.schemas import ARCHIVE_VARIABLES, DAILY_PANEL, PANEL_COLUMNS, STATION_DAYS
 from stationrain.session import workspace
 from stationrain.sources import payloads as pay
-from stationrain.sources.sinks import path_exists, publish_with_backup, write_table
+from stationrain.sources.sinks import append_table, path_exists, publish_with_backup
 from stationrain.sources.tables import Tables, completed_stations as completed, read_daily, \
     read_labels
 from stationrain.streaming.common import read_sink
@@ -68,26 +68,26 @@ def _bundle_path(spark: SparkSession, folder: str, feature_set: str) -> str:
     return workspace(spark, folder, "models", f"rain{feature_set}")
 
 
-# Loaded models, one per Spark application and bundle folder.
-_LOADED: dict[tuple[str, str], RainModel] = {}
+# Loaded models, one per Spark application and bundle folder, with the version read.
+_LOADED: dict[tuple[str, str], tuple[str, RainModel]] = {}
 
 
-def _remember(spark: SparkSession, path: str, model: RainModel) -> RainModel:
-    _LOADED[(spark.sparkContext.applicationId, path)] = model
+def _remember(spark: SparkSession, path: str, version: str, model: RainModel) -> RainModel:
+    _LOADED[(spark.sparkContext.applicationId, path)] = (version, model)
     return model
 
 
 def _model(spark: SparkSession, folder: str, feature_set: str = "17") -> RainModel:
-    """The saved model for these tables, trained and saved first if missing."""
+    """The latest saved model for these tables, trained and saved first if missing."""
     path = _bundle_path(spark, folder, feature_set)
     key = (spark.sparkContext.applicationId, path)
-    if key in _LOADED and path_exists(spark, f"{path}/meta"):
-        return _LOADED[key]
-    if not path_exists(spark, f"{path}/meta"):
-        model, _ = training.train(_prepared(spark, folder, feature_set), feature_set, path,
-                                  ForestSettings())
-        return _remember(spark, path, model)
-    return _remember(spark, path, load_model(path, spark))
+    saved = latest_version(spark, path)
+    if key in _LOADED and saved is not None and _LOADED[key][0] == saved:
+        return _LOADED[key][1]
+    if saved is None:
+        training.train(_prepared(spark, folder, feature_set), feature_set, path, ForestSettings())
+        saved = latest_version(spark, path)
+    return _remember(spark, path, saved, load_model(saved, spark))
 
 
 # ---------------------------------------------------------------- scans and labels
@@ -115,9 +115,9 @@ def completed_stations(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- payloads
 
 def _set_aside(spark: SparkSession, folder: str, name: str, rows: DataFrame) -> None:
-    """Store rows that a job set aside, with their reason, for inspection."""
-    write_table(rows.withColumn("set_aside_at", F.localtimestamp()),
-                workspace(spark, folder, name, "set_aside"))
+    """Log rows that a job set aside, with their reason and when, for inspection."""
+    append_table(rows.withColumn("set_aside_at", F.localtimestamp()),
+                 workspace(spark, folder, name, "set_aside"))
 
 
 def _decode_archive(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -329,7 +329,7 @@ def enrich_daily_panel(spark: SparkSession, folder: str) -> DataFrame:
         cache = cache.unionByName(spark.read.parquet(added).select(*cache.columns))
     out = f"{ws}/daily_enriched"
     enrich.enrich_daily(spark, t.station_days, cache, t.archive_payloads,
-                        out, added, f"{ws}/payloads_set_aside")
+                        out, added, f"{ws}/payloads_set_aside", f"{ws}/daily_enriched_backups")
     return spark.read.parquet(out)
 
 
@@ -412,7 +412,7 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
 def _train(spark: SparkSession, folder: str, feature_set: str) -> DataFrame:
     path = _bundle_path(spark, folder, feature_set)
     model, report = training.train(_prepared(spark, folder, feature_set), feature_set, path)
-    _remember(spark, path, model)
+    _remember(spark, path, latest_version(spark, path), model)
     return report
 
 
@@ -439,7 +439,8 @@ def evaluate_rain_occurrence(spark: SparkSession, folder: str) -> DataFrame:
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Importance ranking of the saved 17-feature model."""
     _model(spark, folder)
-    return spark.read.parquet(f"{_bundle_path(spark, folder, '17')}/importance").select(
+    saved = latest_version(spark, _bundle_path(spark, folder, "17"))
+    return spark.read.parquet(f"{saved}/importance").select(
         "rank", "feature", "importance").orderBy("rank")
 
 

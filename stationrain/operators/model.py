@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
@@ -137,21 +139,52 @@ def fit_rain_model(prepared: DataFrame, feature_set: str = "17",
                             "features_per_split": k})
 
 
+def new_version(root: str) -> str:
+    """A fresh folder name for one saved bundle under ``root``."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The most recent complete bundle under ``root`` (its metadata is
+    written last), or ``root`` itself when it holds a bundle directly."""
+    from stationrain.sources.sinks import path_exists
+
+    if path_exists(spark, f"{root}/meta"):
+        return root
+    if not path_exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory()
+                   and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "meta")))
+    return f"{root.rstrip('/')}/{names[-1]}" if names else None
+
+
 def save_model(model: RainModel, path: str) -> None:
-    """Write the bundle: pipeline, metadata, label codes and importances."""
+    """Write the bundle into the new folder ``path``: pipeline, label codes,
+    importances and, last, the metadata that marks the bundle complete.
+    Existing bundles are never replaced; save each version to its own folder
+    (see ``new_version``)."""
     spark = SparkSession.getActiveSession()
-    model.pipeline.write().overwrite().save(f"{path}/pipeline")
+    model.pipeline.write().save(f"{path}/pipeline")
+    model.label_codes(spark).coalesce(1).write.parquet(f"{path}/label_codes")
+    model.importance(spark).coalesce(1).write.parquet(f"{path}/importance")
     meta = {"feature_set": model.feature_set, "features": model.features,
             "split_seed": model.split_seed, "test_size": model.test_size, **model.extra}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{path}/meta")
-    model.label_codes(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/label_codes")
-    model.importance(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/importance")
+        .write.parquet(f"{path}/meta")
 
 
 def load_model(path: str, spark: SparkSession | None = None) -> RainModel:
-    """Read a bundle written by ``save_model``."""
+    """Read a bundle written by ``save_model``; ``path`` may also be a folder
+    of versions, in which case the latest complete one is read."""
     spark = spark or SparkSession.getActiveSession()
+    resolved = latest_version(spark, path)
+    if resolved is None:
+        raise FileNotFoundError(f"no saved model under {path}")
+    path = resolved
     pipeline = PipelineModel.read().session(spark).load(f"{path}/pipeline")
     meta = json.loads(spark.read.parquet(f"{path}/meta").first()["meta"])
     extra = {k: v for k, v in meta.items()

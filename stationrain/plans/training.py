@@ -16,7 +16,8 @@ from stationrain.functions.measures import rain_flag
 from stationrain.operators.features import holdout_split, prepare_rows
 from stationrain.operators.metrics import (classification_metrics, confusion_counts,
                                            regression_metrics, with_gap)
-from stationrain.operators.model import ForestSettings, RainModel, fit_rain_model, save_model
+from stationrain.operators.model import (ForestSettings, RainModel, fit_rain_model, new_version,
+                                         save_model)
 
 
 def prepared_split(panel: DataFrame, feature_set: str = "17", seed: int = 42,
@@ -25,13 +26,13 @@ def prepared_split(panel: DataFrame, feature_set: str = "17", seed: int = 42,
     return holdout_split(prepare_rows(panel, feature_set), seed, test_size)
 
 
-def train(prepared: DataFrame, feature_set: str, bundle_path: str,
+def train(prepared: DataFrame, feature_set: str, bundle_root: str,
           settings: ForestSettings | None = None) -> tuple[RainModel, DataFrame]:
-    """Fit, save the bundle (with its importance ranking) and report
-    rows, MAE, RMSE and R² per split."""
+    """Fit, save the bundle (with its importance ranking) as a new version
+    under ``bundle_root`` and report rows, MAE, RMSE and R² per split."""
     prepared = prepared.checkpoint()
     model = fit_rain_model(prepared, feature_set, settings)
-    save_model(model, bundle_path)
+    save_model(model, new_version(bundle_root))
     report = regression_metrics(model.predict(prepared)).orderBy("split")
     return model, report
 
@@ -71,10 +72,11 @@ def station_errors(model: RainModel, prepared: DataFrame, threshold: float = 1.0
 
 
 def round_trip(spark: SparkSession, model: RainModel, prepared: DataFrame, path: str) -> DataFrame:
-    """Save ``model`` to ``path``, load it in a fresh session and give both
-    predictions per prepared row."""
+    """Save ``model`` as a new version under ``path``, load it in a fresh
+    session and give both predictions per prepared row."""
     from stationrain.operators.model import load_model
 
+    path = new_version(path)
     save_model(model, path)
     fresh = spark.newSession()
     loaded = load_model(path, fresh)
