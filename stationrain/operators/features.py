@@ -206,3 +206,10 @@ def _reference_sql():
         "holdout_split": f"WITH {ENRICHED_PANEL_CTE} " + HOLDOUT_SPLIT_SQL_TEMPLATE.format(
             rows=complete17).replace("WITH rows AS", ", rows AS", 1).lstrip(),
     }
+
+
+_SQL = _reference_sql()
+FEATURE_TABLE_SQL = _SQL["feature_table"]
+FEATURE_TABLE_LEGACY_SQL = _SQL["feature_table_legacy"]
+LABEL_CODES_SQL = _SQL["label_codes"]
+HOLDOUT_SPLIT_SQL = _SQL["holdout_split"]
