@@ -179,3 +179,19 @@ def test_panel_round_trips_through_csv(spark, request, tmp_path, scale):
     write_table(panel, path, format="csv")
     back = read_daily(spark, path, format="csv")
     assert _rows(back, panel.columns) == _rows(panel, panel.columns)
+
+
+def test_backfill_report_counts_add_up(spark, tables, tmp_path):
+    t = tables
+    panel = read_daily(spark, t.path("station_days"))
+    report = backfill.build_daily(spark, t.hourly_readings, panel, t.station_allowlist,
+                                  t.state_allowlist, str(tmp_path / "out"))
+    assert report["found"] == panel.select("station_name").distinct().count()
+    assert report["skipped"] + report["done"] + report["to_fetch"] == report["found"]
+    assert report["done"] == 0
+    again = backfill.build_daily(spark, t.hourly_readings, panel, t.station_allowlist,
+                                 t.state_allowlist, str(tmp_path / "out"))
+    stored = spark.read.parquet(str(tmp_path / "out")).select("station_name").distinct().count()
+    # Stations without readings in range stay pending; all others are done now.
+    assert again["done"] == stored
+    assert again["done"] + again["to_fetch"] == report["to_fetch"]

@@ -118,3 +118,19 @@ def test_model_encoders_equal_the_label_code_table(trained, spark):
     table = sorted(tuple(r) for r in label_codes(prepared).collect())
     stored = sorted(tuple(r) for r in model.label_codes(spark).collect())
     assert table == stored
+
+
+def test_unseen_state_label_fails_scoring(trained, spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    t, _, model, _, _ = trained
+    # An invented place whose state label never occurs in the training rows.
+    odd_place = t.locations.limit(1).withColumn("state", F.lit("ZZ"))
+    requests = t.live_flat.join(odd_place.select("location_id"), "location_id", "left_semi")
+    if requests.count() == 0:
+        requests = t.live_flat.limit(1).withColumn(
+            "location_id", F.lit(odd_place.first()["location_id"]))
+    scored, _ = scoring.score_live(model, requests, odd_place, "flat")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        scored.collect()
