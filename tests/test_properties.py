@@ -10,6 +10,7 @@ from fractions import Fraction
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stationrain.operators.merge import keep_first
 from stationrain.operators.rollup import daily_weather
@@ -88,3 +89,34 @@ def test_keep_first_matches_brute_force(spark, rows, parts):
         if k not in best or (o, i) < best[k]:
             best[k] = (o, i)
     assert got == best
+
+
+ATTR = st.one_of(st.none(), st.just(float("nan")), st.integers(0, 3).map(float))
+LABEL = st.one_of(st.none(), st.sampled_from(["KA", "TN", "ka"]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["P", "Q"]), ATTR, LABEL, st.integers(0, 30)),
+                min_size=1, max_size=40, unique_by=lambda r: (r[0], r[3])),
+       st.permutations(list(range(40))), st.integers(1, 5))
+def test_station_catalog_matches_brute_force(spark, rows, order, parts):
+    from stationrain.operators.catalog import station_catalog
+
+    sheet = order[:len(rows)]
+    base = dt.date(2024, 1, 1)
+    data = [(sheet[i], s, lat, state, base + dt.timedelta(days=day))
+            for i, (s, lat, state, day) in enumerate(rows)]
+    df = spark.createDataFrame(data, "sheet_row long, station_name string, latitude double, "
+                                     "state string, date_of_record date").withColumns(
+        {"longitude": F.lit(None).cast("double"), "district": F.lit("D"),
+         "elevation": F.lit(1.0)}).repartition(parts)
+    got = {r["station_name"]: (r["latitude"], r["state"], r["first_date"], r["last_date"], r["rows"])
+           for r in station_catalog(df).collect()}
+    expected = {}
+    for s in {r[1] for r in data}:
+        mine = sorted((r for r in data if r[1] == s), key=lambda r: r[0])
+        lat = next((r[2] for r in mine if _present(r[2])), None)
+        state = next((r[3] for r in mine if r[3] is not None), None)
+        days = [r[4] for r in mine]
+        expected[s] = (lat, state, min(days), max(days), len(mine))
+    assert got == expected
