@@ -278,6 +278,11 @@ def station_rain_climatology(spark: SparkSession, folder: str) -> DataFrame:
     return quality.station_rain_climatology(_tables(spark, folder).station_days)
 
 
+def wet_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive rain days per station: count, longest and its start."""
+    return quality.wet_spells(_tables(spark, folder).station_days)
+
+
 def live_request_staleness(spark: SparkSession, folder: str) -> DataFrame:
     """Per location: stale, undecodable and repeated first-provider requests."""
     from stationrain.operators.serving import request_staleness

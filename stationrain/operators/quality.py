@@ -153,6 +153,26 @@ def station_rain_climatology(panel: DataFrame, threshold: float = 1.0) -> DataFr
         F.avg(rain.cast("decimal(30,10)")).cast("double").alias("mean_rainfall"))
 
 
+def wet_spells(panel: DataFrame, threshold: float = 1.0) -> DataFrame:
+    """Runs of consecutive rain days (above ``threshold`` mm) per station: how
+    many, the longest, and the first day of the earliest longest run.  A day
+    without a row or without rainfall ends a run.  One row per key is used.
+
+    Rain days of a station are numbered in date order; within a run, date
+    minus number is constant (gaps and islands).  The window holds one row
+    per rain day of a station, bounded by the calendar."""
+    rows = keep_first(panel.select(*KEY, "sheet_row", "rainfall"), KEY, ["sheet_row"])
+    wet = rows.where(nan_to_null(F.col("rainfall")) > F.lit(threshold)).select(*KEY)
+    w = Window.partitionBy("station_name").orderBy("date_of_record")
+    runs = (wet.withColumn("_run", F.date_sub("date_of_record", F.row_number().over(w)))
+            .groupBy("station_name", "_run")
+            .agg(F.min("date_of_record").alias("start"), F.count(F.lit(1)).alias("days")))
+    return runs.groupBy("station_name").agg(
+        F.count(F.lit(1)).alias("wet_spells"),
+        F.max("days").alias("longest_spell_days"),
+        F.min_by("start", F.struct(-F.col("days"), F.col("start"))).alias("longest_spell_start"))
+
+
 # Reference SQL (DuckDB).
 _SEASON_SQL = """CASE WHEN month({d}) IN (12, 1, 2) THEN 'Winter'
      WHEN month({d}) IN (3, 4, 5) THEN 'Summer'
@@ -268,3 +288,24 @@ SELECT station_name, CAST(month(date_of_record) AS INTEGER) AS month_num,
        avg(rainfall) AS mean_rainfall
 FROM firsts GROUP BY 1, 2
 """
+
+WET_SPELLS_SQL = """
+WITH firsts AS (
+  SELECT station_name, date_of_record,
+         CASE WHEN isnan(rainfall) THEN NULL ELSE rainfall END AS rainfall
+  FROM (SELECT *, row_number() OVER (PARTITION BY station_name, date_of_record ORDER BY sheet_row) AS rn
+        FROM station_days) WHERE rn = 1
+), wet AS (SELECT station_name, date_of_record FROM firsts WHERE rainfall > 1.0),
+runs AS (
+  SELECT station_name, min(date_of_record) AS start, count(*) AS days
+  FROM (SELECT station_name, date_of_record,
+               date_of_record - CAST(row_number() OVER (PARTITION BY station_name
+                                                        ORDER BY date_of_record) AS INTEGER) AS run
+        FROM wet)
+  GROUP BY station_name, run
+), longest AS (SELECT station_name, max(days) AS mx FROM runs GROUP BY station_name)
+SELECT r.station_name, count(*) AS wet_spells, max(r.days) AS longest_spell_days,
+       min(CASE WHEN r.days = l.mx THEN r.start END) AS longest_spell_start
+FROM runs r JOIN longest l USING (station_name)
+GROUP BY r.station_name
+"""
