@@ -134,3 +134,12 @@ def test_unseen_state_label_fails_scoring(trained, spark):
     scored, _ = scoring.score_live(model, requests, odd_place, "flat")
     with pytest.raises((PySparkException, Py4JJavaError)):
         scored.collect()
+
+
+def test_station_errors_cover_the_test_rows(trained):
+    _, prepared, model, _, _ = trained
+    rows = training.station_errors(model, prepared).collect()
+    assert sum(r["rows"] for r in rows) == prepared.where("split = 'test'").count()
+    for r in rows:
+        assert r["rows"] == r["tp"] + r["fp"] + r["fn"] + r["tn"]
+        assert r["mae"] <= r["rmse"] + 1e-12
