@@ -17,14 +17,7 @@ from stationrain.functions.measures import round_elevation
 from stationrain.operators.catalog import (BACKFILL_END, BACKFILL_START, catalog_audit,
                                            pending_stations, station_catalog, validate_stations)
 from stationrain.operators.rollup import daily_weather
-from stationrain.schemas import DAILY_PANEL, conform
-
-
-def _panel_double():
-    from pyspark.sql import types as T
-
-    return T.StructType([T.StructField(f.name, T.DoubleType() if f.name == "elevation"
-                                       else f.dataType, True) for f in DAILY_PANEL.fields])
+from stationrain.schemas import DAILY_PANEL, PANEL_DOUBLE_ELEVATION, conform
 from stationrain.sources.sinks import append_table
 from stationrain.sources.tables import completed_stations
 
@@ -49,7 +42,7 @@ def panel_rows(daily: DataFrame, catalog: DataFrame, elevation_type: str = "int"
         "wind_speed", "air_pressure",
         round_elevation(F.col("elevation")).cast(elevation_type).alias("elevation"),
         "latitude", "longitude", "rainfall").transform(
-        lambda df: conform(df, DAILY_PANEL if elevation_type == "int" else _panel_double()))
+        lambda df: conform(df, DAILY_PANEL if elevation_type == "int" else PANEL_DOUBLE_ELEVATION))
 
 
 def backfill_rows(hourly: DataFrame, stations: DataFrame, start: dt.date = BACKFILL_START,

@@ -40,6 +40,11 @@ DAILY_PANEL = _fields([
     ("longitude", _D), ("rainfall", _D),
 ])
 
+# The panel as the legacy sheet and the top-up keep it: elevation as a double.
+PANEL_DOUBLE_ELEVATION = T.StructType([
+    T.StructField(f.name, T.DoubleType() if f.name == "elevation" else f.dataType, True)
+    for f in DAILY_PANEL.fields])
+
 HOURLY_READINGS = _fields([
     ("reading_id", T.LongType()), ("station_name", _S), ("time", T.TimestampNTZType()),
     ("temperature_2m", _D), ("pressure_msl", _D), ("wind_speed_10m", _D),
