@@ -18,7 +18,7 @@ from datetime import datetime, timezone
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationrain.operators.features import (CATEGORICAL, FEATURE_SETS, SPLIT_SEED, TEST_SIZE,
@@ -88,8 +88,6 @@ def rank_importance(importance: DataFrame) -> DataFrame:
 
     The table has one row per model feature, so a single ordered window is fine.
     """
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     return importance.select(F.row_number().over(w).cast("int").alias("rank"),
                              "feature", "importance").orderBy("rank")
