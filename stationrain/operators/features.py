@@ -129,8 +129,9 @@ _BUCKET_BITS = 16
 
 def _exact_split(df: DataFrame, seed: int, test_size: float, order: list[str]) -> DataFrame:
     """Exact-count split.  Rows are grouped into 2^16 hash buckets; bucket
-    sizes (a bounded table) locate the bucket where the test share ends, and
-    only within buckets are rows ranked, so no task sees more than one bucket."""
+    sizes (a bounded table) locate the bucket where the test share ends.
+    Rows below it are test rows and rows above it train rows without any
+    shuffle; only the boundary bucket (about 1/65536 of the rows) is ranked."""
     import math
 
     hashed = df.withColumn("_h", split_hash(seed)).withColumn(
@@ -144,10 +145,12 @@ def _exact_split(df: DataFrame, seed: int, test_size: float, order: list[str]) -
             boundary, take = b, wanted - seen
             break
         seen += n
+    plain = hashed.where(F.col("_b") != boundary).withColumn(
+        "split", F.when(F.col("_b") < boundary, "test").otherwise("train"))
     rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", *order))
-    is_test = (F.col("_b") < boundary) | ((F.col("_b") == boundary) & (rank <= take))
-    return hashed.withColumn("split", F.when(is_test, "test").otherwise("train")) \
-        .drop("_h", "_b")
+    edge = hashed.where(F.col("_b") == boundary).withColumn(
+        "split", F.when(rank <= take, "test").otherwise("train"))
+    return plain.unionByName(edge).drop("_h", "_b")
 
 
 # Reference SQL (DuckDB).
