@@ -134,17 +134,25 @@ def test_no_predicted_rain_and_constant_labels(spark):
 
 
 def test_exact_split_takes_exactly_the_share(spark):
+    import hashlib
     import math
 
     from stationrain.operators.features import holdout_split
 
     rows = [(i, f"S{i % 13}", dt.date(2024, 1, 1) + dt.timedelta(days=i % 400)) for i in range(2503)]
     df = spark.createDataFrame(rows, "sheet_row long, station_name string, date_of_record date")
-    exact = holdout_split(df, exact=True)
-    assert exact.where("split = 'test'").count() == math.ceil(0.2 * 2503)
-    assert exact.count() == 2503
-    # The exact split is the hash split with the boundary settled row by row.
+    exact = {r["sheet_row"]: r["split"] for r in holdout_split(df, exact=True).collect()}
+    assert len(exact) == 2503
+
+    def h(station, day):
+        text = f"42|{station}|{day.isoformat()}".encode()
+        return int(hashlib.md5(text).hexdigest()[:15], 16)
+
+    ranked = sorted(rows, key=lambda r: (h(r[1], r[2]), r[0]))
+    expected = {r[0] for r in ranked[:math.ceil(0.2 * 2503)]}
+    assert {k for k, v in exact.items() if v == "test"} == expected
+    # The default split uses the same hash with a fixed bound.
     loose = {r["sheet_row"]: r["split"] for r in holdout_split(df).collect()}
-    strict = {r["sheet_row"]: r["split"] for r in exact.collect()}
-    moved = [k for k in loose if loose[k] != strict[k]]
-    assert len(moved) <= abs(sum(v == "test" for v in loose.values()) - math.ceil(0.2 * 2503)) + 200
+    bound = int(0.2 * (1 << 60))
+    assert {r[0] for r in rows if h(r[1], r[2]) < bound} == {
+        k for k, v in loose.items() if v == "test"}
