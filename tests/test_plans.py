@@ -51,3 +51,9 @@ def test_backfill_filter_reaches_the_scan(spark, sf001):
 
     df = in_days(Tables(spark, sf001).hourly_readings, dt.date(2024, 1, 1), dt.date(2024, 1, 31))
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time" in _plan(df)
+
+
+def test_label_code_joins_are_broadcast(spark, sf001):
+    plan = _plan(jobs.feature_table(spark, sf001))
+    assert plan.count("BroadcastHashJoin") >= 3
+    assert "SortMergeJoin" not in plan
