@@ -33,7 +33,8 @@ from stationrain.llm.scratch import Scratch
 from stationrain.llm.words import mix, word_hashes
 
 END = np.uint64(1)  # ends a text and stands before its first word
-BUCKET_TOKENS = 3_000_000
+BUCKET_TOKENS = 2_000_000
+TEXTS, ROWS = 4_000, 50_000  # dealt together, and given by a bucket at once
 CLASSES = 5  # counts with a discount of their own
 #: Share of tokens from which a word counts as very frequent; at most so many
 #: words have it.
@@ -60,7 +61,7 @@ def _deal(buckets: int, frequent: np.ndarray):
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in (b.slice(low, TEXTS) for b in batches for low in range(0, b.num_rows, TEXTS)):
             tokens, lengths = _tokens(batch.column(1))
             words, token = np.unique(tokens, return_inverse=True)
             token = token.astype(np.uint32)
@@ -100,10 +101,21 @@ def _deal(buckets: int, frequent: np.ndarray):
 def _tally(frequent: np.ndarray, counts: np.ndarray):
     """Function from a bucket's tokens to sums of texts, contexts and unseen pairs."""
 
-    def tally(table: pa.Table) -> pa.Table:
+    columns = ["kind", "row", "doc_id", "held_out", "context", *dict.fromkeys(_SUMS + _FREED)]
+
+    def given(part: dict, kinds: dict[str, pa.DataType]) -> Iterator[pa.RecordBatch]:
+        size = len(part["kind"])
+        for low in range(0, size, ROWS):
+            n = min(ROWS, size - low)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part[c][low:low + n]) if c in part else pa.nulls(n, kinds.get(c, pa.float64()))
+                 for c in columns], columns)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, before, text, row, doc_id, held_out = [], [], [], [], [], []
         known = 0
-        for part in table.select(["words", "data", "row", "doc_id", "held_out"]).to_batches():
+        for part in batches:
+            part = part.select(["words", "data", "row", "doc_id", "held_out"])
             for k in range(part.num_rows):
                 data, n = zstandard.decompress(part.column(1)[k].as_py()), part.column(0)[k].as_py()
                 docs = part.column(2)[k].values.to_numpy()
@@ -111,7 +123,7 @@ def _tally(frequent: np.ndarray, counts: np.ndarray):
                 pair, times = rest[:-len(docs)].reshape(2, -1), rest[-len(docs):]
                 words.append(names[pair[0]])
                 before.append(names[pair[1]])
-                text.append(np.repeat(np.arange(known, known + len(docs)), times))
+                text.append(np.repeat(np.arange(known, known + len(docs), dtype=np.uint32), times))
                 known += len(docs)
                 row.append(docs)
                 doc_id.append(part.column(3)[k].values)
@@ -126,32 +138,42 @@ def _tally(frequent: np.ndarray, counts: np.ndarray):
             word_count = np.where(frequent[at] == names, counts[at], word_count)
         _, first, pair = np.unique(mix(words * np.uint64(0x9E3779B97F4A7C15) + before),
                                    return_index=True, return_inverse=True)
+        del words
         pair_count = np.bincount(pair, train, len(first))
 
-        c, r = word_count[word], pair_count[pair]
-        log_c = np.log10(np.maximum(c, 1))
-        back = r == 0
-        sums = [np.ones(len(c)), c > 0, np.log10(c + 0.1),
-                np.where(r > CLASSES, np.log10(np.maximum(r, 1) - 0.1), 0), log_c,
-                back * log_c, back & (c > 0), back & (c == 0), *(r == k for k in range(1, CLASSES + 1))]
-        texts = {name: np.bincount(text, value, known) for name, value in zip(_SUMS, sums)}
+        def text_sums() -> Iterator[np.ndarray]:
+            """What is added up for each text, in the order of ``_SUMS``."""
+            c, r = word_count[word], pair_count[pair]
+            back = r == 0
+            yield np.ones(len(c))
+            yield c > 0
+            yield np.log10(c + 0.1)
+            yield np.where(r > CLASSES, np.log10(np.maximum(r, 1) - 0.1), 0)
+            yield np.log10(np.maximum(c, 1))
+            yield back * np.log10(np.maximum(c, 1))
+            yield back & (c > 0)
+            yield back & (c == 0)
+            for k in range(1, CLASSES + 1):
+                yield r == k
+
+        kinds = {"row": pa.int64(), "doc_id": doc_id[0].type, "held_out": pa.bool_(), "context": pa.int64()}
+        row = np.concatenate(row)
+        yield from given({
+            "kind": np.zeros(known, np.int8), "row": row, "doc_id": pa.chunked_array(doc_id).combine_chunks(),
+            "held_out": held_out,
+            **{name: np.bincount(text, value, known) for name, value in zip(_SUMS, text_sums())}}, kinds)
+
+        unseen = np.flatnonzero(pair_count[pair] == 0)
+        yield from given({"kind": np.full(len(unseen), 2, np.int8), "row": row[text[unseen]],
+                          "context": before[unseen].view(np.int64)}, kinds)
 
         seen = np.flatnonzero(pair_count)
         contexts, context = np.unique(before[first[seen]], return_inverse=True)
         r = pair_count[seen]
-        freed = [word_count[word[first[seen]]], r > CLASSES, *(r == k for k in range(1, CLASSES + 2))]
-        freed = {name: np.bincount(context, value, len(contexts)) for name, value in zip(_FREED, freed)}
-
-        unseen = np.flatnonzero(back)
-        row = np.concatenate(row)
-        parts = [
-            {"kind": np.zeros(known, np.int8), "row": row, "doc_id": pa.chunked_array(doc_id).combine_chunks(),
-             "held_out": held_out, **texts},
-            {"kind": np.ones(len(contexts), np.int8), "context": contexts.view(np.int64), **freed},
-            {"kind": np.full(len(unseen), 2, np.int8), "row": row[text[unseen]],
-             "context": before[unseen].view(np.int64)}]
-        return pa.concat_tables([pa.table(p) for p in parts], promote_options="default").select(
-            ["kind", "row", "doc_id", "held_out", "context", *dict.fromkeys(_SUMS + _FREED)])
+        freed = (word_count[word[first[seen]]], r > CLASSES, *(r == k for k in range(1, CLASSES + 2)))
+        yield from given({
+            "kind": np.ones(len(contexts), np.int8), "context": contexts.view(np.int64),
+            **{name: np.bincount(context, value, len(contexts)) for name, value in zip(_FREED, freed)}}, kinds)
 
     return tally
 
