@@ -39,7 +39,7 @@ CLASSES = 5  # counts with a discount of their own
 #: Share of tokens from which a word counts as very frequent; at most so many
 #: words have it.
 FREQUENT = 1e-6
-_SUMS = ["n_tokens", "n_known", "base_log", "seen_log", "context_log", "word_log", "n_back", "n_unknown",
+_SUMS = ["n_tokens", "n_known", "base_score", "settled",
          *(f"pairs_{r}" for r in range(1, CLASSES + 1))]
 _FREED = ["word_mass", "more", *(f"pairs_{r}" for r in range(1, CLASSES + 2))]
 
@@ -98,8 +98,12 @@ def _deal(buckets: int, frequent: np.ndarray):
     return deal
 
 
-def _tally(frequent: np.ndarray, counts: np.ndarray):
-    """Function from a bucket's tokens to sums of texts, contexts and unseen pairs."""
+def _tally(frequent: np.ndarray, counts: np.ndarray, total: int, distinct: int, unknown: float):
+    """Function from a bucket's tokens to sums of texts, contexts and unseen pairs.
+
+    ``total`` and ``distinct`` count training tokens; ``unknown`` is the chance of
+    a word that isn't among them.
+    """
 
     columns = ["kind", "row", "doc_id", "held_out", "context", *dict.fromkeys(_SUMS + _FREED)]
 
@@ -144,15 +148,15 @@ def _tally(frequent: np.ndarray, counts: np.ndarray):
         def text_sums() -> Iterator[np.ndarray]:
             """What is added up for each text, in the order of ``_SUMS``."""
             c, r = word_count[word], pair_count[pair]
-            back = r == 0
             yield np.ones(len(c))
             yield c > 0
-            yield np.log10(c + 0.1)
-            yield np.where(r > CLASSES, np.log10(np.maximum(r, 1) - 0.1), 0)
-            yield np.log10(np.maximum(c, 1))
-            yield back * np.log10(np.maximum(c, 1))
-            yield back & (c > 0)
-            yield back & (c == 0)
+            yield np.log10((c + 0.1) / (total + 0.1 * (distinct + 1)))
+            # All of the score but the discounts and weights, which need every
+            # bucket.  Each token is once the context of a pair as well.
+            alone = np.where(c > 0, np.log10(np.maximum(c, 1) * ((1 - unknown) / max(total, 1)) + (c == 0)),
+                             math.log10(unknown))
+            large = np.where(r > CLASSES, np.log10(np.maximum(r, 1) - 0.1), 0)
+            yield np.where(r == 0, alone, large) - np.log10(np.maximum(c, 1))
             for k in range(1, CLASSES + 1):
                 yield r == k
 
@@ -212,18 +216,18 @@ def score_texts(docs: DataFrame) -> DataFrame:
     order = np.argsort(frequent)
     frequent, counts = frequent[order], np.array([r["n"] for r in often], np.float64)[order]
 
+    unknown = min(0.5, max(once, 1) / (total + 1)) if total else 1.0
     dealt = texts.mapInArrow(_deal(buckets, frequent), "bucket int, words int, data binary, row array<long>, "
                              f"doc_id array<{id_type}>, held_out array<boolean>")
     numbers = ", ".join(f"{name} double" for name in dict.fromkeys(_SUMS + _FREED))
     found = scratch.keep(dealt.groupBy("bucket").applyInArrow(
-        _tally(frequent, counts),
+        _tally(frequent, counts, total, distinct, unknown),
         f"kind byte, row long, doc_id {id_type}, held_out boolean, context long, {numbers}"), "found")
 
     contexts = scratch.keep(found.where("kind = 1").groupBy("context").agg(
         *[F.sum(name).alias(name) for name in _FREED]), "contexts")
     pairs = contexts.agg(*[F.coalesce(F.sum(f"pairs_{r}"), F.lit(0.0)) for r in range(1, CLASSES + 2)]).first()
     worth = discounted(list(pairs))
-    unknown = min(0.5, max(once, 1) / (total + 1)) if total else 1.0
     freed = 0.1 * F.col("more") + sum((r - worth[r - 1]) * F.col(f"pairs_{r}") for r in range(1, CLASSES + 1))
     weights = contexts.select("context", F.log10(
         freed / (1 - (1 - unknown) / max(total, 1) * F.col("word_mass"))).alias("weight"))
@@ -232,12 +236,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     sums = found.where("kind = 0").groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.first("held_out").alias("held_out"),
         *[F.sum(name).alias(name) for name in _SUMS])
-    score = (F.col("seen_log") - F.col("context_log") + F.coalesce("weight", F.lit(0.0)) + F.col("word_log")
-             + F.col("n_back") * math.log10((1 - unknown) / total if total and unknown < 1 else 1)
-             + F.col("n_unknown") * math.log10(unknown)
-             + sum(F.col(f"pairs_{r}") * math.log10(worth[r - 1]) for r in range(1, CLASSES + 1)))
-    base = F.col("base_log") - F.col("n_tokens") * math.log10(total + 0.1 * (distinct + 1))
+    score = F.col("settled") + F.coalesce("weight", F.lit(0.0)) + sum(
+        F.col(f"pairs_{r}") * math.log10(worth[r - 1]) for r in range(1, CLASSES + 1))
     return sums.join(backed, "row", "left").select(
         "doc_id", "held_out", F.round("n_tokens").cast("long").alias("n_tokens"),
         F.round("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        base.alias("base_score"), score.alias("score"))
+        "base_score", score.alias("score"))

@@ -52,20 +52,21 @@ def signature(distinct: np.ndarray) -> np.ndarray:
 
 
 def _described(size: int):
-    """Function from (doc_id, text) to set size, set hash, signature and places."""
+    """Function from (doc_id, text) to set size, set hash, sketch and places.  A
+    sketch is the low byte of each signature value."""
     order = (np.arange(TREES)[:, None] * DEPTH + np.arange(DEPTH + PATH)) % HASHES
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, start = word_hashes(batch.column(1))
-            n, low, high, signatures, regions, paths = [], [], [], [], [], []
+            n, low, high, sketches, regions, paths = [], [], [], [], [], []
             for a, b in zip(start, start[1:]):
                 distinct = np.unique(shingles(words[a:b], size))
                 n.append(len(distinct))
                 low.append(int(np.bitwise_xor.reduce(distinct)) if len(distinct) else 0)
                 high.append(int(mix(distinct * np.uint64(3)).sum(dtype=np.uint64)))
                 values = signature(distinct)
-                signatures.append(values.tobytes())
+                sketches.append(values.astype(np.uint8).tobytes())
                 placed = values[order]
                 region = np.arange(1, TREES + 1, dtype=np.uint64)
                 for k in range(DEPTH):
@@ -77,7 +78,7 @@ def _described(size: int):
                 "doc_id": batch.column(0), "n_shingles": np.array(n, np.int64),
                 "low": np.array(low, np.uint64).view(np.int64),
                 "high": np.array(high, np.uint64).view(np.int64),
-                "signature": pa.array(signatures, pa.binary()),
+                "sketch": pa.array(sketches, pa.binary()),
                 "regions": pa.ListArray.from_arrays(offsets, np.concatenate(regions).view(np.int64)),
                 "paths": pa.ListArray.from_arrays(
                     offsets, pa.array([p for row in paths for p in row], pa.binary()))})
@@ -86,40 +87,31 @@ def _described(size: int):
 
 
 def _neighbours(percent: int):
-    """Function from places in order to pairs of candidates."""
+    """Function from places in order to pairs of candidates and their likeness."""
 
     def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
+        rows = sketches = None
         for batch in batches:
-            rows = np.array([batch.column(k).to_numpy() for k in range(3)]).reshape(3, -1)
-            fresh = 0 if before is None else before.shape[1]
-            rows = rows if before is None else np.concatenate([before, rows], axis=1)
+            new = np.array([batch.column(k).to_numpy() for k in range(3)]).reshape(3, -1)
+            drawn = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, HASHES)
+            # The last rows before this batch come along.
+            fresh = 0 if rows is None else min(NEIGHBOURS, rows.shape[1])
+            rows = np.concatenate([rows[:, -NEIGHBOURS:], new], axis=1) if fresh else new
+            sketches = np.concatenate([sketches[-NEIGHBOURS:], drawn]) if fresh else drawn
             region, doc, n = rows
             for step in range(1, NEIGHBOURS + 1):
-                # Only pairs that end in this batch; the others have been given.
                 at = np.arange(max(0, fresh - step), rows.shape[1] - step)
-                to = at + step
-                alike = (region[at] == region[to]) & (
-                    100 * np.minimum(n[at], n[to]) >= percent * np.maximum(n[at], n[to]))
-                one, two = doc[at[alike]], doc[to[alike]]
+                at = at[(region[at] == region[at + step]) & (100 * np.minimum(n[at], n[at + step])
+                                                             >= percent * np.maximum(n[at], n[at + step]))]
+                likeness = (sketches[at] == sketches[at + step]).mean(axis=1)
+                at, likeness = at[likeness >= ESTIMATE], likeness[likeness >= ESTIMATE]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
-            before = rows[:, -NEIGHBOURS:]
+                    [pa.array(np.minimum(doc[at], doc[at + step])), pa.array(np.maximum(doc[at], doc[at + step])),
+                     pa.array(likeness)], ["a", "b", "estimate"])
 
     return pair
 
 
-def _estimated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        one, two = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint32).reshape(-1, HASHES)
-                    for k in (2, 3))
-        estimate = (one == two).mean(axis=1)
-        likely = estimate >= ESTIMATE
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).filter(likely), batch.column(1).filter(likely),
-             pa.array(estimate[likely])], ["a", "b", "estimate"])
-
-
 def _confirmed(size: int, percent: int):
     """Function that keeps the pairs whose full shingle sets are similar enough."""
 
@@ -151,27 +143,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.col("text").cast("binary").alias("text"))
     described = scratch.keep(texts.mapInArrow(
-        _described(size), "doc_id long, n_shingles long, low long, high long, signature binary, "
+        _described(size), "doc_id long, n_shingles long, low long, high long, sketch binary, "
         "regions array<long>, paths array<binary>"), "described")
     same = ["n_shingles", "low", "high"]
     classes = scratch.keep(described.where("n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("first")), "classes")
 
     firsts = described.join(classes, same).where("doc_id = first").dropDuplicates(["doc_id"])
-    firsts = scratch.keep(firsts.select("doc_id", "n_shingles", "signature", "regions", "paths"), "firsts")
-    places = firsts.select("doc_id", "n_shingles", F.explode(F.arrays_zip("regions", "paths")).alias("p"))
+    firsts = scratch.keep(firsts.select("doc_id", "n_shingles", "sketch", "regions", "paths"), "firsts")
+    places = firsts.select("doc_id", "n_shingles", "sketch", F.explode(F.arrays_zip("regions", "paths")).alias("p"))
     # Dealt by region and place within it, so that a crowded region spreads.  A
     # pair that the edge of a task parts is met in the other orders.
-    ordered = places.select(F.col("p.regions").alias("region"), "doc_id", "n_shingles",
+    ordered = places.select(F.col("p.regions").alias("region"), "doc_id", "n_shingles", "sketch",
                             F.col("p.paths").alias("path"))
     ordered = ordered.repartitionByRange("region", "path").sortWithinPartitions("region", "path")
-    pairs = scratch.keep(ordered.mapInArrow(_neighbours(percent), "a long, b long").distinct(), "pairs")
-
-    signatures = firsts.select("doc_id", "signature")
-    candidates = scratch.keep(
-        pairs.join(signatures.toDF("a", "one"), "a").join(signatures.toDF("b", "two"), "b")
-        .select("a", "b", "one", "two").mapInArrow(_estimated, "a long, b long, estimate double"),
-        "candidates")
+    candidates = scratch.keep(ordered.mapInArrow(
+        _neighbours(percent), "a long, b long, estimate double").distinct(), "candidates")
 
     def confirmed(chosen: DataFrame, name: str) -> DataFrame:
         return scratch.keep(
