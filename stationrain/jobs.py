@@ -364,18 +364,19 @@ def _top_up_inputs(spark: SparkSession, folder: str, history: DataFrame) -> top_
                               t.state_allowlist, TOP_UP_AS_OF)
 
 
-def top_up_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Top the published panel up to the as-of date, keeping a backup, and return it."""
+def top_up_panel(spark: SparkSession, folder: str, as_of: dt.date = TOP_UP_AS_OF) -> DataFrame:
+    """Top the published panel up to the archive's lag before ``as_of``, keeping a
+    backup, and return it in order."""
     t = _tables(spark, folder)
     ws = workspace(spark, folder, "top_up")
     published = f"{ws}/panel"
     history = spark.read.parquet(published) if path_exists(spark, published) \
         else t.station_days
     top_up.top_up(spark, history, t.hourly_readings, t.station_allowlist, t.state_allowlist,
-                  TOP_UP_AS_OF, published, f"{ws}/backups")
+                  as_of, published, f"{ws}/backups")
     if not path_exists(spark, published):
         return history.select(*PANEL_COLUMNS)
-    return spark.read.parquet(published).select(*PANEL_COLUMNS)
+    return spark.read.parquet(published).select(*PANEL_COLUMNS).orderBy("station_name", "date_of_record")
 
 
 def merge_audit(spark: SparkSession, folder: str) -> DataFrame:

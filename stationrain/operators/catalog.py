@@ -28,7 +28,8 @@ ARCHIVE_LAG_DAYS = 7
 
 def _first_present(col: str, dtype: str, order: str) -> Column:
     value = nan_to_null(F.col(col)) if dtype == "double" else F.col(col)
-    return F.min_by(value, F.when(value.isNotNull(), F.struct(F.col(order), value))).alias(col)
+    place = F.struct(F.col(order).isNull(), F.col(order), value)  # rows without a number come last
+    return F.min_by(value, F.when(value.isNotNull(), place)).alias(col)
 
 
 def station_catalog(panel: DataFrame, order: str = "sheet_row") -> DataFrame:

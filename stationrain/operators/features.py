@@ -79,15 +79,15 @@ def apply_codes(df: DataFrame, codes: DataFrame, columns: list[str] = CATEGORICA
     """Add ``<column>_code`` columns from a label-code table (inner joins:
     labels without a code drop out; callers check counts where that matters).
 
-    A code table has one row per distinct label (four seasons, the states,
-    the districts), and the join key has that few values, so a shuffle join
-    would crowd all rows into a few tasks; the code tables are broadcast.
+    Seasons and states are few, so a shuffle join would crowd all rows into a
+    few tasks: their codes are broadcast.  Districts grow with the stations;
+    their join is planned from measured sizes.
     """
     out = df
     for c in columns:
         table = codes.where(F.col("column_name") == c).select(
             F.col("label").alias(c), F.col("code").alias(code_column(c)))
-        out = out.join(F.broadcast(table), c)
+        out = out.join(table if c == "district" else F.broadcast(table), c)
     return out
 
 

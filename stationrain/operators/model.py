@@ -106,6 +106,9 @@ def encoder_stages(prepared: DataFrame, feature_set: str):
     return [indexer, to_int, assembler]
 
 
+TRAINING_PARTITION_ROWS = 500_000
+
+
 def fit_rain_model(prepared: DataFrame, feature_set: str = "17",
                    settings: ForestSettings | None = None) -> RainModel:
     """Fit encoders on all rows of ``prepared`` and the forest on its
@@ -118,8 +121,10 @@ def fit_rain_model(prepared: DataFrame, feature_set: str = "17",
     settings = settings or ForestSettings()
     stages = encoder_stages(prepared, feature_set)
     encode = PipelineModel(stages)
-    n_parts = settings.partitions or prepared.sparkSession.sparkContext.defaultParallelism
-    train = (encode.transform(prepared.where(F.col("split") == "train"))
+    rows = prepared.where(F.col("split") == "train")
+    # From the data alone: the forest's sampling depends on the partitions.
+    n_parts = settings.partitions or max(8, math.ceil(rows.count() / TRAINING_PARTITION_ROWS))
+    train = (encode.transform(rows)
              .select("station_name", "date_of_record", "sheet_row", "features", "label")
              .repartition(n_parts, "station_name", "date_of_record", "sheet_row")
              .sortWithinPartitions("station_name", "date_of_record", "sheet_row"))

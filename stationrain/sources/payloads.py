@@ -8,8 +8,11 @@ parse" from "parses with missing values".
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationrain.functions.calendar import local_date
 from stationrain.schemas import (ARCHIVE_VARIABLES, LIVE_FLAT_BODY, LIVE_NESTED_CURRENT_BODY,
@@ -21,11 +24,22 @@ _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt_record"}
 OK, EMPTY, NULL_BODY, UNPARSEABLE, RAGGED = "ok", "empty", "null", "unparseable", "ragged"
 
 
-def _parsed(body: Column, schema) -> tuple[Column, Column]:
-    """The parsed struct and whether the text parsed as a JSON object."""
-    j = F.from_json(body, schema, _CORRUPT)
-    parses = body.isNotNull() & j.isNotNull() & j["_corrupt_record"].isNull()
-    return j, parses
+def _as_text(schema: T.StructType) -> T.StructType:
+    """The schema with numbers read as text, so that a value of another type is
+    one missing value and not a broken body."""
+    return T.StructType.fromJson(json.loads(schema.json().replace('"double"', '"string"')))
+
+
+def _with_json(df: DataFrame, body: str, schema: T.StructType, name: str) -> DataFrame:
+    """Add the parsed body.  Exploding a single element keeps later filters from
+    being pushed below the parse, which would repeat it for each."""
+    return df.select("*", F.explode(F.array(F.from_json(body, _as_text(schema), _CORRUPT))).alias(name))
+
+
+def _parses(body: str, name: str) -> Column:
+    """Whether the text parsed as a JSON object."""
+    j = F.col(name)
+    return F.col(body).isNotNull() & j.isNotNull() & j["_corrupt_record"].isNull()
 
 
 def classify_archive(payloads: DataFrame, kind: str) -> DataFrame:
@@ -36,8 +50,9 @@ def classify_archive(payloads: DataFrame, kind: str) -> DataFrame:
     all are empty; otherwise ``ok``.
     """
     variables = ARCHIVE_VARIABLES[kind]
-    j, parses = _parsed(F.col("body"), archive_body_schema(kind))
-    base = payloads.where(F.col("kind") == kind).select(
+    j, parses = F.col("_json"), _parses("body", "_json")
+    parsed = _with_json(payloads.where(F.col("kind") == kind), "body", archive_body_schema(kind), "_json")
+    base = parsed.select(
         *[c for c in payloads.columns if c != "body"],
         F.col("body").isNull().alias("_null_body"),
         parses.alias("_parses"),
@@ -76,7 +91,8 @@ def decode_archive(payloads: DataFrame, kind: str,
     rows = (classified.where(F.col("status") == OK)
             .select("payload_id", "station_name", "landed_at",
                     F.inline(F.arrays_zip(F.col("time"), *[F.col(v) for v in variables])))
-            .withColumn("time", F.col("time").try_cast("timestamp_ntz"))
+            .withColumns({"time": F.col("time").try_cast("timestamp_ntz"),
+                          **{v: F.col(v).try_cast("double") for v in variables}})
             .where(F.col("time").isNotNull()))
     rejects = (classified.where(F.col("status").isin(NULL_BODY, UNPARSEABLE, RAGGED))
                .select("payload_id", "station_name", "kind", F.col("status").alias("reason")))
@@ -131,15 +147,15 @@ def decode_live_flat(live: DataFrame) -> DataFrame:
     ``current``; max and min temperature from element 0 of the ``daily``
     arrays (null when empty).  ``ok`` is false when the body does not parse.
     """
-    j, parses = _parsed(F.col("body"), LIVE_FLAT_BODY)
+    j, parses = F.col("_json"), _parses("body", "_json")
     cur, daily = j["current"], j["daily"]
 
     def when_ok(c: Column) -> Column:
-        return F.when(parses, c)
+        return F.when(parses, c.try_cast("double"))
 
-    return live.select(
+    return _with_json(live, "body", LIVE_FLAT_BODY, "_json").select(
         "obs_id", "location_id", "requested_at",
-        when_ok(cur["time"].try_cast("timestamp_ntz")).alias("observed_at"),
+        F.when(parses, cur["time"].try_cast("timestamp_ntz")).alias("observed_at"),
         when_ok(cur["temperature_2m"]).alias("temperature"),
         when_ok(cur["relative_humidity_2m"]).alias("humidity"),
         when_ok(cur["dew_point_2m"]).alias("dew_point"),
@@ -157,22 +173,24 @@ def decode_live_nested(live: DataFrame) -> DataFrame:
     ``ok`` is true when both bodies are present and parse and the conditions
     response carries no ``error`` member.
     """
-    c, c_ok = _parsed(F.col("current_body"), LIVE_NESTED_CURRENT_BODY)
-    f, f_ok = _parsed(F.col("forecast_body"), LIVE_NESTED_FORECAST_BODY)
+    parsed = _with_json(_with_json(live, "current_body", LIVE_NESTED_CURRENT_BODY, "_current"),
+                        "forecast_body", LIVE_NESTED_FORECAST_BODY, "_forecast")
+    c, c_ok = F.col("_current"), _parses("current_body", "_current")
+    f, f_ok = F.col("_forecast"), _parses("forecast_body", "_forecast")
     day0 = F.get(f["forecastDays"], 0)
 
     def cur(value: Column) -> Column:
-        return F.when(c_ok, value)
+        return F.when(c_ok, value.try_cast("double"))
 
-    return live.select(
+    return parsed.select(
         "obs_id", "location_id", "requested_at",
         cur(c["temperature"]["degrees"]).alias("temperature"),
         cur(c["relativeHumidity"]).alias("humidity"),
         cur(c["dewPoint"]["degrees"]).alias("dew_point"),
         cur(c["airPressure"]["meanSeaLevelMillibars"]).alias("pressure"),
         cur(c["wind"]["speed"]["value"]).alias("wind"),
-        F.when(f_ok, day0["maxTemperature"]["degrees"]).alias("max_temp"),
-        F.when(f_ok, day0["minTemperature"]["degrees"]).alias("min_temp"),
+        F.when(f_ok, day0["maxTemperature"]["degrees"].try_cast("double")).alias("max_temp"),
+        F.when(f_ok, day0["minTemperature"]["degrees"].try_cast("double")).alias("min_temp"),
         (c_ok & f_ok & c["error"].isNull()).alias("ok"))
 
 

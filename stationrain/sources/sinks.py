@@ -79,5 +79,11 @@ def publish_with_backup(df: DataFrame, path: str, backup_root: str,
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
         backup = f"{backup_root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
         _rename(spark, path, backup)
-    _rename(spark, staging, path)
+    try:
+        _rename(spark, staging, path)
+    except Exception:
+        # The new version can't take its place, so the previous one returns.
+        if backup:
+            _rename(spark, backup, path)
+        raise
     return backup

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from stationrain.schemas import ARCHIVE_PAYLOADS, LIVE_FLAT, LIVE_NESTED
 from stationrain.sources.payloads import (decode_archive, decode_live_flat, decode_live_nested,
                                           payload_audit)
@@ -88,3 +90,12 @@ def test_strict_decode_fails_on_a_bad_payload(spark):
                                      ARCHIVE_PAYLOADS)
     with pytest.raises(BadPayloadError):
         decode_archive(payloads, "weather", strict=True)
+
+
+def test_a_mistyped_value_is_one_missing_value(spark):
+    """Made-up bodies: "n/a" stands where a number belongs."""
+    live = spark.createDataFrame(
+        [(1, 1, '{"current": {"temperature_2m": "n/a", "pressure_msl": 1010.5}, "daily": {}}')],
+        "obs_id long, location_id long, body string").withColumn("requested_at", F.current_timestamp())
+    row = decode_live_flat(live).first()
+    assert (row["temperature"], row["pressure"], row["ok"]) == (None, 1010.5, True)

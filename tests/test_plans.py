@@ -53,7 +53,8 @@ def test_backfill_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time" in _plan(df)
 
 
-def test_label_code_joins_are_broadcast(spark, sf001):
+def test_only_bounded_label_codes_are_always_broadcast(spark, sf001):
+    """Seasons and states are; districts grow, so their join is planned by size."""
     plan = _plan(jobs.feature_table(spark, sf001))
-    assert plan.count("BroadcastHashJoin") >= 3
+    assert plan.count("BroadcastHashJoin") >= 2
     assert "SortMergeJoin" not in plan
