@@ -173,13 +173,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     best = ends.groupBy("id").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
     links = confirmed(best, "links-best")
     groups = components(links, scratch)
-    apart = (candidates.join(groups.toDF("a", "one"), "a", "left").join(groups.toDF("b", "two"), "b", "left")
-             .where(F.coalesce("one", "a") != F.coalesce("two", "b")).select("a", "b"))
-    links = links.union(confirmed(apart.join(best, ["a", "b"], "left_anti"), "links-rest"))
-    groups = components(links, scratch)
 
-    whole = scratch.keep(classes.join(groups, classes["first"] == groups["id"], "left").select(
-        *same, F.coalesce("component", "first").alias("group_id")), "groups")
+    def by_group(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(groups.toDF("a", "one"), "a", "left").join(groups.toDF("b", "two"), "b", "left")
+                .withColumns({"one": F.coalesce("one", "a"), "two": F.coalesce("two", "b")}))
+
+    apart = by_group(candidates.join(best, ["a", "b"], "left_anti")).where("one != two").select("a", "b")
+    # The remaining links join whole groups, of which there are few.
+    bridges = by_group(confirmed(apart, "links-rest")).select(
+        F.col("one").alias("a"), F.col("two").alias("b")).distinct()
+    joined = components(bridges, scratch).toDF("group_id", "joined")
+
+    whole = classes.join(groups, classes["first"] == groups["id"], "left").select(
+        *same, F.coalesce("component", "first").alias("group_id"))
+    whole = scratch.keep(whole.join(joined, "group_id", "left").select(
+        *same, F.coalesce("joined", "group_id").alias("group_id")), "groups")
     found = described.select("doc_id", *same).join(whole, same, "left")
     return found.select("doc_id", "n_shingles",
                         F.coalesce("group_id", "doc_id").alias("component_id")).withColumn(
