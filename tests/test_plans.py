@@ -56,5 +56,5 @@ def test_backfill_filter_reaches_the_scan(spark, sf001):
 def test_only_bounded_label_codes_are_always_broadcast(spark, sf001):
     """Seasons and states are; districts grow, so their join is planned by size."""
     plan = _plan(jobs.feature_table(spark, sf001))
-    assert plan.count("BroadcastHashJoin") >= 2
-    assert "SortMergeJoin" not in plan
+    assert plan.count("BroadcastHashJoin") == 2
+    assert plan.count("SortMergeJoin") == 1
