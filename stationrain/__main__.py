@@ -1,15 +1,18 @@
 """Command line: run one job over a folder of tables.
 
     python -m stationrain JOB TABLES_DIR [--out PATH] [--format parquet|csv] [--show N]
+                                      [--as-of YYYY-MM-DD]
     python -m stationrain --list
 
 Without ``--out`` the first rows are printed; with it the result is written
-to a new folder (``--replace`` allows replacing an existing one).
+to a new folder (``--replace`` allows replacing an existing one).  ``--as-of``
+is the day of a top-up, for jobs that depend on it.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -31,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--replace", action="store_true")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat)
     parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -39,8 +43,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in job_names() or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables folder; see --list")
+    job, options = getattr(jobs, args.job), {}
+    if args.as_of:
+        if "as_of" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} does not depend on --as-of")
+        options["as_of"] = args.as_of
     spark = build_session(args.master)
-    df = getattr(jobs, args.job)(spark, args.tables_dir)
+    df = job(spark, args.tables_dir, **options)
     if args.out:
         writer = df.write.mode("overwrite" if args.replace else "errorifexists")
         if args.format == "csv":

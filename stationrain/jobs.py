@@ -24,7 +24,8 @@ from stationrain.plans import backfill, enrich, scoring, top_up, training
 from stationrain.schemas import ARCHIVE_VARIABLES, DAILY_PANEL, PANEL_COLUMNS, STATION_DAYS
 from stationrain.session import workspace
 from stationrain.sources import payloads as pay
-from stationrain.sources.sinks import append_table, path_exists, publish_with_backup
+from stationrain.sources.sinks import (append_table, path_exists, publish_with_backup,
+                                       published_versions, read_published)
 from stationrain.sources.tables import Tables, completed_stations as completed, read_daily, \
     read_labels
 from stationrain.streaming.common import read_sink
@@ -334,8 +335,8 @@ def enrich_daily_panel(spark: SparkSession, folder: str) -> DataFrame:
         cache = cache.unionByName(spark.read.parquet(added).select(*cache.columns))
     out = f"{ws}/daily_enriched"
     enrich.enrich_daily(spark, t.station_days, cache, t.archive_payloads,
-                        out, added, f"{ws}/payloads_set_aside", f"{ws}/daily_enriched_backups")
-    return spark.read.parquet(out)
+                        out, added, f"{ws}/payloads_set_aside")
+    return read_published(spark, out)
 
 
 # ---------------------------------------------------------------- backfill and top-up
@@ -358,10 +359,10 @@ def backfill_in_rounds(spark: SparkSession, folder: str, stations_per_round: int
     return read_sink(spark, out, DAILY_PANEL)
 
 
-def _top_up_inputs(spark: SparkSession, folder: str, history: DataFrame) -> top_up.TopUp:
+def _top_up_inputs(spark: SparkSession, folder: str, history: DataFrame, as_of: dt.date) -> top_up.TopUp:
     t = _tables(spark, folder)
     return top_up.top_up_rows(history, t.hourly_readings, t.station_allowlist,
-                              t.state_allowlist, TOP_UP_AS_OF)
+                              t.state_allowlist, as_of)
 
 
 def top_up_panel(spark: SparkSession, folder: str, as_of: dt.date = TOP_UP_AS_OF) -> DataFrame:
@@ -370,26 +371,25 @@ def top_up_panel(spark: SparkSession, folder: str, as_of: dt.date = TOP_UP_AS_OF
     t = _tables(spark, folder)
     ws = workspace(spark, folder, "top_up")
     published = f"{ws}/panel"
-    history = spark.read.parquet(published) if path_exists(spark, published) \
+    history = read_published(spark, published) if published_versions(spark, published) \
         else t.station_days
     top_up.top_up(spark, history, t.hourly_readings, t.station_allowlist, t.state_allowlist,
-                  as_of, published, f"{ws}/backups")
-    if not path_exists(spark, published):
+                  as_of, published)
+    if not published_versions(spark, published):
         return history.select(*PANEL_COLUMNS)
-    return spark.read.parquet(published).select(*PANEL_COLUMNS).orderBy("station_name", "date_of_record")
+    return read_published(spark, published).select(*PANEL_COLUMNS).orderBy("station_name", "date_of_record")
 
 
-def merge_audit(spark: SparkSession, folder: str) -> DataFrame:
+def merge_audit(spark: SparkSession, folder: str, as_of: dt.date = TOP_UP_AS_OF) -> DataFrame:
     """Counts the top-up reports for the panel as given."""
-    return top_up.merge_audit(_top_up_inputs(spark, folder, _tables(spark, folder).station_days))
+    return top_up.merge_audit(_top_up_inputs(spark, folder, _tables(spark, folder).station_days, as_of))
 
 
 def publish_with_backup_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the panel as read as a new table version, keeping the previous one."""
-    ws = workspace(spark, folder, "publish")
-    published = f"{ws}/panel"
-    publish_with_backup(_tables(spark, folder).station_days, published, f"{ws}/backups")
-    return spark.read.parquet(published)
+    published = workspace(spark, folder, "publish", "panel")
+    publish_with_backup(_tables(spark, folder).station_days, published)
+    return read_published(spark, published)
 
 
 # ---------------------------------------------------------------- features and model

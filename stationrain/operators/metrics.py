@@ -7,7 +7,7 @@ trained it.  Each report is one aggregation, grouped by ``split``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationrain.functions.measures import rain_flag
@@ -52,8 +52,10 @@ def regression_metrics(scored: DataFrame, by: list[str] | None = None, label: st
 
 def with_gap(report: DataFrame, metric: str = "r2", name: str = "gap") -> DataFrame:
     """Add train minus test of ``metric`` to every row of a per-split report."""
-    train = report.where(F.col("split") == "train").select(F.col(metric)).scalar()
-    test = report.where(F.col("split") == "test").select(F.col(metric)).scalar()
+    # A report has a row for each split, so one window holds it all.
+    whole = Window.partitionBy(F.lit(0))
+    train, test = (F.max(F.when(F.col("split") == split, F.col(metric))).over(whole)
+                   for split in ("train", "test"))
     return report.withColumn(name, train - test)
 
 

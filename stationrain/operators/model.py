@@ -11,9 +11,7 @@ from __future__ import annotations
 
 import json
 import math
-import uuid
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
@@ -142,12 +140,6 @@ def fit_rain_model(prepared: DataFrame, feature_set: str = "17",
                             "features_per_split": k})
 
 
-def new_version(root: str) -> str:
-    """A fresh folder name for one saved bundle under ``root``."""
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The most recent complete bundle under ``root`` (its metadata is
     written last), or ``root`` itself when it holds a bundle directly."""
@@ -169,7 +161,7 @@ def save_model(model: RainModel, path: str) -> None:
     """Write the bundle into the new folder ``path``: pipeline, label codes,
     importances and, last, the metadata that marks the bundle complete.
     Existing bundles are never replaced; save each version to its own folder
-    (see ``new_version``)."""
+    (see ``sources.sinks.new_version``)."""
     spark = SparkSession.getActiveSession()
     model.pipeline.write().save(f"{path}/pipeline")
     model.label_codes(spark).coalesce(1).write.parquet(f"{path}/label_codes")

@@ -16,7 +16,7 @@ from stationrain.operators.merge import dedupe_humidity_cache, enrichment_covera
 from stationrain.operators.rollup import HUMIDITY_VARIABLES, daily_humidity_of, latest_readings
 from stationrain.schemas import KEY
 from stationrain.sources.payloads import decode_archive
-from stationrain.sources.sinks import append_table, publish_with_backup
+from stationrain.sources.sinks import append_table, publish_with_backup, read_published
 from stationrain.sources.tables import stations_of
 
 
@@ -38,8 +38,8 @@ def humidity_sources(panel: DataFrame, cache: DataFrame, payloads: DataFrame) ->
     """
     cached = dedupe_humidity_cache(cache).select(*KEY, "humidity", "dew_point")
     uncached = stations_of(panel).join(stations_of(cache), "station_name", "left_anti")
-    rows, rejects = decode_archive(payloads, "humidity")
-    rows = rows.join(uncached, "station_name", "left_semi")
+    _, rejects = decode_archive(payloads, "humidity")
+    rows, _ = decode_archive(payloads.join(uncached, "station_name", "left_semi"), "humidity")
     readings = latest_readings(rows, HUMIDITY_VARIABLES, order=("landed_at", "payload_id"),
                                prefer="min")
     fetched = daily_humidity_of(readings)
@@ -53,16 +53,15 @@ def enriched_panel(panel: DataFrame, cache: DataFrame, payloads: DataFrame) -> D
 
 def enrich_daily(spark: SparkSession, panel: DataFrame, cache: DataFrame | None,
                  payloads: DataFrame, output_path: str, cache_append_path: str,
-                 rejects_path: str, backup_root: str | None = None) -> dict:
+                 rejects_path: str) -> dict:
     """Write the enriched panel as a new table and extend the humidity cache.
 
     Fails when there is no humidity cache at all.  Newly derived daily
     humidity is appended to ``cache_append_path`` (stamped with the append
     time), payloads set aside go to ``rejects_path``, and the input panel is
-    left untouched.  The enriched panel is published at ``output_path``; a
-    previous version moves under ``backup_root`` (default: beside the
-    output).  Returns rows with humidity, total rows and the number of
-    stations without humidity.
+    left untouched.  The enriched panel is published under ``output_path``,
+    where earlier versions stay as backups.  Returns rows with humidity, total
+    rows and the number of stations without humidity.
     """
     if cache is None:
         raise FileNotFoundError("no humidity cache: run the humidity fetch first")
@@ -73,8 +72,8 @@ def enrich_daily(spark: SparkSession, panel: DataFrame, cache: DataFrame | None,
     append_table(sources.rejects.withColumn("set_aside_at", F.localtimestamp()), rejects_path)
     cached = dedupe_humidity_cache(cache).select(*KEY, "humidity", "dew_point")
     enriched = join_humidity(panel, cached.unionByName(fetched))
-    publish_with_backup(enriched, output_path, backup_root or f"{output_path.rstrip('/')}._backups")
-    report = enrichment_coverage(spark.read.parquet(output_path)).first().asDict()
+    publish_with_backup(enriched, output_path)
+    report = enrichment_coverage(read_published(spark, output_path)).first().asDict()
     return report
 
 

@@ -21,7 +21,7 @@ from stationrain.operators.merge import keep_first
 from stationrain.operators.rollup import daily_weather
 from stationrain.plans.backfill import panel_rows
 from stationrain.schemas import KEY, PANEL_COLUMNS
-from stationrain.sources.sinks import publish_with_backup
+from stationrain.sources.sinks import publish_with_backup, read_published
 
 
 @dataclass
@@ -84,10 +84,9 @@ def merge_audit(result: TopUp) -> DataFrame:
 
 def top_up(spark: SparkSession, history: DataFrame, hourly: DataFrame,
            station_labels: DataFrame, state_labels: DataFrame, as_of: dt.date,
-           publish_path: str, backup_root: str, lag_days: int = ARCHIVE_LAG_DAYS) -> dict:
-    """Publish the topped-up panel at ``publish_path``, keeping the previous
-    version under ``backup_root``.  Nothing is written and no backup is taken
-    when there are no new rows.  Returns the merge counts.
+           publish_path: str, lag_days: int = ARCHIVE_LAG_DAYS) -> dict:
+    """Publish the topped-up panel under ``publish_path``, where the previous
+    version stays as a backup.  Nothing is written when there are no new rows.  Returns the merge counts.
 
     The new rows (a few days per station) are computed and pinned first, so
     the merged panel is built once, by the publishing write; the totals are
@@ -104,8 +103,8 @@ def top_up(spark: SparkSession, history: DataFrame, hourly: DataFrame,
         .withColumn("_src", F.lit(1))
     merged = keep_first(old.unionByName(new), KEY, ["_src", "sheet_row"]).drop("_src") \
         .orderBy("station_name", "date_of_record", F.col("sheet_row").asc_nulls_last())
-    publish_with_backup(merged, publish_path, backup_root)
-    new_total = spark.read.parquet(publish_path).count()
+    publish_with_backup(merged, publish_path)
+    new_total = read_published(spark, publish_path).count()
     return {"old_rows": old_rows, "added_rows": n_added,
             "removed": old_rows + n_added - new_total, "new_total": new_total,
             "stations_updated": added.select("station_name").distinct().count(),

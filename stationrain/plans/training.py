@@ -16,8 +16,9 @@ from stationrain.functions.measures import rain_flag
 from stationrain.operators.features import holdout_split, prepare_rows
 from stationrain.operators.metrics import (classification_metrics, confusion_counts,
                                            regression_metrics, with_gap)
-from stationrain.operators.model import (ForestSettings, RainModel, fit_rain_model, new_version,
+from stationrain.operators.model import (ForestSettings, RainModel, fit_rain_model, load_model,
                                          save_model)
+from stationrain.sources.sinks import new_version
 
 
 def prepared_split(panel: DataFrame, feature_set: str = "17", seed: int = 42,
@@ -58,7 +59,9 @@ def predictions(model: RainModel, prepared: DataFrame) -> DataFrame:
 
 def station_errors(model: RainModel, prepared: DataFrame, threshold: float = 1.0) -> DataFrame:
     """Per-station test error: rows, MAE, RMSE and confusion counts."""
-    scored = model.predict(prepared.where(F.col("split") == "test"))
+    # Stored, so that both reports below read one scoring of the panel.
+    scored = model.predict(prepared.where(F.col("split") == "test")).select(
+        "station_name", "split", "label", "prediction").checkpoint()
     errors = regression_metrics(scored, by=["station_name"]).select(
         "station_name", "rows", "mae", "rmse")
     a = rain_flag(F.col("label"), threshold)
@@ -74,12 +77,10 @@ def station_errors(model: RainModel, prepared: DataFrame, threshold: float = 1.0
 def round_trip(spark: SparkSession, model: RainModel, prepared: DataFrame, path: str) -> DataFrame:
     """Save ``model`` as a new version under ``path``, load it in a fresh
     session and give both predictions per prepared row."""
-    from stationrain.operators.model import load_model
-
     path = new_version(path)
     save_model(model, path)
     fresh = spark.newSession()
     loaded = load_model(path, fresh)
-    before = model.predict(prepared).select("sheet_row", F.col("prediction").alias("prediction_saved"))
-    after = loaded.predict(prepared).select("sheet_row", F.col("prediction").alias("prediction_loaded"))
-    return before.join(after, "sheet_row")
+    before = model.predict(prepared).select(*prepared.columns, F.col("prediction").alias("prediction_saved"))
+    return loaded.predict(before).select(
+        "sheet_row", "prediction_saved", F.col("prediction").alias("prediction_loaded"))

@@ -22,6 +22,8 @@ _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt_record"}
 
 # Status of an archive payload; only "ok" and "empty" payloads are usable.
 OK, EMPTY, NULL_BODY, UNPARSEABLE, RAGGED = "ok", "empty", "null", "unparseable", "ragged"
+# Why an otherwise good payload is set aside when it is decoded.
+UNREADABLE_TIME = "unreadable time"
 
 
 def _as_text(schema: T.StructType) -> T.StructType:
@@ -83,18 +85,21 @@ def decode_archive(payloads: DataFrame, kind: str,
 
     Rows: ``payload_id, station_name, landed_at, time`` and the kind's
     variables.  A payload landed twice gives its rows under each payload_id.
-    With ``strict=True`` a bad payload fails the decode instead (this runs a
+    One with an hour that can't be read is set aside whole: its values can't all
+    be placed.  With ``strict=True`` a bad payload fails the decode instead (this runs a
     small job that looks for one).
     """
     variables = ARCHIVE_VARIABLES[kind]
+    readable = F.forall("time", lambda t: t.try_cast("timestamp_ntz").isNotNull())
     classified = classify_archive(payloads, kind)
+    classified = classified.withColumn("status", F.when(
+        (F.col("status") == OK) & ~readable, UNREADABLE_TIME).otherwise(F.col("status")))
     rows = (classified.where(F.col("status") == OK)
             .select("payload_id", "station_name", "landed_at",
                     F.inline(F.arrays_zip(F.col("time"), *[F.col(v) for v in variables])))
             .withColumns({"time": F.col("time").try_cast("timestamp_ntz"),
-                          **{v: F.col(v).try_cast("double") for v in variables}})
-            .where(F.col("time").isNotNull()))
-    rejects = (classified.where(F.col("status").isin(NULL_BODY, UNPARSEABLE, RAGGED))
+                          **{v: F.col(v).try_cast("double") for v in variables}}))
+    rejects = (classified.where(~F.col("status").isin(OK, EMPTY))
                .select("payload_id", "station_name", "kind", F.col("status").alias("reason")))
     if strict:
         bad = rejects.limit(1).collect()
@@ -122,7 +127,7 @@ def payload_audit(payloads: DataFrame) -> DataFrame:
              for kind in ARCHIVE_VARIABLES]
     status = parts[0].unionByName(parts[1])
     # Other kinds are listed too, as unparseable: there is no schema for them.
-    known = payloads.where(F.col("kind").isin(list(ARCHIVE_VARIABLES)))
+    known = F.coalesce(F.col("kind").isin(list(ARCHIVE_VARIABLES)), F.lit(False))
     group = ["station_name", "kind", "window_start", "window_end", "_digest"]
     keyed = payloads.select("payload_id", "station_name", "kind", "window_start", "window_end",
                             "landed_at", F.sha2("body", 256).alias("_digest"))
@@ -132,7 +137,7 @@ def payload_audit(payloads: DataFrame) -> DataFrame:
         "payload_id", "station_name", "kind",
         F.coalesce(F.struct("landed_at", "payload_id") != F.col("_first"),
                    F.lit(False)).alias("repeat"))
-    others = payloads.join(known.select("payload_id"), "payload_id", "left_anti").select(
+    others = payloads.where(~known).select(
         "payload_id",
         F.when(F.col("body").isNull(), NULL_BODY).otherwise(UNPARSEABLE).alias("status"),
         F.lit(None).cast("int").alias("hours"))

@@ -48,42 +48,43 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise IOError(f"could not move {src} to {dst}")
 
 
-def latest_backup(spark: SparkSession, backup_root: str) -> str | None:
-    """The most recent backup version under ``backup_root``, if any."""
-    if not path_exists(spark, backup_root):
-        return None
-    fs, p = _fs(spark, backup_root)
+def new_version(root: str) -> str:
+    """A fresh folder name for one version under ``root``; later ones sort last."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def published_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of all versions published under ``path``, oldest first."""
+    if not path_exists(spark, path):
+        return []
+    fs, p = _fs(spark, path)
     names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-    return f"{backup_root.rstrip('/')}/{names[-1]}" if names else None
+    return [f"{path.rstrip('/')}/{name}" for name in names if name.startswith("v-")]
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version of the Parquet table published under ``path``."""
+    versions = published_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"nothing is published under {path}")
+    return spark.read.parquet(versions[-1])
 
 
-def publish_with_backup(df: DataFrame, path: str, backup_root: str,
-                        format: str = "parquet") -> str | None:
-    """Replace the table at ``path`` by ``df`` and keep the previous version.
+def publish_with_backup(df: DataFrame, path: str, format: str = "parquet") -> str | None:
+    """Publish ``df`` as the newest version under ``path``; earlier ones stay as backups.
 
-    The new version is written completely to a staging folder first, so a
-    failed write leaves the published table untouched.  Then the previous
-    version moves to a new time-stamped folder under ``backup_root`` and the
-    staging folder takes its place.  ``df`` may be read from ``path``: it is
-    fully written before anything moves.  Returns the backup folder, or
-    ``None`` when there was no previous version.
+    The version is written completely to a staging folder, which then takes its
+    final name in one rename.  No other version is touched, so whatever fails,
+    and whenever, readers find the previous version or the new one.  ``df`` may
+    be read from a published version.  Returns the folder of the previous
+    version, or ``None`` when there was none.
 
-    Renames are atomic on HDFS and local disks; on object stores they are
-    copies, and readers may briefly find no table.
+    Renames are atomic on HDFS and local disks; on object stores they are copies.
     """
     spark = df.sparkSession
-    staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex}"
+    previous = published_versions(spark, path)
+    staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     _write(df, staging, format, "errorifexists")
-    backup = None
-    if path_exists(spark, path):
-        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-        backup = f"{backup_root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-        _rename(spark, path, backup)
-    try:
-        _rename(spark, staging, path)
-    except Exception:
-        # The new version can't take its place, so the previous one returns.
-        if backup:
-            _rename(spark, backup, path)
-        raise
-    return backup
+    _rename(spark, staging, new_version(path))
+    return previous[-1] if previous else None

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from stationrain.operators.catalog import station_catalog, validate_stations
 from stationrain.plans import backfill, enrich, top_up
 from stationrain.schemas import KEY, PANEL_COLUMNS
-from stationrain.sources.sinks import append_table, latest_backup, publish_with_backup
+from stationrain.sources.sinks import (append_table, publish_with_backup, published_versions,
+                                       read_published)
 from stationrain.sources.tables import Tables, completed_stations, read_daily
 
 
@@ -70,13 +71,13 @@ def test_rounds_equal_one_full_run(spark, tables, tmp_path, size):
 
 def test_top_up_is_insert_only_and_idempotent(spark, tables, tmp_path):
     t = tables
-    published, backups = str(tmp_path / "panel"), str(tmp_path / "backups")
+    published = str(tmp_path / "panel")
     history = t.station_days
     first = top_up.top_up(spark, history, t.hourly_readings, t.station_allowlist,
-                          t.state_allowlist, dt.date(2025, 1, 7), published, backups)
+                          t.state_allowlist, dt.date(2025, 1, 7), published)
     assert first["published"] and first["added_rows"] > 0
-    assert latest_backup(spark, backups) is None
-    result = spark.read.parquet(published)
+    assert len(published_versions(spark, published)) == 1
+    result = read_published(spark, published)
     assert result.count() == first["new_total"]
     assert result.select(*KEY).distinct().count() == result.count()
     # History wins: every history key keeps the row with its lowest sheet_row.
@@ -87,24 +88,39 @@ def test_top_up_is_insert_only_and_idempotent(spark, tables, tmp_path):
     rows = [(r[0], r[1]) for r in result.select("station_name", "date_of_record").collect()]
     assert rows == sorted(rows)
 
-    second = top_up.top_up(spark, spark.read.parquet(published), t.hourly_readings,
+    second = top_up.top_up(spark, read_published(spark, published), t.hourly_readings,
                            t.station_allowlist, t.state_allowlist, dt.date(2025, 1, 7),
-                           published, backups)
+                           published)
     assert second["added_rows"] == 0 and not second["published"]
-    assert latest_backup(spark, backups) is None
+    assert len(published_versions(spark, published)) == 1
 
 
 def test_publish_keeps_previous_version(spark, tmp_path):
-    path, backups = str(tmp_path / "t"), str(tmp_path / "b")
+    path = str(tmp_path / "t")
     v1 = spark.createDataFrame([(1, "a"), (1, "a")], "k int, v string")
     v2 = spark.createDataFrame([(2, "b")], "k int, v string")
-    assert publish_with_backup(v1, path, backups) is None
-    backup = publish_with_backup(v2, path, backups)
-    assert sorted(spark.read.parquet(path).collect()) == sorted(v2.collect())
+    assert publish_with_backup(v1, path) is None
+    backup = publish_with_backup(v2, path)
+    assert sorted(read_published(spark, path).collect()) == sorted(v2.collect())
     assert sorted(spark.read.parquet(backup).collect()) == sorted(v1.collect())
     # Republishing from the published table itself is safe: it is staged first.
-    publish_with_backup(spark.read.parquet(path), path, backups)
-    assert sorted(spark.read.parquet(path).collect()) == sorted(v2.collect())
+    publish_with_backup(read_published(spark, path), path)
+    assert sorted(read_published(spark, path).collect()) == sorted(v2.collect())
+
+
+@pytest.mark.parametrize("step", ["_write", "_rename"])
+def test_a_failed_publish_leaves_the_previous_version(spark, tmp_path, monkeypatch, step):
+    from stationrain.sources import sinks
+
+    def fail(*args):
+        raise IOError("made-up failure")
+
+    path = str(tmp_path / "t")
+    publish_with_backup(spark.createDataFrame([(1,)], "k int"), path)
+    monkeypatch.setattr(sinks, step, fail)
+    with pytest.raises(IOError):
+        publish_with_backup(spark.createDataFrame([(2,)], "k int"), path)
+    assert [r["k"] for r in read_published(spark, path).collect()] == [1]
 
 
 def test_enrichment_needs_a_cache(spark, tables, tmp_path):
@@ -119,7 +135,7 @@ def test_enrichment_keeps_rows_and_extends_the_cache(spark, tables, tmp_path):
     out, added = str(tmp_path / "enriched"), str(tmp_path / "added")
     report = enrich.enrich_daily(spark, t.station_days, t.humidity_cache, t.archive_payloads,
                                  out, added, str(tmp_path / "rejects"))
-    enriched = spark.read.parquet(out)
+    enriched = read_published(spark, out)
     assert enriched.count() == t.station_days.count() == report["total"]
     assert os.path.exists(added)
     # A second run finds the payload stations in the extended cache: same result.
@@ -128,7 +144,7 @@ def test_enrichment_keeps_rows_and_extends_the_cache(spark, tables, tmp_path):
     enrich.enrich_daily(spark, t.station_days, cache, t.archive_payloads, out2,
                         str(tmp_path / "added2"), str(tmp_path / "rejects2"))
     cols = ["sheet_row", "humidity", "dew_point"]
-    assert _rows(spark.read.parquet(out2), cols) == _rows(enriched, cols)
+    assert _rows(read_published(spark, out2), cols) == _rows(enriched, cols)
 
 
 def test_completed_stations_of_missing_output_is_empty(spark, tmp_path):

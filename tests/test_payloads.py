@@ -99,3 +99,15 @@ def test_a_mistyped_value_is_one_missing_value(spark):
         "obs_id long, location_id long, body string").withColumn("requested_at", F.current_timestamp())
     row = decode_live_flat(live).first()
     assert (row["temperature"], row["pressure"], row["ok"]) == (None, 1010.5, True)
+
+
+def test_a_payload_with_an_unreadable_hour_is_set_aside(spark):
+    """Made-up bodies: one hour of the second can't be read."""
+    landed, day = dt.datetime(2025, 1, 1), dt.date(2025, 1, 1)
+    payloads = spark.createDataFrame(
+        [(1, "S", "weather", day, day, landed, _weather(["2025-01-01T00:00"], [20.0])),
+         (2, "S", "weather", day, day, landed, _weather(["2025-01-01T00:00", "noon"], [20.0, 21.0]))],
+        ARCHIVE_PAYLOADS)
+    rows, rejects = decode_archive(payloads, "weather")
+    assert [r["payload_id"] for r in rows.collect()] == [1]
+    assert [(r["payload_id"], r["reason"]) for r in rejects.collect()] == [(2, "unreadable time")]

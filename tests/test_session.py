@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from stationrain.session import STATE_VERSION, input_key, workspace
-from stationrain.sources.sinks import publish_with_backup
+from stationrain.sources.sinks import publish_with_backup, published_versions, read_published
 
 
 def test_workspace_is_per_input_and_versioned(spark):
@@ -17,9 +17,9 @@ def test_workspace_is_per_input_and_versioned(spark):
 
 
 def test_publishing_leaves_no_staging_folder(spark, tmp_path):
-    path, backups = str(tmp_path / "t"), str(tmp_path / "b")
+    path = str(tmp_path / "t")
     for v in range(3):
-        publish_with_backup(spark.createDataFrame([(v,)], "v int"), path, backups)
-    assert [r["v"] for r in spark.read.parquet(path).collect()] == [2]
-    assert not [n for n in os.listdir(tmp_path) if "_staging-" in n]
-    assert len(os.listdir(backups)) == 2
+        publish_with_backup(spark.createDataFrame([(v,)], "v int"), path)
+    assert [r["v"] for r in read_published(spark, path).collect()] == [2]
+    assert not [n for n in os.listdir(path) if "_staging-" in n]
+    assert len(published_versions(spark, path)) == 3
