@@ -20,7 +20,7 @@ from stationrain.operators import merge, quality, rollup
 from stationrain.operators.model import ForestSettings, RainModel, latest_version, load_model
 from stationrain.operators.serving import (SCORED_COLUMNS, SCORED_SCHEMA, feature_rows,
                                            serving_rows)
-from stationrain.plans import backfill, enrich, scoring, top_up, training
+from stationrain.plans import backfill, enrich, monitoring, scoring, top_up, training
 from stationrain.schemas import ARCHIVE_VARIABLES, DAILY_PANEL, PANEL_COLUMNS, STATION_DAYS
 from stationrain.session import workspace
 from stationrain.sources import payloads as pay
@@ -409,6 +409,11 @@ def feature_table_legacy(spark: SparkSession, folder: str) -> DataFrame:
     return feat.feature_table(feat.prepare_rows(_tables(spark, folder).station_days, "15"), "15")
 
 
+def rain_lag_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Yesterday's rainfall and the mean of the seven days before, per panel row."""
+    return feat.rain_lags(_tables(spark, folder).station_days)
+
+
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Reproducible 80/20 split of the complete enriched rows."""
     return _prepared(spark, folder, "17").select(
@@ -467,8 +472,30 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                                workspace(spark, folder, "models", "round_trip_rain17"))
 
 
+def backtest_rain_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors in each year of a forest that learned from all earlier years."""
+    return monitoring.backtest(feat.prepare_rows(_enriched(spark, folder), "17"))
+
+
 # ---------------------------------------------------------------- live scoring
 
+def _live(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    t = _tables(spark, folder)
+    return {"flat": t.live_flat, "nested": t.live_nested}
+
+
+def live_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Where live conditions differ from the rows that the model learned from."""
+    return monitoring.live_feature_drift(_live(spark, folder), feat.prepare_rows(_enriched(spark, folder), "17"))
+
+
+def forecast_error_by_horizon(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of live predictions against the archived rainfall, by hours left in the day."""
+    t = _tables(spark, folder)
+    return monitoring.live_forecast_errors(_model(spark, folder), _live(spark, folder), t.locations,
+                                           t.location_stations, t.archive_payloads)
+
+
 def live_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Serving feature rows of first-provider requests, before scoring."""
     t = _tables(spark, folder)

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationrain.functions.calendar import date_features
-from stationrain.functions.measures import temp_range
+from stationrain.functions.measures import nan_to_null, temp_range
+from stationrain.operators.merge import keep_first
 from stationrain.operators.quality import drop_incomplete
-from stationrain.schemas import ENRICHED_COLUMNS, PANEL_COLUMNS
+from stationrain.schemas import ENRICHED_COLUMNS, KEY, PANEL_COLUMNS
 
 # Model inputs in model order.  Categorical labels are replaced by codes.
 FEATURES_17 = ["avg_temp", "min_temp", "max_temp", "temp_range", "humidity", "dew_point",
@@ -100,6 +101,35 @@ def feature_table(prepared: DataFrame, feature_set: str = "17") -> DataFrame:
     return coded.select("sheet_row", *vector_columns(feature_set), "label")
 
 
+def rain_lags(panel: DataFrame) -> DataFrame:
+    """Rainfall of the day before each row, and the mean of the seven days before.
+
+    A station's day counts once, by its first row in the sheet; missing days and
+    values are left out.  A window holds one row per day of a station, which the
+    calendar bounds, however often a day is repeated.
+    """
+    days = keep_first(panel.select("sheet_row", *KEY, nan_to_null(F.col(LABEL)).alias("rain")), KEY, ["sheet_row"])
+    by_day = Window.partitionBy("station_name").orderBy(F.unix_date("date_of_record"))
+    lags = days.select(*KEY, F.max("rain").over(by_day.rangeBetween(-1, -1)).alias("rain_yesterday"),
+                       F.avg("rain").over(by_day.rangeBetween(-7, -1)).alias("rain_mean_7"))
+    return panel.select("sheet_row", *KEY).join(lags, KEY, "left").select(
+        "sheet_row", *KEY, "rain_yesterday", "rain_mean_7")
+
+
+RAIN_LAGS_SQL = """
+WITH days AS (SELECT station_name, date_of_record,
+                     CASE WHEN isnan(arg_min(struct_pack(r := rainfall), sheet_row).r) THEN NULL
+                          ELSE arg_min(struct_pack(r := rainfall), sheet_row).r END AS rain
+              FROM station_days GROUP BY ALL)
+SELECT s.sheet_row, s.station_name, s.date_of_record,
+       (SELECT max(rain) FROM days d WHERE d.station_name = s.station_name
+          AND d.date_of_record = s.date_of_record - 1) AS rain_yesterday,
+       (SELECT avg(rain) FROM days d WHERE d.station_name = s.station_name
+          AND d.date_of_record BETWEEN s.date_of_record - 7 AND s.date_of_record - 1) AS rain_mean_7
+FROM station_days s
+"""
+
+
 def split_hash(seed: int = SPLIT_SEED) -> Column:
     """A 60-bit hash of the seed and the row's key."""
     text = F.concat_ws("|", F.lit(str(seed)), F.col("station_name"),
