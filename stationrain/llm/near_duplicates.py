@@ -2,10 +2,11 @@
 
 A document is the set of its word shingles.  Its MinHash signature is sorted
 along several orders of the hash functions.  In each order, documents whose
-first values agree form a region; in a small region all are compared, while in
-a crowded one only those next to each other are, which are the ones that share
-the longest common prefix: the depth of comparison follows the crowding.
-Candidates are confirmed on their full shingle sets.
+first values agree form a region.  Those next to each other, which share the
+longest common prefix, are compared first; in a small region that is all of
+them.  In a crowded one this links most of what belongs together, and then the
+documents still in different groups are all compared.  Every link rests on the
+full shingle sets.
 
 Documents with equal sets are joined first and take part as one.  A null or
 blank text has no shingles and is linked with nothing.  Rows that share a
@@ -37,6 +38,11 @@ HASHES = TREES * DEPTH
 #: Share of equal signature values below which a candidate is not checked in
 #: full: five standard deviations below similarity 0.8.
 ESTIMATE = 0.55
+#: Documents of a crowded region in one block, and their shingles; two blocks are
+#: compared at once.
+BLOCK, BLOCK_SHINGLES = 1000, 1_000_000
+#: Shingles counted at once when blocks are compared.
+COLUMNS = 4096
 
 _FACTOR = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFT = mix(np.arange(1001, HASHES + 1001, dtype=np.uint64))
@@ -130,6 +136,81 @@ def _confirmed(size: int, percent: int):
     return confirm
 
 
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, place = owner[times[place] > 1], place[times[place] > 1]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    place = np.cumsum(np.diff(place, prepend=place[:1]) > 0)
+    both = np.zeros((len(sets), len(sets)))
+    for low in range(0, int(place[-1]) + 1 if len(place) else 0, COLUMNS):
+        a, b = np.searchsorted(place, [low, low + COLUMNS])
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[owner[a:b], place[a:b] - low] = 1
+        both += has @ has.T
+    return both
+
+
+def _met(size: int, percent: int):
+    """Function from the documents of two blocks to links between their groups."""
+
+    def meet(blocks: pa.Table) -> pa.Table:
+        words, start = word_hashes(blocks["text"].combine_chunks())
+        sets = [np.unique(shingles(words[a:b], size)) for a, b in zip(start, start[1:])]
+        n, group = np.array([len(s) for s in sets]), blocks["group_id"].to_numpy()
+        both = _shared(sets)
+        alike = (both > 0) & (100 * both >= percent * (n[:, None] + n - both))
+        alike |= group[:, None] == group
+        # Links to the smallest group within reach, so there are fewer than groups.
+        reached, last = group, None
+        while last is None or (reached != last).any():
+            last = reached
+            reached = np.where(alike, last, last[:, None]).min(axis=1)
+        far = reached != group
+        return pa.table({"a": group[far], "b": reached[far]})
+
+    return meet
+
+
+def _crowd_links(firsts: DataFrame, groups: DataFrame, texts: DataFrame, size: int, percent: int,
+                 scratch: Scratch) -> DataFrame:
+    """Links (``a``, ``b``) between groups that meet in a crowded region.
+
+    ``groups`` has ``doc_id`` and ``group_id``.  Members of a region's largest
+    group aren't compared with each other, so the work grows with those outside.
+    """
+    crowded = scratch.keep(firsts.select(F.explode("regions").alias("region")).groupBy("region").count()
+                           .where(F.col("count") > NEIGHBOURS + 1).select("region"), "crowded")
+    members = scratch.keep(firsts.select("doc_id", "n_shingles", F.explode("regions").alias("region"))
+                           .join(crowded, "region").join(groups, "doc_id"), "members")
+    sizes = members.groupBy("region", "group_id").agg(
+        F.count("*").alias("docs"), F.sum("n_shingles").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
+    regions = sizes.groupBy("region").agg(
+        F.sum("docs").alias("docs"), F.sum("n").alias("n"), F.bit_xor("who").alias("who"),
+        F.max(F.struct("docs", "n", "group_id")).alias("main")).where("docs > main.docs")
+
+    def blocks(docs, n):
+        return F.ceil(F.greatest(docs / BLOCK, n / BLOCK_SHINGLES)).cast("int")
+
+    # Orders often gather the same documents, which need to meet only once.
+    regions = scratch.keep(regions.dropDuplicates(["docs", "n", "who"]).select(
+        "region", F.col("main.group_id").alias("main"), blocks(F.col("main.docs"), F.col("main.n")).alias("inner"),
+        blocks(F.col("docs") - F.col("main.docs"), F.col("n") - F.col("main.n")).alias("outer")), "regions")
+    # The largest group has the first blocks.  Two blocks meet unless both are its.
+    dealt = members.join(regions, "region").withColumn("block", F.when(
+        F.col("group_id") == F.col("main"), F.pmod(F.xxhash64("doc_id"), "inner")).otherwise(
+        F.col("inner") + F.pmod(F.xxhash64("doc_id"), "outer")))
+    other = F.explode(F.filter(F.sequence(F.lit(0), F.col("inner") + F.col("outer") - 1), lambda k: (
+        k != F.col("block")) & ((k >= F.col("inner")) | (F.col("block") >= F.col("inner")))))
+    meetings = dealt.select("region", "doc_id", "group_id", "block", other.alias("other")).select(
+        "region", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+        "doc_id", "group_id")
+    return scratch.keep(meetings.join(texts, "doc_id").groupBy("region", "one", "two").applyInArrow(
+        _met(size, percent), "a long, b long").distinct(), "links-crowds")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` and ``kept`` for every row of
     ``docs`` (``doc_id``: integers, ``text``).
@@ -185,9 +266,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     joined = components(bridges, scratch).toDF("group_id", "joined")
 
     whole = classes.join(groups, classes["first"] == groups["id"], "left").select(
-        *same, F.coalesce("component", "first").alias("group_id"))
+        *same, "first", F.coalesce("component", "first").alias("group_id"))
     whole = scratch.keep(whole.join(joined, "group_id", "left").select(
-        *same, F.coalesce("joined", "group_id").alias("group_id")), "groups")
+        *same, "first", F.coalesce("joined", "group_id").alias("group_id")), "groups")
+
+    of_first = whole.select(F.col("first").alias("doc_id"), "group_id").dropDuplicates(["doc_id"])
+    crowds = components(_crowd_links(firsts, of_first, texts, size, percent, scratch), scratch)
+    whole = scratch.keep(whole.join(crowds.toDF("group_id", "joined"), "group_id", "left").select(
+        *same, F.coalesce("joined", "group_id").alias("group_id")), "whole")
     found = described.select("doc_id", *same).join(whole, same, "left")
     return found.select("doc_id", "n_shingles",
                         F.coalesce("group_id", "doc_id").alias("component_id")).withColumn(

@@ -165,6 +165,22 @@ def test_near_duplicates_equal_brute_force(docs, empty, texts):
     assert kept.count() == len({g for g, s in zip(group, sets) if s}) + 2 * blank
 
 
+def test_near_duplicates_in_a_crowd_are_found(spark, monkeypatch):
+    """Pages of one template, made up: 300 of each one's 338 shingles are the
+    template's (similarity 0.798), and some share one more with the page 500 on."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 300)
+    template = " ".join(f"t{k}" for k in range(303))
+    pages, group = [], []
+    for k in range(1000):
+        pair = k - 500 if k >= 500 and k % 10 == 0 else k
+        own = [f"p{pair}"] + [f"d{k}x{i}" for i in range(37)]
+        pages.append((k, f"{template} {' '.join(own)}"))
+        group.append(pair)
+    frame = spark.createDataFrame(pages, "doc_id long, text string")
+    rows = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(frame, 4, 80).collect()}
+    assert [rows[k] for k in range(1000)] == group
+
+
 def test_nearest_codes_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(300, 40))
