@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationrain.llm.byte_pairs import decoded, encoded
 from stationrain.llm.hamming import nearest, sign_codes
 from stationrain.llm.host_rules import judge
 from stationrain.llm.katz import score_texts
@@ -92,3 +93,12 @@ def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     mixed = mix_documents(docs, label_domains(table(spark, tables_dir, "labels")), TARGETS)
     return mixed.select("document.doc_id", "tokens", "membership", "rate")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of every text's token ids, and of the bytes they decode to."""
+    tokenizer_dir = os.environ["TOKENIZER_DIR"]
+    tokens = encoded(table(spark, tables_dir, "documents"), tokenizer_dir)
+    return decoded(tokens, tokenizer_dir).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
