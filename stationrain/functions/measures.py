@@ -4,7 +4,7 @@ Daily means of one-decimal readings often land exactly on a rounding tie, and
 a floating-point mean then rounds differently depending on summation order,
 i.e. on partitioning.  The aggregates here sum readings as scaled integers,
 which is exact and order independent, and round half to even in integer
-arithmetic.  Readings are assumed to carry at most four decimals.
+arithmetic.  Digits beyond the eighth decimal are rounded off first.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Readings are summed as integers in units of 1/SCALE.
-SCALE = 10_000
+SCALE = 100_000_000
 _PER_TENTH = SCALE // 10
 
 
@@ -29,7 +29,7 @@ def _scaled(col: Column) -> Column:
 def _half_even_div(num: Column, den: Column) -> Column:
     """``num / den`` rounded half to even, for long ``num`` and positive long ``den``."""
     rem = F.pmod(num, den)
-    quot = ((num - rem) / den).cast("long")
+    quot = F.call_function("div", num - rem, den)
     twice = rem * 2
     return (F.when(twice > den, quot + 1)
             .when(twice < den, quot)

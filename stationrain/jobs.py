@@ -10,6 +10,7 @@ input folder, so a second run resumes from the first one's state.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,23 +18,28 @@ from pyspark.sql import functions as F
 from stationrain.operators import catalog as cat
 from stationrain.operators import features as feat
 from stationrain.operators import merge, quality, rollup
-from stationrain.operators.model import ForestSettings, RainModel, latest_version, load_model
+from stationrain.operators.model import (ForestSettings, RainModel, fit_rain_model, latest_version,
+                                         load_model)
 from stationrain.operators.serving import (SCORED_COLUMNS, SCORED_SCHEMA, feature_rows,
                                            serving_rows)
-from stationrain.plans import backfill, enrich, monitoring, scoring, top_up, training
-from stationrain.schemas import ARCHIVE_VARIABLES, DAILY_PANEL, PANEL_COLUMNS, STATION_DAYS
+from stationrain.plans import backfill, enrich, monitoring, refresh, scoring, top_up, training
+from stationrain.schemas import (ARCHIVE_VARIABLES, DAILY_PANEL, ENRICHED_COLUMNS, PANEL_COLUMNS,
+                                 STATION_DAYS)
 from stationrain.session import workspace
 from stationrain.sources import payloads as pay
-from stationrain.sources.sinks import (append_table, path_exists, publish_with_backup,
+from stationrain.sources.sinks import (append_table, log_report, path_exists, publish_with_backup,
                                        published_versions, read_published)
 from stationrain.sources.tables import Tables, completed_stations as completed, read_daily, \
     read_labels
 from stationrain.streaming.common import read_sink
-from stationrain.streaming.ingest import HUMIDITY_ROWS, ingest_stream
+from stationrain.streaming.ingest import HUMIDITY_ROWS, ingest_stream, read_ingested
 from stationrain.streaming.scoring import score_stream
 
 TOP_UP_AS_OF = dt.date(2025, 1, 7)
 SCORED_STREAM_COLUMNS = SCORED_COLUMNS
+# Landed files that one micro-batch takes, so that a backlog is worked off in parts.
+FILES_PER_BATCH = 1000
+_log = logging.getLogger(__name__)
 
 
 # ---------------------------------------------------------------- inputs
@@ -79,13 +85,15 @@ def _remember(spark: SparkSession, path: str, version: str, model: RainModel) ->
 
 
 def _model(spark: SparkSession, folder: str, feature_set: str = "17") -> RainModel:
-    """The latest saved model for these tables, trained and saved first if missing."""
+    """The latest saved model for these tables; without one, training runs first
+    and is logged."""
     path = _bundle_path(spark, folder, feature_set)
     key = (spark.sparkContext.applicationId, path)
     saved = latest_version(spark, path)
     if key in _LOADED and saved is not None and _LOADED[key][0] == saved:
         return _LOADED[key][1]
     if saved is None:
+        _log.warning("no saved model under %s: training one first", path)
         training.train(_prepared(spark, folder, feature_set), feature_set, path, ForestSettings())
         saved = latest_version(spark, path)
     return _remember(spark, path, saved, load_model(saved, spark))
@@ -113,6 +121,16 @@ def completed_stations(spark: SparkSession, folder: str) -> DataFrame:
     return completed(spark, _tables(spark, folder).path("humidity_cache"))
 
 
+def _report(spark: SparkSession, folder: str, job: str, report: dict) -> None:
+    log_report(spark, report, workspace(spark, folder, job, "reports"))
+
+
+def run_reports(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """``reported_at`` and the counts (JSON) of all runs of ``job``: ``backfill``,
+    ``enrich``, ``top_up`` or ``training_panel``."""
+    return spark.read.parquet(workspace(spark, folder, job, "reports")).orderBy("reported_at")
+
+
 # ---------------------------------------------------------------- payloads
 
 def _set_aside(spark: SparkSession, folder: str, name: str, rows: DataFrame) -> None:
@@ -334,8 +352,8 @@ def enrich_daily_panel(spark: SparkSession, folder: str) -> DataFrame:
     if path_exists(spark, added):
         cache = cache.unionByName(spark.read.parquet(added).select(*cache.columns))
     out = f"{ws}/daily_enriched"
-    enrich.enrich_daily(spark, t.station_days, cache, t.archive_payloads,
-                        out, added, f"{ws}/payloads_set_aside")
+    _report(spark, folder, "enrich", enrich.enrich_daily(
+        spark, t.station_days, cache, t.archive_payloads, out, added, f"{ws}/payloads_set_aside"))
     return read_published(spark, out)
 
 
@@ -345,8 +363,8 @@ def build_daily_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Run the resumable backfill into the working folder and return the panel."""
     t = _tables(spark, folder)
     out = workspace(spark, folder, "backfill", "daily_panel")
-    backfill.build_daily(spark, t.hourly_readings, _panel(spark, folder), t.station_allowlist,
-                         t.state_allowlist, out)
+    _report(spark, folder, "backfill", backfill.build_daily(
+        spark, t.hourly_readings, _panel(spark, folder), t.station_allowlist, t.state_allowlist, out))
     return read_sink(spark, out, DAILY_PANEL)
 
 
@@ -373,13 +391,24 @@ def top_up_panel(spark: SparkSession, folder: str, as_of: dt.date = TOP_UP_AS_OF
     published = f"{ws}/panel"
     history = read_published(spark, published) if published_versions(spark, published) \
         else t.station_days
-    top_up.top_up(spark, history, t.hourly_readings, t.station_allowlist, t.state_allowlist,
-                  as_of, published)
+    _report(spark, folder, "top_up", top_up.top_up(
+        spark, history, t.hourly_readings, t.station_allowlist, t.state_allowlist, as_of, published))
     if not published_versions(spark, published):
         return history.select(*PANEL_COLUMNS)
     return read_published(spark, published).select(*PANEL_COLUMNS).orderBy("station_name", "date_of_record")
 
 
+def refresh_training_panel(spark: SparkSession, folder: str, as_of: dt.date = TOP_UP_AS_OF) -> DataFrame:
+    """The panel up to the archive's lag before ``as_of``, each day with humidity from
+    whichever source covers it; the version before stays as a backup."""
+    t = _tables(spark, folder)
+    ws = workspace(spark, folder, "training_panel")
+    _report(spark, folder, "training_panel", refresh.refresh_panel(
+        spark, t.station_days, t.hourly_readings, t.humidity_cache, t.archive_payloads, t.station_allowlist,
+        t.state_allowlist, as_of, f"{ws}/panel", f"{ws}/payloads_set_aside"))
+    return read_published(spark, f"{ws}/panel").select(*ENRICHED_COLUMNS)
+
+
 def merge_audit(spark: SparkSession, folder: str, as_of: dt.date = TOP_UP_AS_OF) -> DataFrame:
     """Counts the top-up reports for the panel as given."""
     return top_up.merge_audit(_top_up_inputs(spark, folder, _tables(spark, folder).station_days, as_of))
@@ -472,6 +501,23 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                                workspace(spark, folder, "models", "round_trip_rain17"))
 
 
+def compare_rain_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of forests and boosted trees, with and without recent rainfall, on the
+    same rows; the best one is saved apart from the model in use."""
+    prepared = feat.with_rain_lags(_prepared(spark, folder, "17"), _tables(spark, folder).station_days)
+    return training.compare(prepared, workspace(spark, folder, "models", "best_candidate"))
+
+
+def refresh_rain_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the panel brought up to date, compare with the model in use on rows
+    that neither learned from, and publish the new model unless it is worse."""
+    current = _model(spark, folder)
+    panel = refresh_training_panel(spark, folder).withColumn("sheet_row", F.lit(None).cast("long"))
+    prepared = training.prepared_split(panel, "17").checkpoint()
+    return refresh.contest(current, fit_rain_model(prepared, "17"), prepared,
+                           workspace(spark, folder, "models", "refreshed"))
+
+
 def backtest_rain_model(spark: SparkSession, folder: str) -> DataFrame:
     """Errors in each year of a forest that learned from all earlier years."""
     return monitoring.backtest(feat.prepare_rows(_enriched(spark, folder), "17"))
@@ -557,8 +603,8 @@ def ingest_weather_stream(spark: SparkSession, folder: str) -> DataFrame:
     valid = _valid(spark, folder).checkpoint()
     _run(ingest_stream(spark, t.folder, "archive_payloads.parquet", "weather",
                        t.station_days, f"{ws}/panel_added", f"{ws}/set_aside",
-                       f"{ws}/_checkpoint", valid=valid))
-    return read_sink(spark, f"{ws}/panel_added", DAILY_PANEL)
+                       f"{ws}/_checkpoint", valid=valid, files_per_batch=FILES_PER_BATCH))
+    return read_ingested(spark, f"{ws}/panel_added", DAILY_PANEL)
 
 
 def ingest_humidity_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -567,6 +613,6 @@ def ingest_humidity_stream(spark: SparkSession, folder: str) -> DataFrame:
     ws = workspace(spark, folder, "ingest_humidity")
     _run(ingest_stream(spark, t.folder, "archive_payloads.parquet", "humidity",
                        t.humidity_cache, f"{ws}/cache_added", f"{ws}/set_aside",
-                       f"{ws}/_checkpoint"))
-    return read_sink(spark, f"{ws}/cache_added", HUMIDITY_ROWS)
+                       f"{ws}/_checkpoint", files_per_batch=FILES_PER_BATCH))
+    return read_ingested(spark, f"{ws}/cache_added", HUMIDITY_ROWS)
 

@@ -19,8 +19,9 @@ FEATURES_17 = ["avg_temp", "min_temp", "max_temp", "temp_range", "humidity", "de
                "wind_speed", "air_pressure", "elevation", "latitude", "longitude",
                "season", "state", "district", "year", "month_num", "day_of_year"]
 FEATURES_15 = [f for f in FEATURES_17 if f not in ("humidity", "dew_point")]
-FEATURE_SETS = {"17": FEATURES_17, "15": FEATURES_15}
-DATA_COLUMNS = {"17": ENRICHED_COLUMNS, "15": PANEL_COLUMNS}
+LAGS = ["rain_yesterday", "rain_mean_7"]
+FEATURE_SETS = {"17": FEATURES_17, "15": FEATURES_15, "19": FEATURES_17 + LAGS}
+DATA_COLUMNS = {"17": ENRICHED_COLUMNS, "15": PANEL_COLUMNS, "19": ENRICHED_COLUMNS}
 CATEGORICAL = ["season", "state", "district"]
 LABEL = "rainfall"
 SPLIT_SEED = 42
@@ -116,6 +117,12 @@ def rain_lags(panel: DataFrame) -> DataFrame:
         "sheet_row", *KEY, "rain_yesterday", "rain_mean_7")
 
 
+def with_rain_lags(prepared: DataFrame, panel: DataFrame) -> DataFrame:
+    """The prepared rows whose recent rainfall in ``panel`` is known, with it."""
+    lags = rain_lags(panel).dropna(subset=LAGS).select("sheet_row", *LAGS)
+    return prepared.join(lags, "sheet_row")
+
+
 RAIN_LAGS_SQL = """
 WITH days AS (SELECT station_name, date_of_record,
                      CASE WHEN isnan(arg_min(struct_pack(r := rainfall), sheet_row).r) THEN NULL

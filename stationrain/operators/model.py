@@ -1,9 +1,9 @@
 """The rainfall model: label encoders, feature assembly and a regression forest.
 
 The model is a stock MLlib ``PipelineModel`` (``StringIndexer``,
-``SQLTransformer``, ``VectorAssembler``, ``RandomForestRegressionModel``), so
+``SQLTransformer``, ``VectorAssembler`` and a forest or boosted trees), so
 it loads with the engine's own code.  The encoders are fitted on all
-prepared rows and the forest on the training rows only.  A bundle folder
+prepared rows and the trees on the training rows only.  A bundle folder
 holds the pipeline plus its metadata, label codes and importances.
 """
 
@@ -14,8 +14,8 @@ import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +40,39 @@ class ForestSettings:
     checkpoint_interval: int = 10
     max_memory_mb: int = 512
 
+    def regressor(self, n_features: int) -> tuple[RandomForestRegressor, dict]:
+        """The estimator and what a saved model tells about it."""
+        k = self.features_per_split or int(math.floor(math.sqrt(n_features)))
+        forest = RandomForestRegressor(
+            featuresCol="features", labelCol="label", predictionCol="prediction",
+            numTrees=self.num_trees, maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_rows_per_leaf, featureSubsetStrategy=str(k),
+            maxBins=self.max_bins, seed=self.seed, cacheNodeIds=self.cache_node_ids,
+            checkpointInterval=self.checkpoint_interval, maxMemoryInMB=self.max_memory_mb)
+        return forest, {"num_trees": self.num_trees, "max_depth": self.max_depth,
+                        "min_rows_per_leaf": self.min_rows_per_leaf, "features_per_split": k}
+
+
+@dataclass
+class BoostingSettings:
+    """Gradient-boosted trees: each round fits a shallow tree to what the rounds
+    before left over, and adds ``step`` of it."""
+    rounds: int = 30
+    max_depth: int = 3
+    min_rows_per_leaf: int = 20
+    step: float = 0.2
+    seed: int = 42
+    partitions: int | None = None
+
+    def regressor(self, n_features: int) -> tuple[GBTRegressor, dict]:
+        """The estimator and what a saved model tells about it."""
+        boosted = GBTRegressor(
+            featuresCol="features", labelCol="label", predictionCol="prediction", maxIter=self.rounds,
+            maxDepth=self.max_depth, minInstancesPerNode=self.min_rows_per_leaf, stepSize=self.step,
+            seed=self.seed, maxMemoryInMB=512)
+        return boosted, {"rounds": self.rounds, "max_depth": self.max_depth,
+                         "min_rows_per_leaf": self.min_rows_per_leaf, "step": self.step}
+
 
 @dataclass
 class RainModel:
@@ -91,11 +124,14 @@ def rank_importance(importance: DataFrame) -> DataFrame:
                              "feature", "importance").orderBy("rank")
 
 
-def encoder_stages(prepared: DataFrame, feature_set: str):
-    """Fit the label encoders on all prepared rows (codes in ascending string
-    order) and build the stages that turn labels into a feature vector."""
-    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            stringOrderType="alphabetAsc", handleInvalid="error").fit(prepared)
+def fit_indexer(prepared: DataFrame) -> StringIndexerModel:
+    """The label encoders of all prepared rows, codes in ascending string order."""
+    return StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                         stringOrderType="alphabetAsc", handleInvalid="error").fit(prepared)
+
+
+def encoder_stages(indexer: StringIndexerModel, feature_set: str):
+    """The stages that turn labels into a feature vector."""
     # Codes enter the forest as ordinal numbers, not as categories.
     casts = ", ".join(f"CAST({c}_idx AS INT) AS {code_column(c)}" for c in CATEGORICAL)
     to_int = SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__")
@@ -108,16 +144,17 @@ TRAINING_PARTITION_ROWS = 500_000
 
 
 def fit_rain_model(prepared: DataFrame, feature_set: str = "17",
-                   settings: ForestSettings | None = None) -> RainModel:
-    """Fit encoders on all rows of ``prepared`` and the forest on its
-    ``split == 'train'`` rows.
+                   settings: ForestSettings | BoostingSettings | None = None,
+                   indexer: StringIndexerModel | None = None) -> RainModel:
+    """Fit encoders on all rows of ``prepared`` (or take a fitted ``indexer``) and
+    the trees on its ``split == 'train'`` rows.
 
     The training rows are hash-partitioned and sorted on their key and sheet
     row, so that the forest does not depend on how the input happened to be
     partitioned, and copies of one key still spread over partitions.
     """
     settings = settings or ForestSettings()
-    stages = encoder_stages(prepared, feature_set)
+    stages = encoder_stages(indexer or fit_indexer(prepared), feature_set)
     encode = PipelineModel(stages)
     rows = prepared.where(F.col("split") == "train")
     # From the data alone: the forest's sampling depends on the partitions.
@@ -126,18 +163,8 @@ def fit_rain_model(prepared: DataFrame, feature_set: str = "17",
              .select("station_name", "date_of_record", "sheet_row", "features", "label")
              .repartition(n_parts, "station_name", "date_of_record", "sheet_row")
              .sortWithinPartitions("station_name", "date_of_record", "sheet_row"))
-    k = settings.features_per_split or int(math.floor(math.sqrt(len(FEATURE_SETS[feature_set]))))
-    forest = RandomForestRegressor(
-        featuresCol="features", labelCol="label", predictionCol="prediction",
-        numTrees=settings.num_trees, maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_rows_per_leaf, featureSubsetStrategy=str(k),
-        maxBins=settings.max_bins, seed=settings.seed, cacheNodeIds=settings.cache_node_ids,
-        checkpointInterval=settings.checkpoint_interval,
-        maxMemoryInMB=settings.max_memory_mb).fit(train)
-    return RainModel(PipelineModel(stages + [forest]), feature_set,
-                     extra={"num_trees": settings.num_trees, "max_depth": settings.max_depth,
-                            "min_rows_per_leaf": settings.min_rows_per_leaf,
-                            "features_per_split": k})
+    regressor, described = settings.regressor(len(FEATURE_SETS[feature_set]))
+    return RainModel(PipelineModel([*stages, regressor.fit(train)]), feature_set, extra=described)
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:

@@ -112,18 +112,18 @@ def _half_even_sql(n: str, d: str) -> str:
 
 
 def _sql_mean(col: str) -> str:
-    s = f"sum(CAST(round(CASE WHEN isnan({col}) THEN NULL ELSE {col} END * 10000) AS BIGINT))"
+    s = f"sum(CAST(round(CASE WHEN isnan({col}) THEN NULL ELSE {col} END * 100000000) AS BIGINT))"
     n = f"count(CASE WHEN isnan({col}) THEN NULL ELSE {col} END)"
-    return f"CASE WHEN {n} > 0 THEN ({_half_even_sql(s, f'({n} * 1000)')}) / 10.0 END"
+    return f"CASE WHEN {n} > 0 THEN ({_half_even_sql(s, f'({n} * 10000000)')}) / 10.0 END"
 
 
 def _sql_round(expr: str) -> str:
-    return f"({_half_even_sql(f'CAST(round(({expr}) * 10000) AS BIGINT)', '1000')}) / 10.0"
+    return f"({_half_even_sql(f'CAST(round(({expr}) * 100000000) AS BIGINT)', '10000000')}) / 10.0"
 
 
 def _sql_sum(col: str) -> str:
-    s = f"sum(CAST(round(CASE WHEN isnan({col}) THEN NULL ELSE {col} END * 10000) AS BIGINT))"
-    return f"coalesce(({_half_even_sql(s, '1000')}) / 10.0, 0.0)"
+    s = f"sum(CAST(round(CASE WHEN isnan({col}) THEN NULL ELSE {col} END * 100000000) AS BIGINT))"
+    return f"coalesce(({_half_even_sql(s, '10000000')}) / 10.0, 0.0)"
 
 
 def _sql_latest(variables: list[str]) -> str:

@@ -8,9 +8,11 @@ so a rerun after a stop completes the panel without repeating rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationrain.functions.calendar import month_name, season_of
 from stationrain.functions.measures import round_elevation
@@ -31,9 +33,12 @@ def in_days(hourly: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
                         & (F.col("time") < F.lit(hi).cast("timestamp_ntz")))
 
 
-def panel_rows(daily: DataFrame, catalog: DataFrame, elevation_type: str = "int") -> DataFrame:
+def panel_rows(daily: DataFrame, catalog: DataFrame, elevation_type: str = "int",
+               also: Sequence[str] = ()) -> DataFrame:
     """Decorate daily weather with catalog attributes and calendar labels,
-    in published column order."""
+    in published column order, followed by the columns named in ``also``."""
+    schema = DAILY_PANEL if elevation_type == "int" else PANEL_DOUBLE_ELEVATION
+    schema = T.StructType([*schema.fields, *[daily.schema[c] for c in also]])
     attrs = catalog.select("station_name", "state", "district", "elevation", "latitude", "longitude")
     d = F.col("date_of_record")
     return daily.join(attrs, "station_name").select(
@@ -41,8 +46,7 @@ def panel_rows(daily: DataFrame, catalog: DataFrame, elevation_type: str = "int"
         "station_name", "state", "district", "avg_temp", "min_temp", "max_temp",
         "wind_speed", "air_pressure",
         round_elevation(F.col("elevation")).cast(elevation_type).alias("elevation"),
-        "latitude", "longitude", "rainfall").transform(
-        lambda df: conform(df, DAILY_PANEL if elevation_type == "int" else PANEL_DOUBLE_ELEVATION))
+        "latitude", "longitude", "rainfall", *also).transform(lambda df: conform(df, schema))
 
 
 def backfill_rows(hourly: DataFrame, stations: DataFrame, start: dt.date = BACKFILL_START,

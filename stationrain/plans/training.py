@@ -9,6 +9,8 @@ back to JSON decoding and joins should an executor be lost.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from stationrain.functions.measures import rain_flag
 from stationrain.operators.features import holdout_split, prepare_rows
 from stationrain.operators.metrics import (classification_metrics, confusion_counts,
                                            regression_metrics, with_gap)
-from stationrain.operators.model import (ForestSettings, RainModel, fit_rain_model, load_model,
-                                         save_model)
+from stationrain.operators.model import (BoostingSettings, ForestSettings, RainModel, fit_indexer,
+                                         fit_rain_model, load_model, save_model)
 from stationrain.sources.sinks import new_version
 
 
@@ -38,6 +40,37 @@ def train(prepared: DataFrame, feature_set: str, bundle_root: str,
     return model, report
 
 
+#: Models that are compared: their features and how they learn.
+CANDIDATES = {
+    "forest": ("17", ForestSettings()),
+    "forest_lagged": ("19", ForestSettings()),
+    "boosted": ("17", BoostingSettings()),
+    "boosted_lagged": ("19", BoostingSettings()),
+}
+
+
+def compare(prepared: DataFrame, best_root: str, candidates: dict = CANDIDATES) -> DataFrame:
+    """Fit all candidates on the same training rows, report their errors per split
+    and save the one with the lowest test RMSE as a new version under ``best_root``.
+
+    ``prepared`` has the features of all candidates.  Of equal errors the first
+    name wins; without test rows no model is best.
+    """
+    prepared = prepared.checkpoint()
+    indexer = fit_indexer(prepared)
+    models, reports = {}, []
+    for name, (feature_set, settings) in candidates.items():
+        models[name] = fit_rain_model(prepared, feature_set, settings, indexer)
+        report = with_gap(regression_metrics(models[name].predict(prepared)))
+        reports.append(report.select(F.lit(name).alias("model"), "split", "rows", "mae", "rmse", "r2", "gap"))
+    report = reduce(DataFrame.unionByName, reports).checkpoint()
+    best = report.where("split = 'test' AND rmse IS NOT NULL").orderBy("rmse", "model").first()
+    if best is None:
+        return report.withColumn("best", F.lit(False))
+    save_model(models[best["model"]], new_version(best_root))
+    return report.withColumn("best", F.col("model") == best["model"])
+
+
 def evaluate_amount(model: RainModel, prepared: DataFrame) -> DataFrame:
     """Amount errors per split of a saved model and the train-minus-test R² gap."""
     return with_gap(regression_metrics(model.predict(prepared))).orderBy("split")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime, timezone
 
@@ -27,6 +28,12 @@ def write_table(df: DataFrame, path: str, format: str = "parquet") -> None:
     _write(df, path, format, "overwrite")
 
 
+def log_report(spark: SparkSession, report: dict, path: str) -> None:
+    """Add a run's counts to the log of reports under ``path``."""
+    row = spark.createDataFrame([(datetime.now(timezone.utc), json.dumps(report))], "reported_at timestamp, report string")
+    append_table(row.coalesce(1), path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
