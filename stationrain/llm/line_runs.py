@@ -103,6 +103,9 @@ def repeated_stretches(texts: DataFrame, min_words: int, scratch: Scratch) -> Da
     for more in named[1:]:
         copies = copies.union(more)
     copies = scratch.keep(copies, "copies")
+    for name in scratch.tables():
+        if name.startswith(("ranks-", "intervals-")):
+            scratch.drop(name)
     same = ["length", "head", "tail"]
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "at")
     first = copies.groupBy(*same).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -144,6 +147,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
                           F.col("text").cast("binary").alias("text"))
     gone = scratch.keep(repeated_stretches(texts, min_words, scratch).groupBy("row").agg(
         F.collect_set(F.struct("at", "length")).alias("stretches")), "gone")
-    joined = stored.join(gone, "row", "left").select("document", "text", "stretches")
+    # Stretches are a fixed share of the corpus, so their table is soon too large to broadcast.
+    joined = stored.join(gone.hint("merge"), "row", "left").select("document", "text", "stretches")
     kind = joined.schema["document"].dataType.simpleString()
     return joined.mapInArrow(_cut, f"document {kind}, text string, n_lines int, removed_lines array<int>")
