@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -32,6 +33,8 @@ from stationrain.llm.scratch import Scratch, numbered
 #: How byte-level BPE splits a text before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 VOCABULARY, RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
+_BLANKS = 100_000
+_LONG_BLANKS = re.compile(r"\s{%d}" % _BLANKS)
 
 
 @lru_cache(maxsize=1)
@@ -45,9 +48,10 @@ def _encoders(vocabulary: bytes, ranks: bytes) -> tuple[Tokenizer, list[str], ti
 
 def token_ids(text: str, vocabulary: bytes, ranks: bytes) -> np.ndarray:
     """Token ids of a text.  The rank file gives the vocabulary's ids several
-    times faster; only a text that spells out a special token needs the latter."""
+    times faster; only a text that spells out a special token, or has a run of
+    blanks too long for the fast encoder, needs the latter."""
     tokenizer, special, fast = _encoders(vocabulary, ranks)
-    if any(s in text for s in special):
+    if any(s in text for s in special) or (len(text) > _BLANKS and _LONG_BLANKS.search(text)):
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
     return fast.encode_to_numpy(text, disallowed_special=())
 

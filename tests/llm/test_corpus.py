@@ -142,6 +142,17 @@ def test_packing_round_trip(docs, empty, texts):
     assert packing.pack_documents(empty, folder).count() == 0
 
 
+@pytest.mark.parametrize("blanks", [" ", "\n", "\t\u00a0"])
+def test_long_runs_of_blanks_are_tokenised(blanks):
+    files = []
+    for name in (packing.VOCABULARY, packing.RANKS):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            files.append(file.read())
+    text = "before" + blanks * 1_500_000 + "after"
+    want = Tokenizer.from_buffer(files[0]).encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(text, *files).tolist() == want
+
+
 def test_near_duplicates_equal_brute_force(docs, empty, texts):
     rows = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs, 4, 80).collect()}
     sets = []
