@@ -9,6 +9,9 @@ from __future__ import annotations
 import math
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +27,20 @@ def share_library(spark: SparkSession) -> None:
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [root, known]))
 
 
+_recording: ContextVar[list[Scratch] | None] = ContextVar("recording", default=None)
+
+
+@contextmanager
+def recorded() -> Iterator[list[Scratch]]:
+    """Lists the working folders that jobs open inside the block."""
+    opened: list[Scratch] = []
+    token = _recording.set(opened)
+    try:
+        yield opened
+    finally:
+        _recording.reset(token)
+
+
 class Scratch:
     """A new folder for one run below ``spark.checkpoint.dir``.
 
@@ -36,10 +53,14 @@ class Scratch:
         self.spark = spark
         self.folder = f"{ensure_checkpoint_dir(spark)}/stationrain/llm/{job}-{uuid.uuid4().hex}"
         self._tables: dict[str, str] = {}
+        self._written = 0
+        if (opened := _recording.get()) is not None:
+            opened.append(self)
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and return it as read from storage."""
-        path = f"{self.folder}/{len(self._tables):03d}-{name}"
+        path = f"{self.folder}/{self._written:03d}-{name}"
+        self._written += 1
         df.write.option("compression", "zstd").parquet(path)
         self._tables[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
@@ -50,7 +71,7 @@ class Scratch:
 
     def drop(self, name: str) -> None:
         """Delete a table that this run wrote."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._tables[name])
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._tables.pop(name))
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
