@@ -7,6 +7,9 @@ its result is stored before the next one reads it.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +20,40 @@ from stationrain.llm.mixing import label_domains, mix_documents, sampled
 from stationrain.llm.near_duplicates import distinct_documents
 from stationrain.llm.packing import pack_documents
 from stationrain.llm.queries import TARGETS, table
-from stationrain.llm.scratch import Scratch
+from stationrain.llm.scratch import Scratch, recorded
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_last_stage: ContextVar[list[Scratch]] = ContextVar("last_stage", default=[])
 
+
+def stage(function: Stage) -> Stage:
+    """A stage first deletes what the one before it worked with, once the
+    documents no longer depend on that: they were stored in between."""
+
+    @wraps(function)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        left = [s for s in _last_stage.get() if s.spark is spark]
+        read = docs.inputFiles() if left else []
+        kept = [s for s in left if any(s.folder in file for file in read)]
+        for scratch in left:
+            if scratch not in kept:
+                for name in scratch.tables():
+                    scratch.drop(name)
+        with recorded() as opened:
+            result = function(spark, docs, tables_dir)
+        _last_stage.set(kept + opened)
+        return result
+
+    return run_stage
+
+
+@stage
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules and whose host does."""
     return passing_documents(docs)
 
 
+@stage
 def new_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without line runs that stand in an earlier document; documents of
     which nothing is left go.  ``n_chars`` follows the text."""
@@ -40,16 +69,19 @@ def new_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return cleaned.select(*columns)
 
 
+@stage
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
     return distinct_documents(docs)
 
 
+@stage
 def target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the target shares of their domains ask for."""
     return sampled(mix_documents(docs, label_domains(table(spark, tables_dir, "labels")), TARGETS))
 
 
+@stage
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of all documents and their places in sequences of 1,024 tokens."""
     return pack_documents(docs, os.environ["TOKENIZER_DIR"])
@@ -68,6 +100,9 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents in ``tables_dir``."""
     scratch = Scratch(spark, "pipeline")
     docs = table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = scratch.keep(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    for name, function in STAGES:
+        earlier = scratch.tables()
+        docs = scratch.keep(function(spark, docs, tables_dir), name.replace(" ", "-"))
+        for table_name in earlier:
+            scratch.drop(table_name)
     return docs
