@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 
 from stationrain.llm.packing import RANKS, SPLIT
 
-BLOCK = 1 << 25  # bytes of text whose pieces are encoded together
+BLOCK = 1 << 23  # bytes of text whose pieces are encoded together
 ROWS = 1000  # documents in a batch of results
 
 
@@ -65,17 +65,17 @@ class Merges:
         """The ids of every piece."""
         sizes = np.array([len(p) for p in pieces], np.int64)
         n = int(sizes.sum())
-        word = np.repeat(np.arange(len(pieces)), sizes)
+        word = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
         whole = np.array([self.ids.get(p, -1) for p in pieces], np.int32)
         first = (np.cumsum(sizes) - sizes)[sizes > 0]
         # One entry more than bytes: the place that stands for no neighbour.
         token = np.append(self._bytes[np.frombuffer(b"".join(pieces), np.uint8)], -1).astype(np.int32)
-        before, after = np.arange(-1, n), np.arange(1, n + 2)
+        before, after = np.arange(-1, n, dtype=np.int32), np.arange(1, n + 2, dtype=np.int32)
         before[first], after[first[1:] - 1], after[n - 1:] = n, n, n
         # A piece that is a token itself takes its id without merging.
         done = whole[word] >= 0
         token[:n][done], token[first] = -1, np.where(whole[sizes > 0] >= 0, whole[sizes > 0], token[first])
-        self._replay(token, before, after, word, np.flatnonzero(~done))
+        self._replay(token, before, after, word, np.flatnonzero(~done).astype(np.int32))
         kept = token[:n] >= 0
         ends = np.concatenate([[0], np.cumsum(np.bincount(word[kept], minlength=len(pieces)))])
         return pa.ListArray.from_arrays(ends.astype(np.int32), token[:n][kept])
@@ -142,29 +142,27 @@ def encoded(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     ranks = _ranks(tokenizer_dir)
     narrow = docs.select("doc_id", "text")
 
-    def encode_block(block: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_block(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(SPLIT).findall
         numbers: dict[str, int] = defaultdict(count().__next__)
-        texts = [[np.fromiter(map(numbers.__getitem__, split(text.as_py() or "")), np.int32) for text in batch.column(1)]
-                 for batch in block]
+        texts = [[np.fromiter(map(numbers.__getitem__, split(text.as_py() or "")), np.int32) for text in part.column(1)]
+                 for part in parts]
         ids = _merges(ranks)[0].encode([piece.encode() for piece in numbers])
-        for batch, pieces in zip(block, texts):
-            for k in range(0, len(pieces), ROWS):
-                part = pieces[k:k + ROWS]
-                found = ids.take(pa.array(np.concatenate(part)))
-                ends = found.offsets.to_numpy()[np.cumsum([0, *map(len, part)])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(k, ROWS), pa.ListArray.from_arrays(pa.array(ends), found.values)],
-                    ["doc_id", "ids"])
+        for part, pieces in zip(parts, texts):
+            found = ids.take(pa.array(np.concatenate(pieces)))
+            ends = found.offsets.to_numpy()[np.cumsum([0, *map(len, pieces)])]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.ListArray.from_arrays(pa.array(ends), found.values)], ["doc_id", "ids"])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = [], 0
         for batch in batches:
-            block.append(batch)
-            size += batch.nbytes
-            if size >= BLOCK:
-                yield from encode_block(block)
-                block, size = [], 0
+            for k in range(0, batch.num_rows, ROWS):
+                block.append(batch.slice(k, ROWS))
+                size += block[-1].nbytes
+                if size >= BLOCK:
+                    yield from encode_block(block)
+                    block, size = [], 0
         yield from encode_block(block)
 
     return narrow.mapInArrow(encode, f"doc_id {dict(narrow.dtypes)['doc_id']}, ids array<int>")
