@@ -50,18 +50,19 @@ def _probes(segments: int, radius: int):
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for query in batch.column(0).to_pylist():
+            for k, query in enumerate(batch.column(0).to_pylist()):
                 values = np.frombuffer(query, ">u2")[:, None] ^ masks
+                same = batch.slice(k, 1).take(pa.array(np.zeros(values.size, np.int32)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([query]).take(pa.array(np.zeros(values.size, np.int32))),
-                     pa.array(np.repeat(np.arange(segments, dtype=np.int32), len(masks))),
-                     pa.array(values.ravel().astype(np.int32))], ["query", "segment", "value"])
+                    [*same.columns, pa.array(np.repeat(np.arange(segments, dtype=np.int32), len(masks))),
+                     pa.array(values.ravel().astype(np.int32))], ["query", "within", "segment", "value"])
 
     return probe
 
 
 def _verified(segments: int, radius: int, k: int):
-    """Function from (segment, queries, codes, ids) to the nearest codes of each query.
+    """Function from (segment, queries, codes) to the nearest codes of each query,
+    ``k`` at most from a batch and none farther than the query still needs.
 
     A pair is taken in the first of its segments with the smallest distance, so
     that it comes up once in the whole search.
@@ -69,29 +70,40 @@ def _verified(segments: int, radius: int, k: int):
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            queries, codes, ids, counts, distances = [], [], [], [], []
+            numbers: dict[bytes, int] = {}
+            found = [np.empty((4, 0), np.int64)]
+            codes = [np.empty((0, segments), np.uint16)]
             for segment, asking, held in zip(*(batch.column(c).to_pylist() for c in range(3))):
-                one = np.frombuffer(b"".join(asking), np.uint16).reshape(-1, 1, segments)
+                one = np.frombuffer(b"".join(a["query"] for a in asking), np.uint16).reshape(-1, 1, segments)
                 two = np.frombuffer(b"".join(h["code"] for h in held), np.uint16).reshape(1, -1, segments)
+                number = np.array([numbers.setdefault(a["query"], len(numbers)) for a in asking])
+                within = np.array([a["within"] for a in asking])[:, None]
+                ids, counts = np.array([h["id"] for h in held]), np.array([h["n"] for h in held])
                 for low in range(0, len(one), 64):
                     apart = np.bitwise_count(one[low:low + 64] ^ two)
                     total = apart.sum(axis=2, dtype=np.int32)
-                    q, c = np.nonzero((apart.min(axis=2) == radius) & (apart.argmin(axis=2) == segment))
-                    for own in np.split(np.arange(len(q)), np.flatnonzero(np.diff(q)) + 1):
-                        near = own[np.lexsort(([held[x]["id"] for x in c[own]], total[q[own], c[own]]))[:k]]
-                        queries += [asking[low + x] for x in q[near]]
-                        codes += [held[x]["code"] for x in c[near]]
-                        ids += [held[x]["id"] for x in c[near]]
-                        counts += [held[x]["n"] for x in c[near]]
-                        distances += total[q[near], c[near]].tolist()
+                    q, c = np.nonzero((total <= within[low:low + 64]) & (apart.min(axis=2) == radius)
+                                      & (apart.argmin(axis=2) == segment))
+                    found.append(np.stack([number[low + q], total[q, c], ids[c], counts[c]]))
+                    codes.append(two[0, c])
+                found, codes = _best(np.concatenate(found, axis=1), np.concatenate(codes), k)
+            query, distance, ids, counts = np.concatenate(found, axis=1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(queries, pa.binary()), pa.array(codes, pa.binary()), pa.array(ids, pa.int64()),
-                 pa.array(counts, pa.int64()), pa.array(distances, pa.int32())],
-                ["query", "code", "id", "n", "distance"])
+                [pa.array(list(numbers), pa.binary()).take(pa.array(query)),
+                 pa.array([code.tobytes() for code in np.concatenate(codes)], pa.binary()), pa.array(ids),
+                 pa.array(counts), pa.array(distance.astype(np.int32))], ["query", "code", "id", "n", "distance"])
 
     return verify
 
 
+def _best(found: np.ndarray, codes: np.ndarray, k: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The ``k`` nearest codes of each query, of equal distances the smaller ids."""
+    order = np.lexsort((found[2], found[1], found[0]))
+    query = found[0][order]
+    kept = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+    return [found[:, kept]], [codes[kept]]
+
+
 def nearest(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query_id, rank`` (from 1), ``id`` and ``distance`` of the ``k`` codes
     nearest to each query.  Both tables have ``id`` and ``code``."""
@@ -114,14 +126,16 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         distinct.select("code", "id", "n", block.alias("block"), segment_values("code"))
         .groupBy("segment", "value", "block").agg(F.collect_list(F.struct("code", "id", "n")).alias("held")), "index")
 
-    waiting = scratch.keep(asked.select("query").distinct(), "waiting-0")
+    # ``within``: the distance of a query's k-th code so far, which farther ones can't beat.
+    waiting = scratch.keep(asked.select("query", F.lit(segments * BITS).alias("within")).distinct(), "waiting-0")
     found, done = None, []
     for radius in range(BITS + 1):
-        probes = waiting.select("query").mapInArrow(
-            _probes(segments, radius), "query binary, segment int, value int")
+        probes = waiting.mapInArrow(_probes(segments, radius), "query binary, within int, segment int, value int")
         part = F.pmod(F.xxhash64("query"), F.lit(max(1, waiting.count() // BLOCK)))
-        asking = probes.groupBy("segment", "value", part.alias("part")).agg(F.collect_list("query").alias("asking"))
-        hits = asking.join(index, ["segment", "value"]).select("segment", "asking", "held").mapInArrow(
+        asking = probes.groupBy("segment", "value", part.alias("part")).agg(
+            F.collect_list(F.struct("query", "within")).alias("asking"))
+        # Rows hold blocks of codes, so even a short index is too large to broadcast.
+        hits = asking.join(index.hint("merge"), ["segment", "value"]).select("segment", "asking", "held").mapInArrow(
             _verified(segments, radius, k), "query binary, code binary, id long, n long, distance int")
         if found is not None:
             hits = hits.union(found.join(waiting, "query", "left_semi"))
@@ -129,10 +143,15 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         found = scratch.keep(hits.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
                              .drop("place"), f"found-{radius}")
         covered = F.col("distance") < segments * (radius + 1)
-        ready = found.groupBy("query").agg(F.sum(F.when(covered, F.col("n"))).alias("n")).where(
-            F.col("n") >= k).select("query") if radius < BITS else waiting
+        state = waiting.join(found.groupBy("query").agg(
+            F.sum(F.when(covered, F.col("n"))).alias("covered"), F.count("*").alias("codes"),
+            F.max("distance").alias("farthest")), "query", "left").select(
+            "query", F.when(F.col("codes") >= k, F.col("farthest")).otherwise(F.col("within")).alias("within"),
+            (F.coalesce("covered", F.lit(0)) >= k).alias("ready"))
+        state = scratch.keep(state, f"state-{radius}")
+        ready = state.where("ready") if radius < BITS else state
         done.append(found.join(ready, "query", "left_semi"))
-        waiting = scratch.keep(waiting.join(ready, "query", "left_anti"), f"waiting-{radius + 1}")
+        waiting = scratch.keep(state.where("NOT ready").select("query", "within"), f"waiting-{radius + 1}")
         if waiting.isEmpty():
             break
     nearest_codes = done[0]
