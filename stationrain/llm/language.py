@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 PROFILE = 400  # n-grams in a profile
 UNKNOWN = "und"
 _NONE = np.int64(0x1FFFFF)  # no code point: fills the places of shorter n-grams
-_PIECE = 1 << 20
+_PIECE = 1 << 20  # characters held as numbers at a time
 
 
 @lru_cache(maxsize=1)
@@ -34,22 +34,27 @@ def _letters() -> np.ndarray:
     return np.where([chr(c).isalpha() for c in codes], codes, 0)
 
 
-def ngrams(text: str) -> np.ndarray:
-    """All n-grams of a text as numbers."""
-    codes = _letters()[np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)]
-    codes = np.concatenate([[0], codes, [0]])
-    codes = codes[np.concatenate([[True], (codes[1:] != 0) | (codes[:-1] != 0)])]
-    one, two, three = codes[codes != 0], (codes[:-1] << 21) | codes[1:], codes[2:]
-    return np.concatenate([
-        (_NONE << 42) | (_NONE << 21) | one, (_NONE << 42) | two,
-        ((two[:-1] << 21) | three)[codes[1:-1] != 0]])
+def ngrams(text: str) -> Iterator[np.ndarray]:
+    """All n-grams of a text as numbers, piece by piece: each piece begins with
+    the end of the one before, so that no n-gram depends on where they meet."""
+    text, known = text.lower(), np.zeros(1, np.int64)
+    for at in range(0, len(text) + 1, _PIECE):
+        piece = np.frombuffer(text[at:at + _PIECE].encode("utf-32-le", "replace"), np.uint32)
+        codes = np.concatenate([known, _letters()[piece], [0] if at + _PIECE > len(text) else []]).astype(np.int64)
+        codes = codes[np.concatenate([[True], (codes[1:] != 0) | (codes[:-1] != 0)])]
+        new = codes[len(known):]
+        pairs = (codes[:-1] << 21) | codes[1:]
+        triples = ((pairs[:-1] << 21) | codes[2:])[codes[1:-1] != 0]
+        if len(known) == 2:  # the pair that both pieces hold
+            pairs = pairs[1:]
+        yield np.concatenate([(_NONE << 42) | (_NONE << 21) | new[new != 0], (_NONE << 42) | pairs, triples])
+        known = codes[-2:]
 
 
 def counted(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams of a text and their counts, in pieces if it is long."""
-    if len(text) <= _PIECE:
-        return np.unique(ngrams(text), return_counts=True)
-    return merged([counted(text[k:k + _PIECE]) for k in range(0, len(text), _PIECE)])
+    """Distinct n-grams of a text and their counts."""
+    parts = [np.unique(grams, return_counts=True) for grams in ngrams(text)]
+    return parts[0] if len(parts) == 1 else merged(parts)
 
 
 def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
