@@ -8,11 +8,14 @@ documents; rates follow from the steps taken so far and are never gathered.
 
 A null or empty text has no tokens and its membership rests on that alone.
 Repeated rows are rated one by one.  Without labelled documents each domain is
-equally likely for every document.
+equally likely for every document.  A domain that no labelled document shows
+can't be recognised; its share goes to the others in proportion to theirs.
+An empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -26,9 +29,11 @@ from pyspark.sql import functions as F
 from stationrain.llm.scratch import Scratch
 from stationrain.llm.words import word_hashes
 
-#: Labelled documents that the classifier learns from at most, words it looks at.
-TRAINING_ROWS, TELLING_WORDS = 20_000, 200
+#: Labelled documents that the classifier learns from at most, words it looks at
+#: for each domain.
+TRAINING_ROWS, TELLING_WORDS = 20_000, 100
 STEPS = 40
+_log = logging.getLogger(__name__)
 _KINDS = {"symbols": b"#$%&*|<>~^=_{}[]", "marks": b"!?", "digits": b"0123456789",
           "capitals": bytes(range(65, 91)), "breaks": b"\n"}
 
@@ -76,14 +81,15 @@ def label_domains(labels: DataFrame) -> DataFrame:
 
 def fit_domains(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DomainModel | None:
     """Learn from documents (``doc_id, text``) whose ``domain`` the table
-    ``labels`` gives; from an even sample if there are over ``TRAINING_ROWS``."""
+    ``labels`` gives; from an even sample if there are over ``TRAINING_ROWS``.
+    Copies of a text count once in a domain."""
     labels = labels.where("domain IS NOT NULL").dropDuplicates(["doc_id"])
     known = labels.count()
     if known > TRAINING_ROWS:
         share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
         labels = labels.where(share < int(1_000_000 * TRAINING_ROWS / known))
     sample = scratch.keep(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-                          .join(labels, "doc_id").select("domain", "text"), "labelled")
+                          .join(labels, "doc_id").select("domain", "text").distinct(), "labelled")
     sizes = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().collect()}
     domains = sorted(sizes)
     if len(domains) < 2:
@@ -100,18 +106,20 @@ def fit_domains(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DomainM
                 yield pa.RecordBatch.from_pydict(
                     {"domain": [domain] * len(found), "word": found.view(np.int64), "n": n.astype(np.int64)})
 
-    # Words whose share of documents differs most between a domain and the rest.
+    # For each domain, the words that most exceed their expected share of its documents.
     counts = sample.mapInArrow(count_words, "domain string, word long, n long").groupBy("word").agg(
         F.sum("n").alias("n"), *[F.sum(F.when(F.col("domain") == d, F.col("n")).otherwise(0)).alias(f"n{k}")
                                  for k, d in enumerate(domains)]).where("n >= 5")
+    counts = scratch.keep(counts, "words")
     total = sum(sizes.values())
 
-    def surprise(k: int, domain: str):
+    telling: set[int] = set()
+    for k, domain in enumerate(domains):
         expected = F.col("n") * (sizes[domain] / total)
-        return F.pow(F.col(f"n{k}") - expected, 2) / (expected + 1)
-
-    top = counts.orderBy(F.desc(F.greatest(*[surprise(k, d) for k, d in enumerate(domains)])), "word")
-    telling = np.sort(np.array([r["word"] for r in top.limit(TELLING_WORDS).collect()], np.int64).view(np.uint64))
+        excess = F.greatest(F.col(f"n{k}") - expected, F.lit(0.0))
+        top = counts.orderBy(F.desc(excess * excess / (expected + 1)), "word").limit(TELLING_WORDS)
+        telling.update(r["word"] for r in top.select("word").collect())
+    telling = np.sort(np.array(list(telling), np.int64).view(np.uint64))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,11 +146,16 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float])
     by domain) and ``rate``.
 
     ``labels`` has ``doc_id`` and ``domain``; ``targets`` gives each domain's
-    share of the expected tokens, whose total stays as it is.
+    share of the expected tokens, whose total stays as it is.  If the targets
+    can't be met, the nearest rates found are returned and a warning is logged.
     """
     scratch = Scratch(docs.sparkSession, "mixing")
     model = fit_domains(docs, labels, scratch)
     domains = model.domains if model else sorted(targets)
+    wanted = np.array([targets.get(d, 0.0) for d in domains])
+    if wanted.sum() <= 0:
+        raise ValueError(f"no target for any of the domains {domains}")
+    wanted *= sum(targets.values()) / wanted.sum()
     columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
     stored = docs.select(columns, F.col("text").cast("binary").alias("text"))
     kind = stored.schema["document"].dataType.simpleString()
@@ -177,11 +190,13 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float])
             whole[r["place"]] = r["value"]
         held, bend = whole[:len(domains)], whole[len(domains):].reshape(len(domains), -1)
         if goal is None:
-            goal = held.sum() * np.array([targets.get(d, 0.0) for d in domains])
+            goal = held.sum() * wanted
         if np.abs(goal - held).max() <= 1e-3 * max(goal.sum(), 1.0):
             break
         # The gradient, scaled by the curvature over documents still in use.
         steps.append(np.linalg.lstsq(bend + 1e-6 * np.trace(bend) * np.eye(len(domains)), goal - held, rcond=None)[0])
+    else:
+        _log.warning("after %d steps the expected tokens are %s, the targets %s", STEPS, held.round(), goal.round())
 
     def rated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -260,6 +260,23 @@ def test_languages_are_told_apart(spark):
     assert {r["lang_pred"] for r in language.identified(frame, nothing).collect()} == {"und"}
 
 
+def test_language_counts_do_not_depend_on_pieces(monkeypatch):
+    rng = random.Random(4)
+    for text in ["", "a", "--", "ab", *("".join(rng.choices("abÜΣ -1中", k=n)) for n in (7, 64, 65, 500))]:
+        letters = re.sub(r"[^\w]+|[\d_]+", " ", text.lower())
+        letters = re.sub(" +", " ", f" {letters} ")
+        expected = Counter(letters.replace(" ", ""))
+        expected.update(letters[k:k + 2] for k in range(len(letters) - 1))
+        expected.update(t for k in range(len(letters) - 2) if (t := letters[k:k + 3])[1] != " ")
+        whole = language.counted(text)
+        assert sorted(whole[1]) == sorted(expected.values())
+        for size in (1, 2, 3, 64):
+            monkeypatch.setattr(language, "_PIECE", size)
+            grams, counts = language.counted(text)
+            assert grams.tolist() == whole[0].tolist() and counts.tolist() == whole[1].tolist()
+        monkeypatch.undo()
+
+
 def test_quality_counts_and_host_verdicts(docs, empty, texts):
     rows = {r["document"]["doc_id"]: r for r in host_rules.judge(docs).collect()}
     for k, text in enumerate(texts):
@@ -297,3 +314,30 @@ def test_mixing_reaches_its_targets(spark, empty):
     right = sum((r["membership"]["bad"] > 0.5) == (r["document"]["doc_id"] % 3 == 0) for r in mixed)
     assert right > 290
     assert mixing.mix_documents(empty, labels, {"good": 1.0}).count() == 0
+
+
+def test_copies_of_a_labelled_text_leave_other_domains_their_words(spark):
+    rng = random.Random(3)
+    rows, labels = [], []
+    for k in range(300):
+        domain = ("good", "low", "toxic")[k % 3]
+        rows.append((k, _words(rng, 40) + {"good": "", "low": " cheapword", "toxic": " meanword"}[domain], "en", None, 0))
+        labels.append((k, domain))
+    copied = " ".join(f"copied{k}" for k in range(400))
+    for k in range(300, 900):
+        rows.append((k, copied, "en", None, 0))
+        labels.append((k, "low"))
+    rows += [(900, None, "en", None, 0), (901, "", "en", None, 0), (902, "word " * 300_000, "en", None, 0)]
+    marks = spark.createDataFrame(labels, "doc_id long, domain string")
+    targets = {"good": 0.5, "low": 0.2, "toxic": 0.1, "unseen": 0.2}
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, SCHEMA), marks, targets).collect()
+    assert len(mixed) == len(rows)
+    likeliest = {r["document"]["doc_id"]: max(r["membership"], key=r["membership"].get) for r in mixed}
+    assert sum(likeliest[k] == "toxic" for k in range(2, 300, 3)) >= 97
+    assert {r["tokens"] for r in mixed if r["document"]["doc_id"] in (900, 901)} == {0}
+    # The share of a domain without labelled documents goes to the others.
+    total = sum(r["tokens"] for r in mixed)
+    used = sum(r["tokens"] * r["rate"] for r in mixed)
+    assert used / total == pytest.approx(1, abs=0.01)
+    with pytest.raises(ValueError):
+        mixing.mix_documents(spark.createDataFrame(rows, SCHEMA), marks, {"unseen": 1.0})
