@@ -22,7 +22,8 @@ from stationrain.operators.model import (ForestSettings, RainModel, fit_rain_mod
                                          load_model)
 from stationrain.operators.serving import (SCORED_COLUMNS, SCORED_SCHEMA, feature_rows,
                                            serving_rows)
-from stationrain.plans import backfill, enrich, monitoring, refresh, scoring, top_up, training
+from stationrain.plans import (archive, backfill, enrich, monitoring, refresh, repair, scoring, top_up,
+                               training)
 from stationrain.schemas import (ARCHIVE_VARIABLES, DAILY_PANEL, ENRICHED_COLUMNS, PANEL_COLUMNS,
                                  STATION_DAYS)
 from stationrain.session import workspace
@@ -127,7 +128,7 @@ def _report(spark: SparkSession, folder: str, job: str, report: dict) -> None:
 
 def run_reports(spark: SparkSession, folder: str, job: str) -> DataFrame:
     """``reported_at`` and the counts (JSON) of all runs of ``job``: ``backfill``,
-    ``enrich``, ``top_up`` or ``training_panel``."""
+    ``enrich``, ``top_up``, ``training_panel`` or ``repair``."""
     return spark.read.parquet(workspace(spark, folder, job, "reports")).orderBy("reported_at")
 
 
@@ -409,6 +410,24 @@ def refresh_training_panel(spark: SparkSession, folder: str, as_of: dt.date = TO
     return read_published(spark, f"{ws}/panel").select(*ENRICHED_COLUMNS)
 
 
+def repair_panel_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel with its missing days and values taken from the hourly archive and
+    the station catalog; the versions before stay as backups."""
+    t = _tables(spark, folder)
+    published = workspace(spark, folder, "repair", "panel")
+    _report(spark, folder, "repair", repair.repair_panel(
+        t.station_days, t.hourly_readings, t.station_allowlist, t.state_allowlist, published))
+    return read_published(spark, published)
+
+
+def update_hourly_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hour's latest weather and humidity, from stored readings and landed payloads."""
+    t = _tables(spark, folder)
+    ws = workspace(spark, folder, "hourly_archive")
+    archive.update_archive(t.hourly_readings, t.archive_payloads, f"{ws}/hours", f"{ws}/payloads_set_aside")
+    return read_published(spark, f"{ws}/hours")
+
+
 def merge_audit(spark: SparkSession, folder: str, as_of: dt.date = TOP_UP_AS_OF) -> DataFrame:
     """Counts the top-up reports for the panel as given."""
     return top_up.merge_audit(_top_up_inputs(spark, folder, _tables(spark, folder).station_days, as_of))
@@ -476,6 +495,19 @@ def evaluate_rain_occurrence(spark: SparkSession, folder: str) -> DataFrame:
     return training.evaluate_occurrence(_model(spark, folder), _prepared(spark, folder, "17"))
 
 
+def choose_rain_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Rain versus no rain under the live, the evaluation and the best cut-off, which
+    is stored with the saved model."""
+    model = _model(spark, folder)
+    saved = latest_version(spark, _bundle_path(spark, folder, "17"))
+    return training.compare_cutoffs(model, _prepared(spark, folder, "17"), f"{saved}/rain_cutoffs")
+
+
+def value_of_fetched_variables(spark: SparkSession, folder: str) -> DataFrame:
+    """What each variable of the archive adds to the rainfall model."""
+    return training.value_of_variables(_prepared(spark, folder, "17"))
+
+
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Importance ranking of the saved 17-feature model."""
     _model(spark, folder)

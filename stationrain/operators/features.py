@@ -21,6 +21,12 @@ FEATURES_17 = ["avg_temp", "min_temp", "max_temp", "temp_range", "humidity", "de
 FEATURES_15 = [f for f in FEATURES_17 if f not in ("humidity", "dew_point")]
 LAGS = ["rain_yesterday", "rain_mean_7"]
 FEATURE_SETS = {"17": FEATURES_17, "15": FEATURES_15, "19": FEATURES_17 + LAGS}
+#: The features that each variable of the archive gives.
+FETCHED = {"temperature": ["avg_temp", "min_temp", "max_temp", "temp_range"], "pressure": ["air_pressure"],
+           "wind": ["wind_speed"], "humidity": ["humidity", "dew_point"]}
+#: Feature sets without those of one variable.
+WITHOUT = {variable: f"17 without {variable}" for variable in FETCHED}
+FEATURE_SETS |= {WITHOUT[v]: [f for f in FEATURES_17 if f not in names] for v, names in FETCHED.items()}
 DATA_COLUMNS = {"17": ENRICHED_COLUMNS, "15": PANEL_COLUMNS, "19": ENRICHED_COLUMNS}
 CATEGORICAL = ["season", "state", "district"]
 LABEL = "rainfall"

@@ -39,12 +39,13 @@ def latest_readings(hourly: DataFrame, variables: list[str],
                          *[F.col("_r")[v].alias(v) for v in variables])
 
 
-def daily_weather_of(readings: DataFrame, keys: tuple[str, ...] = ("station_name", "date_of_record")
-                     ) -> DataFrame:
+def daily_weather_of(readings: DataFrame, keys: tuple[str, ...] = ("station_name", "date_of_record"),
+                     no_rain_reading: float | None = 0.0) -> DataFrame:
     """Daily weather from already de-duplicated readings, grouped by ``keys``.
 
     Means ignore nulls and are null without values; rainfall is the sum,
-    0.0 when the day has no precipitation reading.  Partial days are kept.
+    ``no_rain_reading`` when the day has no precipitation reading.  Partial days
+    are kept.
     """
     return readings.groupBy(*keys).agg(
         tenths_mean(F.col("temperature_2m")).alias("avg_temp"),
@@ -52,7 +53,7 @@ def daily_weather_of(readings: DataFrame, keys: tuple[str, ...] = ("station_name
         round_tenth(F.max("temperature_2m")).alias("max_temp"),
         tenths_mean(F.col("wind_speed_10m")).alias("wind_speed"),
         tenths_mean(F.col("pressure_msl")).alias("air_pressure"),
-        tenths_sum(F.col("precipitation")).alias("rainfall"),
+        tenths_sum(F.col("precipitation"), no_rain_reading).alias("rainfall"),
         F.count(F.lit(1)).alias("readings"))
 
 

@@ -11,16 +11,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationrain.functions.measures import rain_flag
-from stationrain.operators.features import holdout_split, prepare_rows
+from stationrain.operators.features import WITHOUT, holdout_split, prepare_rows
 from stationrain.operators.metrics import (classification_metrics, confusion_counts,
                                            regression_metrics, with_gap)
 from stationrain.operators.model import (BoostingSettings, ForestSettings, RainModel, fit_indexer,
                                          fit_rain_model, load_model, save_model)
-from stationrain.sources.sinks import new_version
+from stationrain.sources.sinks import append_table, new_version
 
 
 def prepared_split(panel: DataFrame, feature_set: str = "17", seed: int = 42,
@@ -84,6 +84,69 @@ def evaluate_occurrence(model: RainModel, prepared: DataFrame, threshold: float
         "accuracy", "precision", "recall", "f1", "binary_r2").orderBy("split")
 
 
+#: Amounts above which a day is called rainy: by the live verdict and in evaluations.
+CUTOFFS = {"live": 0.0, "evaluation": 1.0}
+
+
+def best_cutoff(scored: DataFrame, threshold: float = 1.0) -> float:
+    """The predicted amount above which calling a day rainy gives the highest F1 on
+    the train rows, among ``CUTOFFS`` and all their predictions; the largest if equal.
+
+    A day was rainy above ``threshold``.  Rows are counted for each prediction and
+    summed from the highest down, range by range, so no task holds them all.
+    """
+    spark = scored.sparkSession
+    rainy = rain_flag(F.col("label"), threshold)
+    fixed = spark.createDataFrame([(c, 0, 0) for c in CUTOFFS.values()], "cutoff double, rainy long, dry long")
+    counts = scored.where("split = 'train'").select(
+        F.col("prediction").alias("cutoff"), rainy.cast("long").alias("rainy"), (1 - rainy).cast("long").alias("dry"))
+    ordered = (counts.unionByName(fixed).groupBy("cutoff").agg(F.sum("rainy").alias("rainy"), F.sum("dry").alias("dry"))
+               .orderBy("cutoff").withColumn("_range", F.spark_partition_id()).checkpoint())
+    # One row for each range of predictions.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ordered.groupBy("_range").agg(F.sum("rainy").alias("_rainy"), F.sum("dry").alias("_dry"))
+    starts = ranges.select("_range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("_rainy", "_dry")])
+    totals = ranges.agg(F.sum("_rainy").alias("rainy"), F.sum("_dry").alias("dry")).first()
+    upto = Window.partitionBy("_range").orderBy("cutoff")
+    called = ordered.join(F.broadcast(starts), "_range").select(
+        "cutoff", (totals["rainy"] - F.col("_rainy") - F.sum("rainy").over(upto)).alias("tp"),
+        (totals["dry"] - F.col("_dry") - F.sum("dry").over(upto)).alias("fp"))
+    f1 = F.coalesce(F.try_divide(2.0 * F.col("tp"), F.col("tp") + F.col("fp") + totals["rainy"]), F.lit(0.0))
+    return called.agg(F.max(F.struct(f1.alias("f1"), "cutoff"))["cutoff"]).first()[0]
+
+
+def compare_cutoffs(model: RainModel, prepared: DataFrame, store_path: str, threshold: float = 1.0) -> DataFrame:
+    """Rain versus no rain per split under ``CUTOFFS`` and the best cut-off, which is
+    added to the log of chosen ones under ``store_path``."""
+    scored = model.predict(prepared).select("split", "label", "prediction").checkpoint()
+    cutoffs = {**CUTOFFS, "chosen": best_cutoff(scored, threshold)}
+    named = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.lit(cutoff).alias("cutoff"))
+                                for name, cutoff in cutoffs.items()])).alias("_cutoff")
+    # As flags, both sides are compared with the same threshold.
+    flags = scored.select("split", named, rain_flag(F.col("label"), threshold).alias("label"), "prediction").select(
+        "split", "_cutoff.*", "label", (F.col("prediction") > F.col("_cutoff.cutoff")).cast("int").alias("prediction"))
+    report = classification_metrics(confusion_counts(flags, 0.5, by=["name", "split", "cutoff"])).select(
+        "name", "split", "cutoff", "tn", "fp", "fn", "tp", "precision", "recall", "f1")
+    append_table(scored.sparkSession.createDataFrame([(cutoffs["chosen"],)], "cutoff double").withColumn(
+        "chosen_at", F.localtimestamp()).coalesce(1), store_path)
+    return report
+
+
+def value_of_variables(prepared: DataFrame, settings: ForestSettings | None = None) -> DataFrame:
+    """Test errors of forests that learn from the same rows, each without the
+    features of one fetched variable, and how much R² its absence costs."""
+    prepared = prepared.checkpoint()
+    indexer = fit_indexer(prepared)
+    test, reports = prepared.where("split = 'test'"), []
+    for left_out, feature_set in {"none": "17", **WITHOUT}.items():
+        model = fit_rain_model(prepared, feature_set, settings, indexer)
+        reports.append(regression_metrics(model.predict(test), by=[]).select(
+            F.lit(left_out).alias("left_out"), F.col("rows").alias("test_rows"), "mae", "rmse", "r2"))
+    report = reduce(DataFrame.unionByName, reports).checkpoint()
+    full = report.where("left_out = 'none'").first()["r2"]
+    return report.withColumn("r2_loss", F.lit(full).cast("double") - F.col("r2"))
+
+
 def predictions(model: RainModel, prepared: DataFrame) -> DataFrame:
     """sheet_row, split, actual rainfall and the model's prediction."""
     return model.predict(prepared).select(

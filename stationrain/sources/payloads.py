@@ -83,8 +83,8 @@ def decode_archive(payloads: DataFrame, kind: str,
     """One row per delivered hourly reading of the good payloads of ``kind``,
     and the payloads set aside with their reason.
 
-    Rows: ``payload_id, station_name, landed_at, time`` and the kind's
-    variables.  A payload landed twice gives its rows under each payload_id.
+    Rows: ``payload_id, station_name, landed_at, place`` (in the arrays, from 0),
+    ``time`` and the kind's variables.  A payload landed twice gives its rows under each payload_id.
     One with an hour that can't be read is set aside whole: its values can't all
     be placed.  With ``strict=True`` a bad payload fails the decode instead (this runs a
     small job that looks for one).
@@ -95,8 +95,9 @@ def decode_archive(payloads: DataFrame, kind: str,
     classified = classified.withColumn("status", F.when(
         (F.col("status") == OK) & ~readable, UNREADABLE_TIME).otherwise(F.col("status")))
     rows = (classified.where(F.col("status") == OK)
+            .withColumn("place", F.sequence(F.lit(0), F.size("time") - 1))
             .select("payload_id", "station_name", "landed_at",
-                    F.inline(F.arrays_zip(F.col("time"), *[F.col(v) for v in variables])))
+                    F.inline(F.arrays_zip(F.col("place"), F.col("time"), *[F.col(v) for v in variables])))
             .withColumns({"time": F.col("time").try_cast("timestamp_ntz"),
                           **{v: F.col(v).try_cast("double") for v in variables}}))
     rejects = (classified.where(~F.col("status").isin(OK, EMPTY))
@@ -227,9 +228,10 @@ def archive_rows_sql(kind: str) -> str:
         f"unnest(CAST(json_extract(body, '$.hourly.{v}') AS DOUBLE[])) AS {v}"
         for v in ARCHIVE_VARIABLES[kind])
     return f"""
-    SELECT payload_id, station_name, landed_at, strptime(t, '%Y-%m-%dT%H:%M') AS time,
+    SELECT payload_id, station_name, landed_at, place, strptime(t, '%Y-%m-%dT%H:%M') AS time,
            {', '.join(ARCHIVE_VARIABLES[kind])}
     FROM (SELECT payload_id, station_name, landed_at,
+                 unnest(range(json_array_length(body, '$.hourly.time')::BIGINT)) AS place,
                  unnest(CAST(json_extract(body, '$.hourly.time') AS VARCHAR[])) AS t, {unnests}
           FROM (SELECT * FROM archive_payloads
                 WHERE kind = '{kind}' AND body IS NOT NULL AND json_valid(body)) p
