@@ -99,6 +99,7 @@ d AS (SELECT w.* REPLACE (CASE WHEN wet.station_name IS NOT NULL THEN rainfall E
 p AS (SELECT station_name, date_of_record, {', '.join(texts + own)}
       FROM (SELECT *, row_number() OVER (PARTITION BY station_name, date_of_record ORDER BY sheet_row) AS rn
             FROM station_days) WHERE rn = 1)
+SELECT {', '.join(PANEL_COLUMNS)}, repair FROM (
 SELECT p.station_name, p.date_of_record, {old},
        CASE WHEN {filled} THEN 'completed' ELSE 'kept' END AS repair
 FROM p LEFT JOIN catalog c ON c.station_name = p.station_name
@@ -107,7 +108,7 @@ UNION ALL
 SELECT d.station_name, d.date_of_record, {new}, 'added'
 FROM d JOIN valid c ON c.station_name = d.station_name
 WHERE d.rainfall IS NOT NULL AND d.date_of_record > c.first_date AND d.date_of_record < c.last_date
-  AND NOT EXISTS (SELECT 1 FROM p WHERE p.station_name = d.station_name AND p.date_of_record = d.date_of_record)
+  AND NOT EXISTS (SELECT 1 FROM p WHERE p.station_name = d.station_name AND p.date_of_record = d.date_of_record))
 """
 
 
