@@ -390,12 +390,10 @@ def top_up_panel(spark: SparkSession, folder: str, as_of: dt.date = TOP_UP_AS_OF
     t = _tables(spark, folder)
     ws = workspace(spark, folder, "top_up")
     published = f"{ws}/panel"
-    history = read_published(spark, published) if published_versions(spark, published) \
-        else t.station_days
     _report(spark, folder, "top_up", top_up.top_up(
-        spark, history, t.hourly_readings, t.station_allowlist, t.state_allowlist, as_of, published))
+        spark, t.station_days, t.hourly_readings, t.station_allowlist, t.state_allowlist, as_of, published))
     if not published_versions(spark, published):
-        return history.select(*PANEL_COLUMNS)
+        return t.station_days.select(*PANEL_COLUMNS)
     return read_published(spark, published).select(*PANEL_COLUMNS).orderBy("station_name", "date_of_record")
 
 

@@ -23,8 +23,8 @@ from stationrain.operators.rollup import DAILY_HUMIDITY_SQL, daily_humidity
 from stationrain.plans.enrich import ENRICHED_PANEL_CTE, humidity_sources
 from stationrain.plans.top_up import TOP_UP_PANEL_SQL, new_rows
 from stationrain.schemas import ENRICHED_COLUMNS, KEY, PANEL_COLUMNS
-from stationrain.sources.sinks import (append_table, new_version, publish_with_backup, published_versions,
-                                       read_published)
+from stationrain.sources.sinks import (append_table, new_version, publish_added, publish_with_backup,
+                                       published_versions, read_published)
 
 
 def humidity_by_day(panel: DataFrame, cache: DataFrame, payloads: DataFrame,
@@ -60,7 +60,7 @@ def refresh_panel(spark: SparkSession, first_panel: DataFrame, hourly: DataFrame
         humidity, rejects = humidity_by_day(history, cache, payloads, hourly)
         append_table(rejects.withColumn("set_aside_at", F.localtimestamp()), rejects_path)
         rows = join_humidity(rows, humidity)
-        publish_with_backup(history.unionByName(rows) if started else rows, publish_path)
+        (publish_added if started else publish_with_backup)(rows.select("sheet_row", *ENRICHED_COLUMNS), publish_path)
     return report | enrichment_coverage(read_published(spark, publish_path)).first().asDict()
 
 

@@ -2,7 +2,7 @@
 
 For each valid station the rollup covers the days after its last recorded
 day up to the archive lag before ``as_of``.  Existing rows always win over
-new ones (keep-first with history first), the result is sorted by station
+new ones (keep-first with history first), what is written is sorted by station
 and day, and the previous version is kept as a backup.  Running it again
 with the same ``as_of`` finds nothing new and writes nothing.
 """
@@ -21,7 +21,7 @@ from stationrain.operators.merge import keep_first
 from stationrain.operators.rollup import daily_weather
 from stationrain.plans.backfill import panel_rows
 from stationrain.schemas import KEY, PANEL_COLUMNS
-from stationrain.sources.sinks import publish_with_backup, read_published
+from stationrain.sources.sinks import publish_added, publish_with_backup, published_versions, read_published
 
 
 @dataclass
@@ -82,28 +82,33 @@ def merge_audit(result: TopUp) -> DataFrame:
         F.count_distinct("station_name").alias("stations_updated"))
 
 
-def top_up(spark: SparkSession, history: DataFrame, hourly: DataFrame,
+def top_up(spark: SparkSession, first_panel: DataFrame, hourly: DataFrame,
            station_labels: DataFrame, state_labels: DataFrame, as_of: dt.date,
            publish_path: str, lag_days: int = ARCHIVE_LAG_DAYS) -> dict:
     """Publish the topped-up panel under ``publish_path``, where the previous
-    version stays as a backup.  Nothing is written when there are no new rows.  Returns the merge counts.
+    version stays as a backup.  Nothing is written when there are no new rows.
+    Returns the merge counts.
 
-    The new rows (a few days per station) are computed and pinned first, so
-    the merged panel is built once, by the publishing write; the totals are
-    then counted on the written table.
+    The first run starts from ``first_panel`` and writes it whole, without its
+    repeated keys.  Later runs start from the published version and write only
+    their new rows: these lie after each station's last day, so they can't repeat
+    a key.
     """
-    history = _with_sheet_row(history)
+    started = bool(published_versions(spark, publish_path))
+    history = _with_sheet_row(read_published(spark, publish_path) if started else first_panel)
     added = new_rows(history, hourly, station_labels, state_labels, as_of, lag_days).checkpoint()
     n_added = added.count()
     old_rows = history.count()
     if n_added == 0:
         return {"old_rows": old_rows, "added_rows": 0, "published": False}
-    old = history.select("sheet_row", *PANEL_COLUMNS).withColumn("_src", F.lit(0))
-    new = added.select(F.lit(None).cast("long").alias("sheet_row"), *PANEL_COLUMNS) \
-        .withColumn("_src", F.lit(1))
-    merged = keep_first(old.unionByName(new), KEY, ["_src", "sheet_row"]).drop("_src") \
-        .orderBy("station_name", "date_of_record", F.col("sheet_row").asc_nulls_last())
-    publish_with_backup(merged, publish_path)
+    new = added.select(F.lit(None).cast("long").alias("sheet_row"), *PANEL_COLUMNS)
+    order = ["station_name", "date_of_record", F.col("sheet_row").asc_nulls_last()]
+    if started:
+        publish_added(new.orderBy(*order), publish_path)
+    else:
+        old = history.select("sheet_row", *PANEL_COLUMNS).withColumn("_src", F.lit(0))
+        merged = keep_first(old.unionByName(new.withColumn("_src", F.lit(1))), KEY, ["_src", "sheet_row"])
+        publish_with_backup(merged.drop("_src").orderBy(*order), publish_path)
     new_total = read_published(spark, publish_path).count()
     return {"old_rows": old_rows, "added_rows": n_added,
             "removed": old_rows + n_added - new_total, "new_total": new_total,

@@ -74,7 +74,7 @@ def input_key(tables_dir: str) -> str:
 # caches, published versions, models, stream checkpoints).  A change that
 # makes old state unreadable or wrong bumps it, so jobs start afresh instead
 # of resuming incompatible state.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def workspace(spark: SparkSession, tables_dir: str, *parts: str) -> str:

@@ -102,13 +102,13 @@ def test_publish_keeps_previous_version(spark, tmp_path):
     assert publish_with_backup(v1, path) is None
     backup = publish_with_backup(v2, path)
     assert sorted(read_published(spark, path).collect()) == sorted(v2.collect())
-    assert sorted(spark.read.parquet(backup).collect()) == sorted(v1.collect())
+    assert sorted(read_published(spark, path, backup).collect()) == sorted(v1.collect())
     # Republishing from the published table itself is safe: it is staged first.
     publish_with_backup(read_published(spark, path), path)
     assert sorted(read_published(spark, path).collect()) == sorted(v2.collect())
 
 
-@pytest.mark.parametrize("step", ["_write", "_rename"])
+@pytest.mark.parametrize("step", ["_write", "_commit"])
 def test_a_failed_publish_leaves_the_previous_version(spark, tmp_path, monkeypatch, step):
     from stationrain.sources import sinks
 

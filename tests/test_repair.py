@@ -11,7 +11,7 @@ from stationrain.operators.features import WITHOUT
 from stationrain.operators.model import ForestSettings
 from stationrain.plans import archive, repair, training
 from stationrain.schemas import ALLOWLIST, ARCHIVE_PAYLOADS, HOURLY_READINGS, STATION_DAYS
-from stationrain.sources.sinks import published_versions
+from stationrain.sources.sinks import published_versions, read_published
 
 
 def _rows(spark, schema, rows):
@@ -39,8 +39,8 @@ def test_only_missing_days_and_values_change(spark, tmp_path):
     labels = [_rows(spark, ALLOWLIST, [{"original": name}]) for name in ("A", "Kerala")]
     path = f"{tmp_path}/panel"
     assert repair.repair_panel(panel, hourly, *labels, path) == {"days_added": 1, "rows_completed": 2}
-    found = {(r["station_name"], r["date_of_record"].day): r for r in spark.read.parquet(
-        published_versions(spark, path)[-1]).collect()}
+    found = {(r["station_name"], r["date_of_record"].day): r for r in read_published(
+        spark, path).collect()}
     assert {k: r["repair"] for k, r in found.items()} == {
         ("A", 1): "kept", ("A", 2): "completed", ("A", 3): "completed", ("A", 4): "added", ("A", 7): "kept",
         ("B", 1): "kept", ("B", 3): "kept"}

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import os
-
 from stationrain.session import STATE_VERSION, input_key, workspace
-from stationrain.sources.sinks import publish_with_backup, published_versions, read_published
 
 
 def test_workspace_is_per_input_and_versioned(spark):
@@ -14,12 +11,3 @@ def test_workspace_is_per_input_and_versioned(spark):
     assert a != b and a.endswith("/backfill") and f"state-v{STATE_VERSION}" in a
     assert input_key("/data/one/sf0.1") == input_key("/data/one/sf0.1/")
     assert input_key("/data/one/sf0.1").startswith("sf0.1-")
-
-
-def test_publishing_leaves_no_staging_folder(spark, tmp_path):
-    path = str(tmp_path / "t")
-    for v in range(3):
-        publish_with_backup(spark.createDataFrame([(v,)], "v int"), path)
-    assert [r["v"] for r in read_published(spark, path).collect()] == [2]
-    assert not [n for n in os.listdir(path) if "_staging-" in n]
-    assert len(published_versions(spark, path)) == 3
