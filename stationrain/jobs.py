@@ -22,8 +22,8 @@ from stationrain.operators.model import (ForestSettings, RainModel, fit_rain_mod
                                          load_model)
 from stationrain.operators.serving import (SCORED_COLUMNS, SCORED_SCHEMA, feature_rows,
                                            serving_rows)
-from stationrain.plans import (archive, backfill, enrich, monitoring, refresh, repair, scoring, top_up,
-                               training)
+from stationrain.plans import (archive, backfill, enrich, live_model, monitoring, refresh, repair, scoring,
+                               top_up, training)
 from stationrain.schemas import (ARCHIVE_VARIABLES, DAILY_PANEL, ENRICHED_COLUMNS, PANEL_COLUMNS,
                                  STATION_DAYS)
 from stationrain.session import workspace
@@ -33,6 +33,7 @@ from stationrain.sources.sinks import (append_table, log_report, path_exists, pu
 from stationrain.sources.tables import Tables, completed_stations as completed, read_daily, \
     read_labels
 from stationrain.streaming.common import read_sink
+from stationrain.streaming.forecasts import publish_forecasts, read_forecasts
 from stationrain.streaming.ingest import HUMIDITY_ROWS, ingest_stream, read_ingested
 from stationrain.streaming.scoring import score_stream
 
@@ -548,6 +549,13 @@ def refresh_rain_model(spark: SparkSession, folder: str) -> DataFrame:
                            workspace(spark, folder, "models", "refreshed"))
 
 
+def train_live_rain_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save a model that learns from single hours, as live scoring feeds it;
+    its errors and those of the model in use, per hour of the day."""
+    rows = live_model.hourly_rows(_tables(spark, folder).hourly_readings, _catalog(spark, folder))
+    return live_model.train_on_hours(_model(spark, folder), rows, workspace(spark, folder, "models", "live"))
+
+
 def backtest_rain_model(spark: SparkSession, folder: str) -> DataFrame:
     """Errors in each year of a forest that learned from all earlier years."""
     return monitoring.backtest(feat.prepare_rows(_enriched(spark, folder), "17"))
@@ -626,6 +634,15 @@ def score_nested_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _scored_stream(spark, folder, "nested")
 
 
+def publish_place_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the requests of both providers into one current forecast per place and
+    day; requests that can't be scored are stored aside with their reason."""
+    ws = workspace(spark, folder, "place_forecasts")
+    t = _tables(spark, folder)
+    _run(publish_forecasts(spark, t.folder, _model(spark, folder), t.locations, f"{ws}/forecasts", f"{ws}/quarantine"))
+    return read_forecasts(spark, f"{ws}/forecasts")
+
+
 def ingest_weather_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landed weather payloads into new panel rows; the rows appended so far."""
     t = _tables(spark, folder)
