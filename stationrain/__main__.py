@@ -2,11 +2,13 @@
 
     python -m stationrain JOB TABLES_DIR [--out PATH] [--format parquet|csv] [--show N]
                                       [--as-of YYYY-MM-DD]
+                                      [--start YYYY-MM-DD] [--end YYYY-MM-DD]
     python -m stationrain --list
 
 Without ``--out`` the first rows are printed; with it the result is written
 to a new folder (``--replace`` allows replacing an existing one).  ``--as-of``
-is the day of a top-up, for jobs that depend on it.
+is the day of a top-up, ``--start`` and ``--end`` are the first and last day of
+a backfill, for jobs that depend on them.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--replace", action="store_true")
-    parser.add_argument("--as-of", type=dt.date.fromisoformat)
+    days = [parser.add_argument(name, type=dt.date.fromisoformat) for name in ("--as-of", "--start", "--end")]
     parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -44,10 +46,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names() or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables folder; see --list")
     job, options = getattr(jobs, args.job), {}
-    if args.as_of:
-        if "as_of" not in inspect.signature(job).parameters:
-            parser.error(f"{args.job} does not depend on --as-of")
-        options["as_of"] = args.as_of
+    for day in days:
+        if getattr(args, day.dest):
+            if day.dest not in inspect.signature(job).parameters:
+                parser.error(f"{args.job} does not depend on {day.option_strings[0]}")
+            options[day.dest] = getattr(args, day.dest)
     spark = build_session(args.master)
     df = job(spark, args.tables_dir, **options)
     if args.out:

@@ -361,12 +361,14 @@ def enrich_daily_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- backfill and top-up
 
-def build_daily_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the resumable backfill into the working folder and return the panel."""
+def build_daily_panel(spark: SparkSession, folder: str, start: dt.date = cat.BACKFILL_START,
+                      end: dt.date = cat.BACKFILL_END) -> DataFrame:
+    """Run the resumable backfill of the days from ``start`` to ``end`` into the working
+    folder of that range and return the panel."""
     t = _tables(spark, folder)
-    out = workspace(spark, folder, "backfill", "daily_panel")
+    out = workspace(spark, folder, "backfill", f"daily_panel_{start}_{end}")
     _report(spark, folder, "backfill", backfill.build_daily(
-        spark, t.hourly_readings, _panel(spark, folder), t.station_allowlist, t.state_allowlist, out))
+        spark, t.hourly_readings, _panel(spark, folder), t.station_allowlist, t.state_allowlist, out, start, end))
     return read_sink(spark, out, DAILY_PANEL)
 
 

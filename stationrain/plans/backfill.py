@@ -8,6 +8,7 @@ so a rerun after a stop completes the panel without repeating rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,11 @@ from stationrain.functions.calendar import month_name, season_of
 from stationrain.functions.measures import round_elevation
 from stationrain.operators.catalog import (BACKFILL_END, BACKFILL_START, catalog_audit,
                                            pending_stations, station_catalog, validate_stations)
-from stationrain.operators.rollup import daily_weather
+from stationrain.operators.merge import with_position
+from stationrain.operators.rollup import WEATHER_VARIABLES, daily_weather
 from stationrain.schemas import DAILY_PANEL, PANEL_DOUBLE_ELEVATION, conform
-from stationrain.sources.sinks import append_table
+from stationrain.session import ensure_checkpoint_dir
+from stationrain.sources.sinks import append_table, delete_folder
 from stationrain.sources.tables import completed_stations
 
 
@@ -90,30 +93,39 @@ def backfill_in_rounds(spark: SparkSession, hourly: DataFrame, panel: DataFrame,
                        max_rounds: int | None = None) -> int:
     """Run the backfill a bounded batch of stations at a time until none is pending.
 
-    Each round picks the first ``stations_per_round`` pending stations (by
-    name) that have readings in range, rolls them up and appends them.  The
-    loop can be stopped anywhere and restarted: pending stations are always
-    recomputed from the stored output.  Stations without readings add no rows
-    and are never picked, so the loop ends when the pending set stops
-    shrinking.  Returns the number of rounds run.
+    The pending stations that have readings in range are dealt to rounds by name.
+    Their readings are first copied once, clustered by round, so that a round reads
+    its own files alone and not the whole archive.  The loop can be stopped anywhere
+    and restarted: pending stations are recomputed from the stored output, and each
+    round is one append.  Stations without readings add no rows and are in no round.
+    Returns the number of rounds run.
     """
     if stations_per_round < 1:
         raise ValueError("stations_per_round must be positive")
-    catalog = station_catalog(panel)
-    valid = validate_stations(catalog, station_labels, state_labels).checkpoint()
-    with_data = in_days(hourly, start, end).select("station_name").distinct()
-    rounds, last_pending = 0, None
-    while max_rounds is None or rounds < max_rounds:
-        done = completed_stations(spark, output_path, format)
-        pending = (pending_stations(valid, done)
-                   .join(with_data, "station_name", "left_semi").checkpoint())
-        n_pending = pending.count()
-        if n_pending == 0 or (last_pending is not None and n_pending >= last_pending):
-            break
-        batch = pending.orderBy("station_name").limit(stations_per_round)
-        stations = valid.join(batch, "station_name", "left_semi").checkpoint()
-        append_table(backfill_rows(hourly, stations, start, end), output_path, format)
-        rounds, last_pending = rounds + 1, n_pending
+    readings = in_days(hourly, start, end).select("station_name", "time", "fetched_at", "reading_id", *WEATHER_VARIABLES)
+    valid = validate_stations(station_catalog(panel), station_labels, state_labels)
+    pending = pending_stations(valid, completed_stations(spark, output_path, format)).join(
+        readings.select("station_name").distinct(), "station_name", "left_semi")
+    in_round = F.floor((F.col("position") - 1) / stations_per_round).alias("round")
+    dealt = with_position(valid.join(pending, "station_name", "left_semi"), [F.col("station_name")]).select(
+        *valid.columns, in_round).checkpoint()
+    last = dealt.agg(F.max("round")).first()[0]
+    rounds = 0 if last is None else last + 1
+    if max_rounds is not None:
+        rounds = min(rounds, max_rounds)
+    if rounds == 0:
+        return 0
+    copy = f"{ensure_checkpoint_dir(spark)}/rounds-{uuid.uuid4().hex}"
+    try:
+        # Rebalancing gives each round few files, and splits a round that is far larger than others.
+        (readings.join(dealt.where(F.col("round") < rounds).select("station_name", "round"), "station_name")
+         .hint("rebalance", F.col("round")).write.partitionBy("round").parquet(copy))
+        for number in range(rounds):
+            stations = dealt.where(F.col("round") == number).drop("round")
+            append_table(backfill_rows(spark.read.parquet(f"{copy}/round={number}"), stations, start, end),
+                         output_path, format)
+    finally:
+        delete_folder(spark, copy)
     return rounds
 
 

@@ -45,6 +45,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a working folder; only for those that the calling run made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def new_version(root: str) -> str:
     """A fresh folder name for one saved model under ``root``; later ones sort last."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")

@@ -69,6 +69,23 @@ def test_rounds_equal_one_full_run(spark, tables, tmp_path, size):
     assert _rows(spark.read.parquet(out)) == full
 
 
+def test_rounds_read_only_their_own_copy(spark, tables, tmp_path, monkeypatch):
+    t, read = tables, []
+    rows = backfill.backfill_rows
+
+    def counted(readings, *args):
+        read.append(readings.count())
+        return rows(readings, *args)
+
+    monkeypatch.setattr(backfill, "backfill_rows", counted)
+    made = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+    n = backfill.backfill_in_rounds(spark, t.hourly_readings, read_daily(spark, t.path("station_days")),
+                                    t.station_allowlist, t.state_allowlist, str(tmp_path / "out"), 1)
+    assert len(read) == n > 1 and sum(read) <= t.hourly_readings.count()
+    left = set(os.listdir(spark.conf.get("spark.checkpoint.dir"))) - made
+    assert not [name for name in left if name.startswith("rounds-")]
+
+
 def test_top_up_is_insert_only_and_idempotent(spark, tables, tmp_path):
     t = tables
     published = str(tmp_path / "panel")
