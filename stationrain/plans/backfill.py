@@ -103,7 +103,7 @@ def backfill_in_rounds(spark: SparkSession, hourly: DataFrame, panel: DataFrame,
     if stations_per_round < 1:
         raise ValueError("stations_per_round must be positive")
     readings = in_days(hourly, start, end).select("station_name", "time", "fetched_at", "reading_id", *WEATHER_VARIABLES)
-    valid = validate_stations(station_catalog(panel), station_labels, state_labels)
+    valid = validate_stations(station_catalog(panel), station_labels, state_labels).checkpoint()
     pending = pending_stations(valid, completed_stations(spark, output_path, format)).join(
         readings.select("station_name").distinct(), "station_name", "left_semi")
     in_round = F.floor((F.col("position") - 1) / stations_per_round).alias("round")
