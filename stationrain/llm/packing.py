@@ -33,6 +33,8 @@ from stationrain.llm.scratch import Scratch, numbered
 #: How byte-level BPE splits a text before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 VOCABULARY, RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
+#: Token ids that one task sorts at a time, about 32 MB.
+PART_TOKENS = 1 << 23
 _BLANKS = 100_000
 _LONG_BLANKS = re.compile(r"\s{%d}" % _BLANKS)
 
@@ -150,7 +152,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, length: int = 1024, end_
         first += times
     slots = np.array(sorted(slots), np.int64).reshape(-1, 5)
 
-    ranked = numbered(pieces, "length", ["doc_id", "piece"], int(counts.sum()), "number")
+    # Rows with their ids are wide: a task then sorts few enough to hold them in memory.
+    part_rows = max(1, PART_TOKENS // length) if keep_ids else 200_000
+    ranked = numbered(pieces, "length", ["doc_id", "piece"], "number", part_rows)
     columns = pieces.columns
 
     def seat(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

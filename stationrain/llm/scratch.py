@@ -6,7 +6,6 @@ optimizer knows, so that later joins are planned from measured bytes.
 
 from __future__ import annotations
 
-import math
 import os
 import uuid
 from collections.abc import Iterator
@@ -75,16 +74,17 @@ class Scratch:
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def numbered(df: DataFrame, group: str, order: list[str | Column], rows: int, name: str) -> DataFrame:
+def numbered(df: DataFrame, group: str, order: list[str | Column], name: str, part_rows: int = 200_000) -> DataFrame:
     """Add ``name``: the row's place in its group, without gaps from 0.
 
     ``df`` must be a stored table with few groups (they are broadcast as
-    counts) and ``rows`` its row count.  Each group is dealt over parts of
-    about 200,000 rows, 1,024 parts at most, so that a group of any share of
-    the rows is numbered by many tasks.
+    counts).  Each group is dealt over parts of about ``part_rows`` rows, so that
+    a group of any share of the rows is numbered by many tasks; wide rows need
+    smaller parts.
     """
-    parts = max(1, min(1024, math.ceil(rows / 200_000)))
-    dealt = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)).cast("int"))
+    parts = df.groupBy(group).agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
+    dealt = df.join(F.broadcast(parts), group).withColumn(
+        "_part", F.pmod(F.xxhash64(*order), F.col("_parts")).cast("int")).select(*df.columns, "_part")
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt.groupBy(group, "_part").count().select(
         group, "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))

@@ -95,4 +95,4 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
         .select("doc_id", "size", "tokens", "text_crc32",
                 F.coalesce(F.get("group_shards", piece.cast("int")), F.get("bundle_shards", F.lit(0)))
                 .alias("shard")), "placed")
-    return numbered(placed, "shard", ["doc_id", "text_crc32"], total[2], "slot")
+    return numbered(placed, "shard", ["doc_id", "text_crc32"], "slot")

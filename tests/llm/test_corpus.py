@@ -142,6 +142,23 @@ def test_packing_round_trip(docs, empty, texts):
     assert packing.pack_documents(empty, folder).count() == 0
 
 
+def test_full_pieces_are_packed_by_many_tasks(spark, monkeypatch):
+    """Most pieces are of full length; with their ids they are too much for one task."""
+    monkeypatch.setattr(packing, "PART_TOKENS", 80, raising=False)
+    # Made-up text.
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.lit("one two three four five six seven " * 5).alias("text"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        packed = packing.pack_documents(docs, os.environ["TOKENIZER_DIR"], length=8).withColumn("task", F.spark_partition_id())
+        rows = packed.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    full = Counter(r["task"] for r in rows if r["length"] == 8)
+    assert max(full.values()) < sum(full.values()) / 2
+    assert len({(r["sequence_id"], r["offset"]) for r in rows}) == len(rows)
+
+
+
 @pytest.mark.parametrize("blanks", [" ", "\n", "\t\u00a0"])
 def test_long_runs_of_blanks_are_tokenised(blanks):
     files = []
