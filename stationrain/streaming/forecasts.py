@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationrain.functions.measures import rain_verdict
 from stationrain.operators.model import RainModel
-from stationrain.operators.serving import MEASURES, serving_rows
+from stationrain.operators.serving import MEASURES, by_known_labels, serving_rows
 from stationrain.plans.scoring import DECODERS
 from stationrain.schemas import LIVE_FLAT, LIVE_NESTED
 from stationrain.sources.sinks import publish_slices, published_progress, published_versions, read_published
@@ -44,15 +44,21 @@ def latest_forecasts(rows: DataFrame) -> DataFrame:
 
 def score_requests(decoded: DataFrame, model: RainModel, locations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A forecast row for each request that can be scored, and the others with their
-    reason; ``decoded`` names the ``provider`` of each request."""
+    reason; ``decoded`` names the ``provider`` of each request.
+
+    A place whose labels the model never saw can't be scored.  Its requests are set
+    aside too: failing would hold up the forecasts of all other places.
+    """
     scored, quarantined = [], []
     for provider in DECODERS:
         rows, quarantine = serving_rows(decoded.where(F.col("provider") == provider), locations)
+        rows, unknown = by_known_labels(model, rows)
         scored.append(model.predict(rows).select(
             "location_id", F.to_date("requested_at").alias("forecast_date"), F.lit(provider).alias("provider"), "obs_id",
             "requested_at", "prediction", rain_verdict(F.col("prediction"), 0.0).alias("verdict"),
             F.lit(1).cast("long").alias("requests")))
-        quarantined.append(quarantine.select(F.lit(provider).alias("provider"), "obs_id", "reason"))
+        quarantined += [aside.select(F.lit(provider).alias("provider"), "obs_id", "reason")
+                        for aside in (quarantine, unknown)]
     return reduce(DataFrame.unionByName, scored), reduce(DataFrame.unionByName, quarantined)
 
 

@@ -14,6 +14,7 @@ from stationrain.plans import live_model, training
 from stationrain.plans.enrich import enriched_panel
 from stationrain.plans.scoring import score_live
 from stationrain.sources import sinks
+from stationrain.sources.payloads import decode_live_flat
 from stationrain.sources.tables import Tables, read_daily
 from stationrain.streaming import forecasts
 
@@ -68,6 +69,18 @@ def test_latest_request_of_a_place_and_day_wins(spark, sf001, model, tmp_path, m
     assert aside.count() == rejected > 0 and {"provider", "obs_id", "reason"} < set(aside.columns)
 
 
+def test_unknown_labels_hold_up_no_other_place(spark, sf001, model):
+    """One place gets an invented district that the model never saw."""
+    t = Tables(spark, sf001)
+    decoded = decode_live_flat(t.live_flat).withColumn("provider", F.lit("flat"))
+    before, aside = forecasts.score_requests(decoded, model, t.locations)
+    place = before.groupBy("location_id").count().orderBy("location_id").first()
+    moved = F.when(F.col("location_id") == place["location_id"], "Nowhere").otherwise(F.col("district"))
+    scored, more = forecasts.score_requests(decoded, model, t.locations.withColumn("district", moved))
+    assert sorted(scored.collect()) == sorted(before.where(F.col("location_id") != place["location_id"]).collect())
+    assert more.where("reason = 'unknown district'").count() == place["count"] == more.count() - aside.count()
+
+
 def test_ties_and_late_requests(spark):
     day = dt.datetime(2024, 5, 1)
     rows = [(1, "nested", 9, 8, 5.0, 2), (1, "flat", 3, 8, 1.0, 1), (1, "flat", 4, 8, 2.0, 1), (1, "flat", 5, 7, 3.0, 1),
