@@ -6,9 +6,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from stationrain.operators.model import load_model
+from stationrain.operators.model import ForestSettings, fit_rain_model, load_model, save_model
 from stationrain.plans import scoring, training
 from stationrain.plans.enrich import enriched_panel
 from stationrain.schemas import LIVE_FLAT, LIVE_NESTED
@@ -143,3 +144,29 @@ def test_station_errors_cover_the_test_rows(trained):
     for r in rows:
         assert r["rows"] == r["tp"] + r["fp"] + r["fn"] + r["tn"]
         assert r["mae"] <= r["rmse"] + 1e-12
+
+
+def test_large_forest_is_held_a_group_of_trees_at_a_time(trained, spark, tmp_path, monkeypatch):
+    """With room for few nodes, the same number of trees comes in several groups."""
+    _, prepared, whole, _, _ = trained
+    sizes = []
+    fit = RandomForestRegressor.fit
+
+    def measured(self, rows):
+        forest = fit(self, rows)
+        sizes.append((forest.getNumTrees, forest.totalNumNodes))
+        return forest
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", measured)
+    settings = ForestSettings(num_trees=30, nodes_at_once=1000)
+    model = fit_rain_model(prepared, "17", settings)
+    assert sum(trees for trees, _ in sizes) == 30 and len(sizes) > 2
+    assert max(nodes for _, nodes in sizes) <= 1200
+    save_model(model, str(tmp_path / "model"))
+    both = load_model(str(tmp_path / "model"), spark.newSession()).predict(
+        model.predict(prepared).select(*prepared.columns, F.col("prediction").alias("before")))
+    assert both.where("prediction != before").isEmpty()
+    assert sum(r["importance"] for r in model.importance(spark).collect()) == pytest.approx(1.0)
+    errors = {r["split"]: r["rmse"] for r in training.evaluate_amount(model, prepared).collect()}
+    expected = {r["split"]: r["rmse"] for r in training.evaluate_amount(whole, prepared).collect()}
+    assert errors["test"] == pytest.approx(expected["test"], rel=0.05)

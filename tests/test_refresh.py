@@ -24,7 +24,10 @@ def lagged(spark, sf001):
     return features.with_rain_lags(training.prepared_split(panel, "17"), t.station_days).checkpoint()
 
 
-def test_panel_grows_and_keeps_its_rows(spark, sf001):
+def test_panel_grows_and_keeps_its_rows(spark, sf001, tmp_path):
+    # Under a name of its own the panel starts afresh, whatever other tests published.
+    (tmp_path / "tables").symlink_to(sf001)
+    sf001 = str(tmp_path / "tables")
     early = jobs.refresh_training_panel(spark, sf001, dt.date(2024, 6, 16)).collect()
     versions = published_versions(spark, f"{workspace(spark, sf001, 'training_panel')}/panel")
     again = jobs.refresh_training_panel(spark, sf001, dt.date(2024, 6, 16))
