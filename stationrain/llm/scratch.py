@@ -6,7 +6,6 @@ optimizer knows, so that later joins are planned from measured bytes.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,16 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationrain.session import ensure_checkpoint_dir
-
-
-def share_library(spark: SparkSession) -> None:
-    """Let Python workers import this library from where the session has it."""
-    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    known = spark.sparkContext.environment.get("PYTHONPATH", "")
-    if root not in known.split(os.pathsep):
-        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [root, known]))
-
+from stationrain.session import ensure_checkpoint_dir, share_library
 
 _recording: ContextVar[list[Scratch] | None] = ContextVar("recording", default=None)
 
