@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,10 @@ from stationrain.sources.sinks import append_table, delete_folder
 from stationrain.sources.tables import completed_stations
 
 
+#: Rounds that are rolled up at the same time.
+ROUNDS_AT_ONCE = 4
+
+
 def in_days(hourly: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Readings whose local day lies in ``[start, end]``; the bounds are
     timestamps so the filter reaches the Parquet scan."""
@@ -95,10 +100,11 @@ def backfill_in_rounds(spark: SparkSession, hourly: DataFrame, panel: DataFrame,
 
     The pending stations that have readings in range are dealt to rounds by name.
     Their readings are first copied once, clustered by round, so that a round reads
-    its own files alone and not the whole archive.  The loop can be stopped anywhere
-    and restarted: pending stations are recomputed from the stored output, and each
-    round is one append.  Stations without readings add no rows and are in no round.
-    Returns the number of rounds run.
+    its own files alone and not the whole archive.  Since a round is too small to keep
+    a cluster busy, the next ones are rolled up while it is appended.  The loop can be
+    stopped anywhere and restarted: pending stations are recomputed from the stored
+    output, and each round is one append, in order.  Stations without readings add no
+    rows and are in no round.  Returns the number of rounds run.
     """
     if stations_per_round < 1:
         raise ValueError("stations_per_round must be positive")
@@ -120,10 +126,17 @@ def backfill_in_rounds(spark: SparkSession, hourly: DataFrame, panel: DataFrame,
         # Rebalancing gives each round few files, and splits a round that is far larger than others.
         (readings.join(dealt.where(F.col("round") < rounds).select("station_name", "round"), "station_name")
          .hint("rebalance", F.col("round")).write.partitionBy("round").parquet(copy))
-        for number in range(rounds):
+
+        def rolled_up(number: int) -> DataFrame:
             stations = dealt.where(F.col("round") == number).drop("round")
-            append_table(backfill_rows(spark.read.parquet(f"{copy}/round={number}"), stations, start, end),
-                         output_path, format)
+            own = spark.read.schema(readings.schema).parquet(f"{copy}/round={number}")
+            rows = backfill_rows(own, stations, start, end)
+            rows.write.parquet(f"{copy}/rows-{number}")
+            return spark.read.schema(rows.schema).parquet(f"{copy}/rows-{number}")
+
+        with ThreadPoolExecutor(ROUNDS_AT_ONCE) as pool:
+            for rows in pool.map(rolled_up, range(rounds)):
+                append_table(rows, output_path, format)
     finally:
         delete_folder(spark, copy)
     return rounds

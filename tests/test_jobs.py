@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,23 @@ def test_rounds_read_only_their_own_copy(spark, tables, tmp_path, monkeypatch):
     assert not [name for name in left if name.startswith("rounds-")]
 
 
+def test_next_round_is_rolled_up_meanwhile(spark, tables, tmp_path, monkeypatch):
+    t, begun, second = tables, [], threading.Event()
+    rows = backfill.backfill_rows
+
+    def waiting(*args):
+        begun.append(args)
+        if len(begun) > 1:
+            second.set()
+        assert second.wait(60), "the first round runs alone"
+        return rows(*args)
+
+    monkeypatch.setattr(backfill, "backfill_rows", waiting)
+    n = backfill.backfill_in_rounds(spark, t.hourly_readings, read_daily(spark, t.path("station_days")),
+                                    t.station_allowlist, t.state_allowlist, str(tmp_path / "out"), 1)
+    assert len(begun) == n > 1
+
+
 def test_top_up_is_insert_only_and_idempotent(spark, tables, tmp_path):
     t = tables
     published = str(tmp_path / "panel")
