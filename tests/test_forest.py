@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stationrain.operators import forest
 from stationrain.operators.features import FEATURES_17
 from stationrain.operators.model import ForestSettings, fit_rain_model, load_model, save_model
-from stationrain.plans import training
+from stationrain.plans import monitoring, training
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +47,17 @@ def test_forest_of_many_groups_is_not_trained_on_the_driver(prepared, spark, tmp
     assert len(ranked) == 17 and set(ranked[:4]) == {"season", "month_num", "day_of_year", "humidity"}
 
 
+def test_backtest_grows_its_forests_by_tasks(prepared, monkeypatch):
+    def fit(self, rows):
+        raise AssertionError("the driver would hold these trees")
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", fit)
+    rows = prepared.withColumn("year", F.lit(2020) + F.col("sheet_row") % 2).crossJoin(prepared.sparkSession.range(4))
+    report = monitoring.backtest(rows).collect()
+    assert [(r["test_year"], r["train_rows"], r["test_rows"]) for r in report] == [(2021, 8000, 8000)]
+    assert report[0]["r2"] > 0.7
+
+
 def test_nodes_split_by_all_tasks_equal_those_of_one_task(prepared, spark, tmp_path):
     """Large nodes are split on sums over all partitions; the trees stay the same."""
     names = ["humidity", "avg_temp", "day_of_year"]
