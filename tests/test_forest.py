@@ -73,6 +73,32 @@ def test_nodes_split_by_all_tasks_equal_those_of_one_task(prepared, spark, tmp_p
     assert tables[0] == tables[1] and len(tables[0]) > 12 * 20
 
 
+def test_a_million_rows_need_no_passes_for_first_splits(prepared, spark, tmp_path, monkeypatch):
+    def split(*args):
+        raise AssertionError("another pass over all rows")
+
+    monkeypatch.setattr(forest, "split_large", split)
+    rows = prepared.select(F.xxhash64("sheet_row").alias("number"), F.array(F.col("humidity").cast("double"))
+                           .alias("features"), "label")
+    how = forest.Growth(4, 20, 1, 42, [np.arange(5, 100, 5.0)], 2.0 ** -20, 0.0, 20.0)
+    # Said to be more rows than there are.
+    forest.grow_forest(rows, 3, how, 1_300_000, str(tmp_path / "trees"))
+    assert spark.read.parquet(str(tmp_path / "trees")).select("tree").distinct().count() == 3
+
+
+def test_sums_over_blocks_of_rows_are_those_of_all_rows(monkeypatch):
+    rng = np.random.default_rng(3)
+    bins, at = rng.integers(0, 4, (1000, 3)).astype(np.uint8), rng.integers(0, 2, 1000)
+    draws, labels, tried = rng.integers(1, 4, 1000).astype(float), rng.integers(0, 9, 1000) / 8, np.array([[0, 2], [1, 0]])
+    monkeypatch.setattr(forest, "ROWS_SUMMED", 70)
+    sums = forest.label_sums(bins, draws, draws * labels, at, tried, 4)
+    for node in (0, 1):
+        for j, feature in enumerate(tried[node]):
+            for value in range(4):
+                here = (at == node) & (bins[:, feature] == value)
+                assert sums[:, node, j, value].tolist() == [draws[here].sum(), (draws * labels)[here].sum()]
+
+
 def test_every_leaf_has_enough_rows():
     rng = np.random.default_rng(1)
     values = rng.normal(size=(3000, 2))
